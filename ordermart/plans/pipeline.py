@@ -1,0 +1,124 @@
+"""The daily job as one Spark application: ingest, check, load, publish.
+
+A failed gate keeps the appended raw rows and leaves the marts and the view as
+they were. Each stage is a set of Spark jobs over the stored tables; stages
+share nothing but those tables, so a rerun picks up where a failure left off.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ordermart.operators.profiling import pending_fact_rows
+from ordermart.operators.quality import CHECK_NAMES, dq_report, evaluate_gate
+from ordermart.plans.ingest import ingest_extracts
+from ordermart.plans.loads import load_star, publish_profit_view
+from ordermart.plans.warehouse import FACT, Warehouse
+from ordermart.sources.tables import file_day
+
+STAGES = ("ingest", "dq", "dim_date", "dim_product", "fct_orders", "publish")
+
+
+@dataclass
+class StageResult:
+    stage: str
+    status: str
+    rows: int
+
+
+def stage_report(spark: SparkSession, stages: list[StageResult]) -> DataFrame:
+    return spark.createDataFrame(
+        [(s.stage, s.status, s.rows) for s in stages], "stage string, status string, rows bigint"
+    )
+
+
+def gated_load(
+    wh: Warehouse,
+    orders: DataFrame,
+    details: DataFrame,
+    headers: DataFrame,
+    warn_only: Iterable[str] = (),
+    overrides: Mapping[str, str | None] | None = None,
+) -> list[StageResult]:
+    """Ingest the delivery, check the whole raw table, and load only if the gate passes.
+
+    Returns one result per stage in order. A blocking failure marks 'dq' as
+    failed and every later stage as skipped.
+    """
+    out = []
+    ingest = ingest_extracts(wh, orders, details, headers, overrides)
+    out.append(StageResult("ingest", "done", ingest.rows))
+    gate = evaluate_gate(dq_report(wh.raw()), warn_only)
+    if not gate.passed:
+        out.append(StageResult("dq", "failed", len(gate.failing)))
+        out.extend(StageResult(s, "skipped", 0) for s in STAGES[2:])
+        return out
+    out.append(StageResult("dq", "done", len(gate.failing)))
+    for load in load_star(wh):
+        out.append(StageResult(load.table_name, "done", load.rows_added))
+    publish_profit_view(wh)
+    out.append(StageResult("publish", "done", 1))
+    return out
+
+
+def delivery_days(orders: DataFrame, details: DataFrame) -> list:
+    """The distinct file days of a delivery, ascending (one value per day)."""
+    days = (
+        orders.select(file_day(F.col("file_name")).alias("day"))
+        .union(details.select(file_day(F.col("file_name")).alias("day")))
+        .where(F.col("day").isNotNull())
+        .distinct()
+    )
+    return sorted(r["day"] for r in days.collect())
+
+
+@dataclass
+class DayLoad:
+    day: object
+    ingest_rows: int
+    failing_checks: list[tuple[str, int]]
+    fact_rows_added: int
+
+
+def run_daily_loads(
+    wh: Warehouse,
+    orders: DataFrame,
+    details: DataFrame,
+    headers: DataFrame,
+    warn_only: Iterable[str] | None = None,
+    added_path: str | None = None,
+) -> list[DayLoad]:
+    """Replay deliveries day by day as the daily schedule would.
+
+    Each day ingests only that day's files (so orders and lines of different
+    days never pair), appends them to the raw table, runs the checks (every
+    check warn-only unless ``warn_only`` says otherwise) and the star load.
+
+    When ``added_path`` is given, each day's raw rows that the fact load is
+    about to add are written there first, partitioned by ``load_day``.
+    """
+    warn = CHECK_NAMES if warn_only is None else tuple(warn_only)
+    out = []
+    o_day = orders.withColumn("_day", file_day(F.col("file_name")))
+    d_day = details.withColumn("_day", file_day(F.col("file_name")))
+    h_day = headers.withColumn("_day", file_day(F.col("file_name")))
+    for day in delivery_days(orders, details):
+        pick = F.col("_day") == F.lit(day)
+        ingest = ingest_extracts(
+            wh,
+            o_day.where(pick).drop("_day"),
+            d_day.where(pick).drop("_day"),
+            h_day.where(pick).drop("_day"),
+        )
+        gate = evaluate_gate(dq_report(wh.raw()), warn)
+        gate.raise_if_blocked()
+        if added_path is not None and ingest.load is not None:
+            added = pending_fact_rows(wh.raw_load(ingest.load.load_id), wh.table(FACT))
+            added.withColumn("load_day", F.lit(day)).write.mode("append").partitionBy("load_day").parquet(added_path)
+        loads = load_star(wh)
+        out.append(DayLoad(day, ingest.rows, gate.failing, loads[-1].rows_added))
+    return out
