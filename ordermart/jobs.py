@@ -24,7 +24,7 @@ from ordermart.operators import sketches as S
 from ordermart.plans import ingest as I
 from ordermart.plans import loads as L
 from ordermart.plans import pipeline as PL
-from ordermart.plans.warehouse import DIM_DATE, DIM_PRODUCT, FACT, PROFIT_VIEW, Warehouse
+from ordermart.plans.warehouse import DIM_DATE, DIM_PRODUCT, FACT, Warehouse
 from ordermart.schemas import RAW_COLUMNS
 from ordermart.session import scratch_path
 from ordermart.sources.tables import read_table
@@ -127,7 +127,7 @@ def dq_report_on_extracts(spark, folder):
 
 def profit_by_subcategory_from_extracts(spark, folder):
     t = Tables(spark, folder)
-    return S.profit_by_subcategory_from_rows(C.conform_orders(t.order_extract, t.detail_extract))
+    return R.profit_by_subcategory_from_rows(C.conform_orders(t.order_extract, t.detail_extract))
 
 
 def approx_heavy_products(spark, folder):
@@ -336,15 +336,14 @@ def gated_load(spark, folder):
 
 
 def replay_daily_loads(spark, folder):
+    """Fact rows each delivery day adds when deliveries are loaded day by day.
+
+    Computed in one pass (see ``pipeline.replay_additions``), which gives the rows
+    the day-by-day run of ``pipeline.run_daily_loads`` adds, without one set of
+    Spark jobs per day.
+    """
     t = Tables(spark, folder)
-    wh = new_warehouse(spark, "replay_daily_loads")
-    wh.append(FACT, t.order_fact)
-    wh.append(DIM_DATE, t.date_dim)
-    wh.append(DIM_PRODUCT, t.product_dim)
-    added = scratch_path(spark, "replay_added")
-    PL.run_daily_loads(wh, t.order_extract, t.detail_extract, t.extract_headers, added_path=added)
-    cols = ["load_day", "order_id", "order_date", "customer_id", "region", "amount", "profit", "quantity", "product_id"]
-    return spark.read.parquet(added).select(*cols)
+    return PL.replay_additions(t.order_extract, t.detail_extract, t.extract_headers, t.order_fact)
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]

@@ -17,7 +17,7 @@ from ordermart.functions.numbers import to_money, to_quantity
 from ordermart.operators.headers import file_mappings, header_collisions
 from ordermart.schemas import DETAIL_CELLS, ORDER_CELLS, ORDER_LEVEL_TARGETS, RAW_COLUMNS, RAW_SCHEMA
 from ordermart.session import bounded_broadcast
-from ordermart.sources.tables import dedupe_lines
+from ordermart.sources.tables import dedupe_lines, file_day
 
 # The standard headers' assignment of extract columns to raw columns.
 STANDARD_ORDER_COLUMNS = {
@@ -107,7 +107,7 @@ class ConformedBatch:
 def _side_values(extract: DataFrame, mappings: DataFrame, cells: tuple[str, ...], prefix: str) -> DataFrame:
     """Attach each file's mapping and pick, per target, the cell at its position."""
     arr = F.array(*[F.col(c) for c in cells])
-    cols = [F.col("file_name").alias(f"{prefix}file")]
+    cols = [F.col("file_name").alias(f"{prefix}file"), file_day(F.col("file_name")).alias(f"{prefix}day")]
     for t in RAW_COLUMNS:
         cols.append(F.try_element_at(arr, F.col(f"pos_{t}")).alias(f"{prefix}{t}"))
         cols.append(F.col(f"pos_{t}").isNotNull().alias(f"{prefix}has_{t}"))
@@ -125,6 +125,7 @@ def conform_extracts(
     details: DataFrame,
     headers: DataFrame,
     overrides: Mapping[str, str | None] | None = None,
+    pair_by_day: bool = False,
 ) -> ConformedBatch:
     """Rows a delivery of extracts gives, naming cells by each file's own header.
 
@@ -133,11 +134,18 @@ def conform_extracts(
     pair only when both files have a pairing-key header and the key cells are
     equal text. For a target supplied by both files of a pair, order-level
     targets come from the orders file and line-level targets from the lines file.
+
+    With ``pair_by_day`` orders and lines pair only when their files carry the
+    same day in their names (as when each day's delivery is loaded on its own),
+    and the rows get a ``load_day`` column: the day of the orders file.
     """
     mappings = bounded_broadcast(file_mappings(headers, RAW_COLUMNS, overrides))
     o = _side_values(orders, mappings, ORDER_CELLS, "o_")
     d = _side_values(details, mappings, DETAIL_CELLS, "d_")
-    paired = o.join(d, o["o_key"] == d["d_key"], "left")
+    cond = o["o_key"] == d["d_key"]
+    if pair_by_day:
+        cond = cond & (o["o_day"] == d["d_day"])
+    paired = o.join(d, cond, "left")
     values = {}
     for t in RAW_COLUMNS:
         o_val, d_val = F.col(f"o_{t}"), F.col(f"d_{t}")
@@ -146,6 +154,7 @@ def conform_extracts(
             values[t] = F.when(o_has, o_val).otherwise(d_val)
         else:
             values[t] = F.when(d_has, d_val).otherwise(o_val)
-    rows = paired.select(*typed_raw_row(values))
+    extra = [F.col("o_day").alias("load_day")] if pair_by_day else []
+    rows = paired.select(*typed_raw_row(values), *extra)
     quarantined = header_collisions(headers, overrides)
     return ConformedBatch(rows=rows, quarantined=quarantined)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.operators.conform import conform_extracts
 from ordermart.operators.profiling import pending_fact_rows
 from ordermart.operators.quality import CHECK_NAMES, dq_report, evaluate_gate
 from ordermart.plans.ingest import ingest_extracts
@@ -122,3 +123,34 @@ def run_daily_loads(
         loads = load_star(wh)
         out.append(DayLoad(day, ingest.rows, gate.failing, loads[-1].rows_added))
     return out
+
+
+REPLAY_COLUMNS = (
+    "load_day", "order_id", "order_date", "customer_id", "region", "amount", "profit", "quantity", "product_id",
+)
+
+
+def replay_additions(
+    orders: DataFrame,
+    details: DataFrame,
+    headers: DataFrame,
+    fact: DataFrame,
+    overrides: Mapping[str, str | None] | None = None,
+) -> DataFrame:
+    """The fact rows a day-by-day replay of the deliveries adds, with their load day.
+
+    A day's rows are its files' ingest (pairs only within the day). The fact
+    load is incremental by order id, so a row of day d is added exactly when its
+    order id is non-NULL, not in the stored fact, and d is the first day that
+    id appears. That is one aggregation (first day per id) and two joins
+    instead of one run of the daily job per day.
+    """
+    rows = conform_extracts(orders, details, headers, overrides, pair_by_day=True).rows
+    rows = rows.where(F.col("order_id").isNotNull() & F.col("load_day").isNotNull())
+    first_day = rows.groupBy(F.col("order_id").alias("_fid")).agg(F.min("load_day").alias("_first_day"))
+    loaded = fact.select(F.col("order_id").alias("_loaded_id")).distinct()
+    return (
+        rows.join(loaded, F.col("order_id") == F.col("_loaded_id"), "left_anti")
+        .join(first_day, (F.col("order_id") == F.col("_fid")) & (F.col("load_day") == F.col("_first_day")))
+        .select(*REPLAY_COLUMNS)
+    )
