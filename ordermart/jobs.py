@@ -28,6 +28,10 @@ from ordermart.plans.warehouse import DIM_DATE, DIM_PRODUCT, FACT, Warehouse
 from ordermart.schemas import RAW_COLUMNS
 from ordermart.session import scratch_path
 from ordermart.sources.tables import read_table
+from ordermart.streaming.deliveries import DeliveryCounts
+from ordermart.streaming.ingest import StreamingIngest
+from ordermart.streaming.running import RunningChecks, RunningProfit
+from ordermart.streaming.sources import stream_table
 
 
 class Tables:
@@ -346,4 +350,44 @@ def replay_daily_loads(spark, folder):
     return PL.replay_additions(t.order_extract, t.detail_extract, t.extract_headers, t.order_fact)
 
 
-__all__ = [n for n in dir() if not n.startswith("_")]
+
+
+# ---- streaming --------------------------------------------------------------------------
+
+
+def _drain(*queries) -> None:
+    """Process everything available, then stop (a finite run of a streaming job)."""
+    for q in queries:
+        q.processAllAvailable()
+    for q in queries:
+        q.stop()
+
+
+def stream_dq_counts(spark, folder):
+    checks = RunningChecks(spark, scratch_path(spark, "stream_dq_counts"))
+    _drain(*checks.start(stream_table(spark, folder, "raw_orders")))
+    return checks.report()
+
+
+def stream_profit_by_subcategory(spark, folder):
+    running = RunningProfit(spark, scratch_path(spark, "stream_profit_by_subcategory"))
+    _drain(running.start(stream_table(spark, folder, "order_fact"), Tables(spark, folder).product_dim))
+    return running.report()
+
+
+def daily_delivery_counts(spark, folder):
+    counts = DeliveryCounts(spark, scratch_path(spark, "daily_delivery_counts"))
+    _drain(counts.start(stream_table(spark, folder, "detail_extract")))
+    return counts.report()
+
+
+def stream_ingest_extracts(spark, folder):
+    wh = new_warehouse(spark, "stream_ingest_extracts")
+    ingest = StreamingIngest(wh, scratch_path(spark, "stream_ingest_state"))
+    orders = stream_table(spark, folder, "order_extract")
+    details = stream_table(spark, folder, "detail_extract")
+    query = ingest.start(orders, details, Tables(spark, folder).extract_headers)
+    query.processAllAvailable()
+    ingest.end_streams(orders, details)
+    _drain(query)
+    return wh.raw()

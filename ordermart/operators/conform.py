@@ -104,28 +104,57 @@ class ConformedBatch:
     quarantined: DataFrame
 
 
-def _side_values(extract: DataFrame, mappings: DataFrame, cells: tuple[str, ...], prefix: str) -> DataFrame:
-    """Attach each file's mapping and pick, per target, the cell at its position."""
+def side_values(
+    extract: DataFrame, mappings: DataFrame, cells: tuple[str, ...], prefix: str, dedupe: bool = True
+) -> DataFrame:
+    """Attach each file's mapping and pick, per target, the cell at its position.
+
+    Rows of files whose headers collide are dropped. Output columns carry
+    ``prefix``: the file, its day, its landing time, each target's value and
+    whether the file supplies it, and the pairing key (NULL if the file has none).
+    """
     arr = F.array(*[F.col(c) for c in cells])
-    cols = [F.col("file_name").alias(f"{prefix}file"), file_day(F.col("file_name")).alias(f"{prefix}day")]
+    cols = [
+        F.col("file_name").alias(f"{prefix}file"),
+        file_day(F.col("file_name")).alias(f"{prefix}day"),
+        F.col("received_at").alias(f"{prefix}ts"),
+    ]
     for t in RAW_COLUMNS:
         cols.append(F.try_element_at(arr, F.col(f"pos_{t}")).alias(f"{prefix}{t}"))
         cols.append(F.col(f"pos_{t}").isNotNull().alias(f"{prefix}has_{t}"))
     cols.append(F.when(F.col("key_pos").isNotNull(), F.try_element_at(arr, F.col("key_pos"))).alias(f"{prefix}key"))
+    rows = dedupe_lines(extract) if dedupe else extract
     return (
-        dedupe_lines(extract)
-        .join(mappings, "file_name", "left")
+        rows.join(mappings, "file_name", "left")
         .where(~F.coalesce(F.col("collides"), F.lit(False)))
         .select(*cols)
     )
 
 
+def pair_values() -> list[Column]:
+    """Typed raw columns of orders-side (``o_``) values left-joined to lines-side (``d_``) values.
+
+    For a target both files supply, order-level targets come from the orders
+    file and line-level targets from the lines file.
+    """
+    values = {}
+    for t in RAW_COLUMNS:
+        o_val, d_val = F.col(f"o_{t}"), F.col(f"d_{t}")
+        o_has, d_has = F.col(f"o_has_{t}"), F.coalesce(F.col(f"d_has_{t}"), F.lit(False))
+        if t in ORDER_LEVEL_TARGETS:
+            values[t] = F.when(o_has, o_val).otherwise(d_val)
+        else:
+            values[t] = F.when(d_has, d_val).otherwise(o_val)
+    return typed_raw_row(values)
+
+
 def conform_extracts(
     orders: DataFrame,
     details: DataFrame,
     headers: DataFrame,
     overrides: Mapping[str, str | None] | None = None,
     pair_by_day: bool = False,
+    landing_gap_days: int | None = None,
 ) -> ConformedBatch:
     """Rows a delivery of extracts gives, naming cells by each file's own header.
 
@@ -137,24 +166,21 @@ def conform_extracts(
 
     With ``pair_by_day`` orders and lines pair only when their files carry the
     same day in their names (as when each day's delivery is loaded on its own),
-    and the rows get a ``load_day`` column: the day of the orders file.
+    and the rows get a ``load_day`` column: the day of the orders file. With
+    ``landing_gap_days`` they pair only when their files landed at most that
+    many days apart (the batch form of a streaming ingest's allowed lateness).
     """
     mappings = bounded_broadcast(file_mappings(headers, RAW_COLUMNS, overrides))
-    o = _side_values(orders, mappings, ORDER_CELLS, "o_")
-    d = _side_values(details, mappings, DETAIL_CELLS, "d_")
+    o = side_values(orders, mappings, ORDER_CELLS, "o_")
+    d = side_values(details, mappings, DETAIL_CELLS, "d_")
     cond = o["o_key"] == d["d_key"]
     if pair_by_day:
         cond = cond & (o["o_day"] == d["d_day"])
+    if landing_gap_days is not None:
+        gap = F.expr(f"INTERVAL {int(landing_gap_days)} DAYS")
+        cond = cond & (d["d_ts"] >= o["o_ts"] - gap) & (d["d_ts"] <= o["o_ts"] + gap)
     paired = o.join(d, cond, "left")
-    values = {}
-    for t in RAW_COLUMNS:
-        o_val, d_val = F.col(f"o_{t}"), F.col(f"d_{t}")
-        o_has, d_has = F.col(f"o_has_{t}"), F.coalesce(F.col(f"d_has_{t}"), F.lit(False))
-        if t in ORDER_LEVEL_TARGETS:
-            values[t] = F.when(o_has, o_val).otherwise(d_val)
-        else:
-            values[t] = F.when(d_has, d_val).otherwise(o_val)
     extra = [F.col("o_day").alias("load_day")] if pair_by_day else []
-    rows = paired.select(*typed_raw_row(values), *extra)
+    rows = paired.select(*pair_values(), *extra)
     quarantined = header_collisions(headers, overrides)
     return ConformedBatch(rows=rows, quarantined=quarantined)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermart.session import path_exists
 from ordermart.schemas import DATE_DIM_SCHEMA, FACT_SCHEMA, PRODUCT_DIM_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 
 DIM_DATE = "dim_date"
@@ -109,10 +110,7 @@ class Warehouse:
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.path("_raw_loads"))
 
     def _log_exists(self) -> bool:
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path("_raw_loads"))
-        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        return path_exists(self.spark, self.path("_raw_loads"))
 
     def committed_loads(self) -> DataFrame:
         """Visible loads: every entry since the latest overwrite (the log is small)."""
