@@ -106,3 +106,82 @@ def new_fact_rows(
     order = [F.col(c).asc_nulls_first() for c in FACT_SCHEMA.names[1:]]
     keyed = assign_keys(lines, order, "order_key", max_key(fact, "order_key"))
     return keyed.select(*FACT_SCHEMA.names)
+
+
+# DuckDB statements of the loads over the stored tables, each giving the whole
+# table after the load. The date rule: digit-led y-m-d text naming a real day.
+_PARSED_DATE_SQL = (
+    "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+    "THEN try_strptime({c}, '%Y-%m-%d')::DATE END"
+)
+_CALENDAR_SQL = (
+    "CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, "
+    "CAST(day(date) AS INTEGER) AS day, CAST(quarter(date) AS INTEGER) AS quarter, "
+    "strftime(date, '%b') AS month_name, rpad(strftime(date, '%A'), 9, ' ') AS day_name"
+)
+_NEW_DATES_SQL = f"""
+new_dates AS (
+  SELECT DISTINCT {_PARSED_DATE_SQL.format(c='order_date')} AS date FROM raw_orders
+),
+dim_date AS (
+  SELECT * FROM date_dim
+  UNION ALL
+  SELECT (SELECT COALESCE(MAX(date_key), 0) FROM date_dim) + row_number() OVER (ORDER BY date) AS date_key,
+         date, {_CALENDAR_SQL}
+  FROM new_dates n
+  WHERE date IS NOT NULL AND NOT EXISTS (SELECT 1 FROM date_dim d WHERE d.date = n.date)
+)"""
+_NEW_PRODUCTS_SQL = """
+candidates AS (
+  SELECT product_id, category, sub_category FROM (
+    SELECT product_id, category, sub_category,
+           row_number() OVER (PARTITION BY product_id ORDER BY category NULLS FIRST, sub_category NULLS FIRST) AS rn
+    FROM raw_orders WHERE product_id IS NOT NULL
+  ) WHERE rn = 1
+),
+dim_product AS (
+  SELECT * FROM product_dim
+  UNION ALL
+  SELECT (SELECT COALESCE(MAX(product_key), 0) FROM product_dim) + row_number() OVER (ORDER BY product_id),
+         product_id, category, sub_category
+  FROM candidates c WHERE NOT EXISTS (SELECT 1 FROM product_dim p WHERE p.product_id = c.product_id)
+)"""
+_FACT_ORDER_SQL = ", ".join(
+    f"{c} NULLS FIRST"
+    for c in ("order_id", "order_date", "date_key", "product_key", "customer_id", "region", "amount", "profit", "quantity")
+)
+
+LOAD_DIM_DATE_SQL = f"WITH {_NEW_DATES_SQL} SELECT * FROM dim_date"
+LOAD_DIM_PRODUCT_SQL = f"WITH {_NEW_PRODUCTS_SQL} SELECT * FROM dim_product"
+LOAD_FACT_ORDERS_SQL = f"""
+WITH {_NEW_DATES_SQL}, {_NEW_PRODUCTS_SQL},
+new_facts AS (
+  SELECT r.order_id, {_PARSED_DATE_SQL.format(c='r.order_date')} AS order_date, d.date_key, p.product_key,
+         r.customer_id, r.region, r.amount, r.profit, COALESCE(r.quantity, 0) AS quantity
+  FROM raw_orders r
+  LEFT JOIN dim_date d ON d.date = {_PARSED_DATE_SQL.format(c='r.order_date')}
+  LEFT JOIN dim_product p ON p.product_id = r.product_id
+  WHERE r.order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM order_fact f WHERE f.order_id = r.order_id)
+)
+SELECT * FROM order_fact
+UNION ALL
+SELECT (SELECT COALESCE(MAX(order_key), 0) FROM order_fact) + row_number() OVER (ORDER BY {_FACT_ORDER_SQL}), *
+FROM new_facts
+"""
+REBUILD_STAR_SQL = f"""
+WITH parsed AS (
+  SELECT *, {_PARSED_DATE_SQL.format(c='order_date')} AS od FROM raw_orders
+),
+dates AS (SELECT od, dense_rank() OVER (ORDER BY od) AS date_key FROM (SELECT DISTINCT od FROM parsed WHERE od IS NOT NULL)),
+products AS (
+  SELECT product_id, dense_rank() OVER (ORDER BY product_id) AS product_key
+  FROM (SELECT DISTINCT product_id FROM raw_orders WHERE product_id IS NOT NULL)
+),
+facts AS (
+  SELECT r.order_id, r.od AS order_date, d.date_key, p.product_key, r.customer_id, r.region, r.amount, r.profit,
+         COALESCE(r.quantity, 0) AS quantity
+  FROM parsed r LEFT JOIN dates d ON d.od = r.od LEFT JOIN products p ON p.product_id = r.product_id
+  WHERE r.order_id IS NOT NULL
+)
+SELECT CAST(row_number() OVER (ORDER BY {_FACT_ORDER_SQL}) AS BIGINT) AS order_key, * FROM facts
+"""
