@@ -184,3 +184,40 @@ def conform_extracts(
     rows = paired.select(*pair_values(), *extra)
     quarantined = header_collisions(headers, overrides)
     return ConformedBatch(rows=rows, quarantined=quarantined)
+
+
+def _number_sql(c: str) -> str:
+    t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN {t} END"
+
+
+# DuckDB statements of the standard-header pairing and conforming.
+MERGE_ORDER_DETAILS_SQL = """
+WITH o AS (SELECT DISTINCT file_name, line_no, order_id FROM order_extract),
+d AS (SELECT DISTINCT file_name, line_no, order_id FROM detail_extract)
+SELECT o.file_name AS order_file, o.line_no AS order_line, d.file_name AS detail_file, d.line_no AS detail_line,
+       o.order_id
+FROM o LEFT JOIN d ON o.order_id = d.order_id
+"""
+CONFORM_ORDERS_SQL = f"""
+WITH o AS (SELECT DISTINCT * FROM order_extract), d AS (SELECT DISTINCT * FROM detail_extract)
+SELECT o.order_id, o.order_date, o.customer_name AS customer_id, o.sales_region AS region,
+       TRY_CAST({_number_sql('d.amount')} AS DECIMAL(18,4)) AS amount,
+       TRY_CAST({_number_sql('d.profit')} AS DECIMAL(18,4)) AS profit,
+       COALESCE(TRY_CAST(trunc(TRY_CAST({_number_sql('d.qty')} AS DOUBLE)) AS INTEGER), 0) AS quantity,
+       d.product_id, d.category, d.sub_category
+FROM o LEFT JOIN d ON o.order_id = d.order_id
+"""
+DQ_REPORT_BY_FILE_SQL = f"""
+WITH o AS (SELECT DISTINCT * FROM order_extract), d AS (SELECT DISTINCT * FROM detail_extract),
+r AS (
+  SELECT d.file_name, o.order_date,
+         TRY_CAST({_number_sql('d.amount')} AS DECIMAL(18,4)) AS amount,
+         TRY_CAST({_number_sql('d.profit')} AS DECIMAL(18,4)) AS profit
+  FROM o JOIN d ON o.order_id = d.order_id
+)
+SELECT file_name, 'null_order_date' AS check_name, COUNT(*) FILTER (WHERE nullif(trim(order_date), '') IS NULL) AS failing_count FROM r GROUP BY 1
+UNION ALL SELECT file_name, 'negative_amount', COUNT(*) FILTER (WHERE amount < 0) FROM r GROUP BY 1
+UNION ALL SELECT file_name, 'negative_profit', COUNT(*) FILTER (WHERE profit < -10000) FROM r GROUP BY 1
+UNION ALL SELECT file_name, 'profit_ratio_gt_5', COUNT(*) FILTER (WHERE amount > 0 AND profit > 5 * amount) FROM r GROUP BY 1
+"""

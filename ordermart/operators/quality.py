@@ -214,3 +214,43 @@ def run_custom_checks(spark: SparkSession, sql_text: str) -> DataFrame:
         raise ValueError("a check suite must return a 'failing_count' column")
     name = F.col("check_name").cast("string") if "check_name" in df.columns else F.lit(None).cast("string")
     return df.select(name.alias("check_name"), F.col("failing_count").cast("bigint").alias("failing_count"))
+
+
+def _checks_sql(source: str) -> str:
+    return f"""
+SELECT 'null_order_id' AS check_name, COUNT(*) FILTER (WHERE order_id IS NULL) AS failing_count FROM {source}
+UNION ALL SELECT 'null_order_date', COUNT(*) FILTER (WHERE nullif(trim(order_date), '') IS NULL) FROM {source}
+UNION ALL SELECT 'negative_amount', COUNT(*) FILTER (WHERE amount < 0) FROM {source}
+UNION ALL SELECT 'negative_profit', COUNT(*) FILTER (WHERE profit < -10000) FROM {source}
+UNION ALL SELECT 'profit_ratio_gt_5', COUNT(*) FILTER (WHERE amount > 0 AND profit > 5 * amount) FROM {source}
+UNION ALL SELECT 'duplicate_order_id', COUNT(order_id) - COUNT(DISTINCT order_id) FROM {source}
+"""
+
+
+# DuckDB statements of the checks over the raw table.
+DQ_REPORT_SQL = _checks_sql("raw_orders")
+DQ_GATE_SQL = f"SELECT * FROM ({DQ_REPORT_SQL}) WHERE failing_count > 0"
+DQ_FAILING_ROWS_SQL = """
+WITH dup AS (SELECT order_id FROM raw_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING COUNT(*) > 1),
+flags AS (
+  SELECT r.*, list_filter([
+      CASE WHEN r.order_id IS NULL THEN 'null_order_id' END,
+      CASE WHEN nullif(trim(r.order_date), '') IS NULL THEN 'null_order_date' END,
+      CASE WHEN r.amount < 0 THEN 'negative_amount' END,
+      CASE WHEN r.profit < -10000 THEN 'negative_profit' END,
+      CASE WHEN r.amount > 0 AND r.profit > 5 * r.amount THEN 'profit_ratio_gt_5' END,
+      CASE WHEN r.order_id IN (SELECT order_id FROM dup) THEN 'duplicate_order_id' END
+    ], lambda x: x IS NOT NULL) AS failed_checks
+  FROM raw_orders r
+)
+SELECT * FROM flags WHERE len(failed_checks) > 0
+"""
+DQ_THRESHOLD_SWEEP_SQL = """
+SELECT 'negative_profit' AS check_name, CAST(t AS DOUBLE) AS threshold,
+       (SELECT COUNT(*) FROM raw_orders WHERE profit < t) AS failing_count
+FROM (VALUES (-1000), (-5000), (-10000), (-50000)) v(t)
+UNION ALL
+SELECT 'profit_ratio_gt', CAST(t AS DOUBLE),
+       (SELECT COUNT(*) FROM raw_orders WHERE amount > 0 AND profit > t * amount)
+FROM (VALUES (2), (3), (5), (10)) v(t)
+"""

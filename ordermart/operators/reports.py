@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import calendar_columns
+from ordermart.operators.conform import CONFORM_ORDERS_SQL
 from ordermart.schemas import MONEY_TOTAL
 from ordermart.session import bounded_broadcast
 
@@ -329,11 +330,19 @@ def profit_by_subcategory_from_rows(raw: DataFrame) -> DataFrame:
 
 PROFIT_BY_SUBCATEGORY_FROM_ROWS_SQL = """
 WITH p AS (
-  SELECT product_id, arg_min(sub_category, (category IS NOT NULL, category, sub_category IS NOT NULL, sub_category)) AS sub_category
-  FROM conformed WHERE product_id IS NOT NULL GROUP BY product_id
+  SELECT product_id, sub_category FROM (
+    SELECT product_id, sub_category, row_number() OVER (
+      PARTITION BY product_id ORDER BY category NULLS FIRST, sub_category NULLS FIRST) AS rn
+    FROM conformed WHERE product_id IS NOT NULL
+  ) WHERE rn = 1
 )
 SELECT p.sub_category, CAST(SUM(r.profit) AS DECIMAL(28,4)) AS total_profit
 FROM conformed r LEFT JOIN p ON r.product_id = p.product_id
 WHERE r.order_id IS NOT NULL
 GROUP BY p.sub_category ORDER BY total_profit DESC NULLS FIRST
 """
+
+PROFIT_BY_SUBCATEGORY_FROM_EXTRACTS_SQL = f"""
+WITH conformed AS ({CONFORM_ORDERS_SQL})
+SELECT * FROM ({PROFIT_BY_SUBCATEGORY_FROM_ROWS_SQL}) ORDER BY total_profit DESC NULLS FIRST
+"""
