@@ -386,8 +386,8 @@ def stream_ingest_extracts(spark, folder):
     ingest = StreamingIngest(wh, scratch_path(spark, "stream_ingest_state"))
     orders = stream_table(spark, folder, "order_extract")
     details = stream_table(spark, folder, "detail_extract")
-    query = ingest.start(orders, details, Tables(spark, folder).extract_headers)
-    query.processAllAvailable()
+    # The whole delivery is already present, so its end is known before the
+    # query starts: land the end markers first and drain the stream once.
     ingest.end_streams(orders, details)
-    _drain(query)
+    _drain(ingest.start(orders, details, Tables(spark, folder).extract_headers))
     return wh.raw()

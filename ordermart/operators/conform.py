@@ -60,10 +60,10 @@ def merge_order_details(orders: DataFrame, details: DataFrame) -> DataFrame:
     compare as exact text; NULL matches nothing. Returns the identities of the
     two source rows and the orders row's order id.
     """
-    o = dedupe_lines(orders).select(
+    o = dedupe_lines(orders, "order_id").select(
         F.col("file_name").alias("order_file"), F.col("line_no").alias("order_line"), "order_id"
     )
-    d = dedupe_lines(details).select(
+    d = dedupe_lines(details, "order_id").select(
         F.col("file_name").alias("detail_file"),
         F.col("line_no").alias("detail_line"),
         F.col("order_id").alias("_detail_order_id"),
@@ -79,10 +79,10 @@ def paired_standard_rows(orders: DataFrame, details: DataFrame) -> DataFrame:
     Columns: the ten text values named by their raw target, plus ``detail_file``
     (NULL for an orders row without lines).
     """
-    o = dedupe_lines(orders).select(
+    o = dedupe_lines(orders, *STANDARD_ORDER_COLUMNS.values()).select(
         *[F.col(src).alias(dst) for dst, src in STANDARD_ORDER_COLUMNS.items()]
     )
-    d = dedupe_lines(details).select(
+    d = dedupe_lines(details, "order_id", *STANDARD_DETAIL_COLUMNS.values()).select(
         F.col("order_id").alias("_d_order_id"),
         F.col("file_name").alias("detail_file"),
         *[F.col(src).alias(dst) for dst, src in STANDARD_DETAIL_COLUMNS.items()],
@@ -123,7 +123,7 @@ def side_values(
         cols.append(F.try_element_at(arr, F.col(f"pos_{t}")).alias(f"{prefix}{t}"))
         cols.append(F.col(f"pos_{t}").isNotNull().alias(f"{prefix}has_{t}"))
     cols.append(F.when(F.col("key_pos").isNotNull(), F.try_element_at(arr, F.col("key_pos"))).alias(f"{prefix}key"))
-    rows = dedupe_lines(extract) if dedupe else extract
+    rows = dedupe_lines(extract, "received_at", *cells) if dedupe else extract
     return (
         rows.join(mappings, "file_name", "left")
         .where(~F.coalesce(F.col("collides"), F.lit(False)))

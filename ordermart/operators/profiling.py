@@ -306,7 +306,7 @@ UNION ALL SELECT 'date_mismatch', COUNT(*) FROM order_fact f LEFT JOIN date_dim
 
 def coerce_line_values(details: DataFrame) -> DataFrame:
     """Each delivered line's amount, profit and quantity text with the loader's numbers."""
-    d = dedupe_lines(details)
+    d = dedupe_lines(details, "amount", "profit", "qty")
     return d.select(
         "file_name", "line_no", "amount", "profit", "qty",
         to_money(F.col("amount")).alias("amount_value"),
@@ -332,7 +332,7 @@ FROM detail_extract
 
 def extract_value_profile(details: DataFrame) -> DataFrame:
     """Per delivered order-lines file: lines and the cells the loader would null or zero."""
-    d = dedupe_lines(details)
+    d = dedupe_lines(details, "amount", "profit", "qty", "product_id", "order_id")
 
     def bad(c: str):
         return number_text(F.col(c)).isNull()
@@ -367,7 +367,7 @@ def late_orders_in_extracts(orders: DataFrame, max_days: int = 30) -> DataFrame:
 
     Only text that is exactly ``yyyy-MM-dd`` naming a real day is read as a date.
     """
-    o = dedupe_lines(orders)
+    o = dedupe_lines(orders, "order_id", "order_date")
     text = F.col("order_date")
     od = F.try_to_date(F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text), "yyyy-MM-dd")
     late = F.datediff(file_day(F.col("file_name")), F.col("parsed_date"))
@@ -397,7 +397,7 @@ def orphan_detail_lines(orders: DataFrame, details: DataFrame) -> DataFrame:
     """Delivered lines whose order id is NULL or appears in no delivered orders file."""
     ids = orders.where(F.col("order_id").isNotNull()).select(F.col("order_id").alias("_oid")).distinct()
     return (
-        dedupe_lines(details)
+        dedupe_lines(details, "order_id")
         .join(ids, F.col("order_id") == F.col("_oid"), "left_anti")
         .select("file_name", "line_no", "order_id")
     )
@@ -413,7 +413,7 @@ def orders_without_lines(orders: DataFrame, details: DataFrame) -> DataFrame:
     """Delivered orders rows whose order id is NULL or matches no delivered line."""
     ids = details.where(F.col("order_id").isNotNull()).select(F.col("order_id").alias("_did")).distinct()
     return (
-        dedupe_lines(orders)
+        dedupe_lines(orders, "order_id")
         .join(ids, F.col("order_id") == F.col("_did"), "left_anti")
         .select("file_name", "line_no", "order_id")
     )
@@ -427,8 +427,11 @@ WHERE o.order_id IS NULL OR NOT EXISTS (SELECT 1 FROM detail_extract d WHERE d.o
 
 def resent_orders(orders: DataFrame) -> DataFrame:
     """Order ids delivered in two or more files, with rows and distinct text variants."""
-    o = dedupe_lines(orders).where(F.col("order_id").isNotNull() & (F.col("order_id") != ""))
-    variant = F.struct("order_date", "customer_name", "sales_region", "state", "city")
+    variant_cols = ("order_date", "customer_name", "sales_region", "state", "city")
+    o = dedupe_lines(orders, "order_id", *variant_cols).where(
+        F.col("order_id").isNotNull() & (F.col("order_id") != "")
+    )
+    variant = F.struct(*variant_cols)
     return (
         o.groupBy("order_id")
         .agg(

@@ -94,7 +94,7 @@ def heavy_products(details: DataFrame, min_share: float = 0.01, error: float = 0
     above ``min_share`` and reports none below ``min_share - 2 * error``.
     """
     k = int(1 / error)
-    lines = dedupe_lines(details).select(F.col("product_id").alias("item"))
+    lines = dedupe_lines(details, "product_id").select(F.col("product_id").alias("item"))
     summaries = lines.mapInPandas(lambda it: misra_gries(it, k), "item string, count long")
     # At most (partitions x k) summed counters: a window over them all is small.
     totals = summaries.groupBy("item").agg(F.sum("count").alias("count"))

@@ -13,13 +13,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def dedupe_lines(extract: DataFrame) -> DataFrame:
-    """Keep one row per delivered line (file_name, line_no).
-
-    A file recorded twice repeats every row exactly, so any copy may stand for
-    the line. This is one shuffle on the line key with map-side pre-combining.
+def dedupe_lines(extract: DataFrame, *columns: str) -> DataFrame:
+    """One row per delivered line (file_name, line_no), with the line key and ``columns``.
+
+    Rows equal in the line key are exact copies (a file recorded twice), so a
+    plain ``distinct`` over the needed columns keeps one copy per line. It plans
+    as a hash aggregation with no aggregate buffers and pre-combines on the map
+    side, where de-duplicating on the key alone would carry every other column
+    through sort-based ``first`` aggregates. Without ``columns`` all are kept.
     """
-    return extract.dropDuplicates(list(LINE_KEY))
+    if not columns:
+        return extract.distinct()
+    wanted = list(LINE_KEY) + [c for c in columns if c not in LINE_KEY]
+    return extract.select(*wanted).distinct()
 
 
 def file_day(file_name: Column) -> Column:

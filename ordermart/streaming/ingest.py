@@ -113,7 +113,12 @@ class StreamingIngest:
         )
 
     def end_streams(self, orders: DataFrame, details: DataFrame) -> None:
-        """Land the end markers: one far-future row on each input stream."""
+        """Land the end markers: one far-future row on each input stream.
+
+        May be called before the query starts when the input is known to be
+        complete; the markers then close every window after the first batch.
+        """
+        self._land_marker_folders(orders, details)
         for kind, df in (("orders", orders), ("details", details)):
             values = {f.name: None for f in df.schema.fields}
             values.update(file_name=MARKER_FILE, line_no=0, received_at=END_OF_STREAM)
