@@ -145,6 +145,12 @@ def dq_report(spark, folder):
     return Q.dq_report(Tables(spark, folder).raw_orders)
 
 
+def dq_custom_sql(spark, folder, sql_text: str = Q.DEFAULT_CHECK_SQL):
+    """A check suite written in Spark SQL over a view named raw_orders (default: the six checks)."""
+    Tables(spark, folder).raw_orders.createOrReplaceTempView("raw_orders")
+    return Q.run_custom_checks(spark, sql_text)
+
+
 def dq_gate(spark, folder):
     """The failing checks; a blocking failure stops the run unless it is only reported here."""
     return Q.dq_gate(Tables(spark, folder).raw_orders, stop=False)

@@ -16,19 +16,27 @@ from ordermart.operators.star import new_date_rows, new_fact_rows, new_product_r
 from ordermart.plans.warehouse import DIM_DATE, DIM_PRODUCT, FACT, PROFIT_VIEW, Warehouse
 
 
-def load_dim_date(wh: Warehouse, strict: bool = False) -> int:
+def pending_raw(wh: Warehouse) -> DataFrame:
+    """Raw rows the marts may not reflect yet: loads committed after the star mark."""
+    return wh.raw(committed_after=wh.star_mark())
+
+
+def load_dim_date(wh: Warehouse, strict: bool = False, raw: DataFrame | None = None) -> int:
     """Add a calendar row for each parsed raw order date the dimension lacks."""
-    return wh.append(DIM_DATE, new_date_rows(wh.raw(), wh.table(DIM_DATE), strict))
+    raw = pending_raw(wh) if raw is None else raw
+    return wh.append(DIM_DATE, new_date_rows(raw, wh.table(DIM_DATE), strict))
 
 
-def load_dim_product(wh: Warehouse) -> int:
+def load_dim_product(wh: Warehouse, raw: DataFrame | None = None) -> int:
     """Add each raw product id the dimension lacks; stored rows never change."""
-    return wh.append(DIM_PRODUCT, new_product_rows(wh.raw(), wh.table(DIM_PRODUCT)))
+    raw = pending_raw(wh) if raw is None else raw
+    return wh.append(DIM_PRODUCT, new_product_rows(raw, wh.table(DIM_PRODUCT)))
 
 
-def load_fact_orders(wh: Warehouse, strict: bool = False) -> int:
+def load_fact_orders(wh: Warehouse, strict: bool = False, raw: DataFrame | None = None) -> int:
     """Append every raw line of order ids not yet in the fact, with both dimension keys."""
-    rows = new_fact_rows(wh.raw(), wh.table(FACT), wh.table(DIM_DATE), wh.table(DIM_PRODUCT), strict)
+    raw = pending_raw(wh) if raw is None else raw
+    rows = new_fact_rows(raw, wh.table(FACT), wh.table(DIM_DATE), wh.table(DIM_PRODUCT), strict)
     return wh.append(FACT, rows)
 
 
@@ -46,18 +54,23 @@ class TableLoad:
 def load_star(wh: Warehouse, strict: bool = False) -> list[TableLoad]:
     """Load the date dimension, the product dimension, then the fact, in that order.
 
-    The fact load sees both extended dimensions. A second run on the same raw
-    table adds nothing, and a run that failed after a dimension write is
-    completed by running again.
+    The fact load sees both extended dimensions. Only raw loads committed
+    since the last complete star load are read (all of them the first time);
+    the mark advances once all three tables are written. A second run on the
+    same raw table adds nothing, and a run that failed after a dimension write
+    is completed by running again.
     """
+    through = wh.latest_commit()
+    raw = pending_raw(wh)
     out = []
     for name, step in (
-        (DIM_DATE, lambda: load_dim_date(wh, strict)),
-        (DIM_PRODUCT, lambda: load_dim_product(wh)),
-        (FACT, lambda: load_fact_orders(wh, strict)),
+        (DIM_DATE, lambda: load_dim_date(wh, strict, raw)),
+        (DIM_PRODUCT, lambda: load_dim_product(wh, raw)),
+        (FACT, lambda: load_fact_orders(wh, strict, raw)),
     ):
         before = wh.count(name)
         out.append(TableLoad(name, before, step()))
+    wh.set_star_mark(through)
     return out
 
 
@@ -76,6 +89,7 @@ def rebuild_star(wh: Warehouse, strict: bool = False) -> list[TableLoad]:
     """
     for name in (FACT, DIM_PRODUCT, DIM_DATE):
         wh.truncate(name)
+    wh.set_star_mark(None)
     return load_star(wh, strict)
 
 

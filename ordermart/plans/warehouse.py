@@ -124,9 +124,19 @@ class Warehouse:
         """Delivered file names covered by a visible load."""
         return self.committed_loads().select(F.explode("files").alias("file_name")).distinct()
 
-    def raw(self) -> DataFrame:
-        """The raw table: rows of every visible load, repeats kept."""
-        ids = sorted(r["load_id"] for r in self.committed_loads().select("load_id").distinct().collect())
+    def latest_commit(self):
+        """Commit time of the newest visible load, or None."""
+        return self.committed_loads().agg(F.max("committed_at")).first()[0]
+
+    def raw(self, committed_after=None) -> DataFrame:
+        """The raw table: rows of every visible load, repeats kept.
+
+        With ``committed_after`` only loads committed later than that time.
+        """
+        loads = self.committed_loads()
+        if committed_after is not None:
+            loads = loads.where(F.col("committed_at") > F.lit(committed_after))
+        ids = sorted(r["load_id"] for r in loads.select("load_id").distinct().collect())
         if not ids:
             return self.spark.createDataFrame([], RAW_SCHEMA)
         paths = [f"{self.path('raw_orders')}/load_id={i}" for i in ids]
@@ -167,6 +177,28 @@ class Warehouse:
         entry.coalesce(1).write.mode("append").parquet(self.path("_raw_loads"))
         return RawLoad(load_id, n, files)
 
+    # ---- star-load mark ----------------------------------------------------------------
+
+    def star_mark(self):
+        """Commit time of the newest raw load a complete star load has processed, or None.
+
+        Every raw row of an earlier load is already reflected in the marts (both
+        loads are idempotent), so the next star load may read only later loads.
+        """
+        path = self.path("_star_marks")
+        if not path_exists(self.spark, path):
+            return None
+        marks = self.spark.read.schema("through timestamp, marked_at timestamp").parquet(path)
+        last = marks.orderBy(F.desc("marked_at")).select("through").first()
+        return None if last is None else last["through"]
+
+    def set_star_mark(self, through) -> None:
+        """Record the star load's progress; None makes the next load read the whole raw table."""
+        entry = self.spark.createDataFrame([(through,)], "through timestamp").withColumn(
+            "marked_at", F.current_timestamp()
+        )
+        entry.coalesce(1).write.mode("append").parquet(self.path("_star_marks"))
+
     # ---- seeding --------------------------------------------------------------------
 
     def seed(self, raw: DataFrame | None = None, marts: dict[str, DataFrame] | None = None) -> "Warehouse":

@@ -170,3 +170,17 @@ def test_published_view_follows_later_loads(spark, loaded):
     loads.load_star(wh)
     rows = dict((r[0], r[1]) for r in spark.table(name).collect())
     assert rows["Kites"] == D("7")
+
+
+def test_star_load_reads_only_loads_after_its_mark(spark, loaded):
+    wh, _ = loaded
+    mark = wh.star_mark()
+    assert mark is not None and loads.pending_raw(wh).count() == 0
+    extra = spark.createDataFrame(
+        [("C1", "2019-01-02", "c7", None, D("3"), D("1"), 1, "P1", "Furniture", "Chairs")], wh.raw().schema
+    )
+    wh.append_raw(extra)
+    assert loads.pending_raw(wh).count() == 1
+    added = loads.load_star(wh)
+    assert [t.rows_added for t in added] == [1, 0, 1]
+    assert loads.pending_raw(wh).count() == 0
