@@ -15,7 +15,7 @@ from ordermart.functions.dates import calendar_columns, parse_order_date
 from ordermart.operators.keys import assign_keys
 from ordermart.operators.reports import DATE_DIM_BROADCAST_ROWS
 from ordermart.schemas import DATE_DIM_SCHEMA, FACT_SCHEMA, PRODUCT_DIM_SCHEMA
-from ordermart.session import bounded_broadcast
+from ordermart.session import anti_join_stored, bounded_broadcast
 
 
 def max_key(table: DataFrame, key: str) -> int:
@@ -64,7 +64,7 @@ def product_candidates(raw: DataFrame) -> DataFrame:
 
 def new_product_rows(raw: DataFrame, product_dim: DataFrame) -> DataFrame:
     """Dimension rows for product ids not yet stored, keyed in product-id order."""
-    fresh = product_candidates(raw).join(product_dim.select("product_id"), "product_id", "left_anti")
+    fresh = anti_join_stored(product_candidates(raw), product_dim, "product_id")
     keyed = assign_keys(fresh, [F.col("product_id")], "product_key", max_key(product_dim, "product_key"))
     return keyed.select(*PRODUCT_DIM_SCHEMA.names)
 
@@ -95,13 +95,11 @@ def new_fact_rows(
 ) -> DataFrame:
     """Fact rows for every raw line of an order id the fact does not hold yet.
 
-    The anti-join runs first, so the dimension lookups only see new lines.
+    The anti-join runs first, so the dimension lookups only see new lines; a
+    day's few new order ids probe the stored fact without shuffling it.
     ``order_key`` follows the nine other columns in table order, NULLs first.
     """
-    loaded = fact.select(F.col("order_id").alias("_loaded_id")).distinct()
-    fresh = raw.where(F.col("order_id").isNotNull()).join(
-        loaded, F.col("order_id") == F.col("_loaded_id"), "left_anti"
-    )
+    fresh = anti_join_stored(raw.where(F.col("order_id").isNotNull()), fact, "order_id")
     lines = fact_lines(fresh, date_dim, product_dim, strict)
     order = [F.col(c).asc_nulls_first() for c in FACT_SCHEMA.names[1:]]
     keyed = assign_keys(lines, order, "order_key", max_key(fact, "order_key"))

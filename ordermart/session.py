@@ -61,3 +61,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def anti_join_stored(new: DataFrame, stored: DataFrame, key: str, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Rows of ``new`` whose non-NULL ``key`` does not occur in ``stored``.
+
+    When the new keys are few (checked by count), they are broadcast to probe
+    a scan of the stored key column, so the large stored side is read once and
+    never shuffled; the few stored keys found are broadcast back for the
+    anti-join. Otherwise both sides are shuffled on the key (with the stored
+    keys de-duplicated first). NULL keys never match, so their rows are kept.
+    """
+    keys = new.where(F.col(key).isNotNull()).select(key).distinct()
+    if keys.limit(max_rows + 1).count() <= max_rows:
+        found = stored.select(key).join(F.broadcast(keys), key, "left_semi").distinct()
+        return new.join(F.broadcast(found), key, "left_anti")
+    return new.join(stored.select(key).distinct(), key, "left_anti")

@@ -70,3 +70,13 @@ class DeliveryCounts:
             F.sum("lines").cast("bigint").alias("lines"),
             F.count_if(F.col("late")).alias("late_files"),
         )
+
+
+# DuckDB statement of the final per-day result over the whole order-lines table.
+DAILY_DELIVERY_COUNTS_SQL = """
+WITH d AS (SELECT DISTINCT file_name, line_no, received_at FROM detail_extract)
+SELECT CAST(received_at AS DATE) AS received_date, COUNT(DISTINCT file_name) AS files, COUNT(*) AS lines,
+       COUNT(DISTINCT file_name) FILTER (WHERE CAST(received_at AS DATE)
+            - strptime(regexp_extract(file_name, '_([0-9]{8})_', 1), '%Y%m%d')::DATE > 1) AS late_files
+FROM d GROUP BY 1
+"""

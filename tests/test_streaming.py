@@ -8,17 +8,12 @@ from ordermart.operators.quality import dq_report
 from ordermart.operators.reports import profit_by_subcategory
 from ordermart.session import scratch_path
 from ordermart.sources.tables import read_table
+from ordermart.streaming.deliveries import DAILY_DELIVERY_COUNTS_SQL
 from ordermart.streaming.running import RunningChecks
 from ordermart.streaming.sources import stream_table
 from tests.conftest import assert_same, duck, folder, rows_of, sql_rows
 
-DELIVERIES_SQL = """
-WITH d AS (SELECT DISTINCT file_name, line_no, received_at FROM detail_extract)
-SELECT CAST(received_at AS DATE) AS received_date, COUNT(DISTINCT file_name) AS files, COUNT(*) AS lines,
-       COUNT(DISTINCT file_name) FILTER (WHERE CAST(received_at AS DATE)
-            - strptime(regexp_extract(file_name, '_([0-9]{8})_', 1), '%Y%m%d')::DATE > 1) AS late_files
-FROM d GROUP BY 1
-"""
+
 
 def test_running_checks_equal_batch_report(spark):
     path = folder("odd")
@@ -31,7 +26,7 @@ def test_running_profit_equals_batch_report(spark):
 
 def test_delivery_counts(spark):
     path = folder("sf0.01")
-    assert_same(rows_of(jobs.daily_delivery_counts(spark, path)), sql_rows(duck(path), DELIVERIES_SQL))
+    assert_same(rows_of(jobs.daily_delivery_counts(spark, path)), sql_rows(duck(path), DAILY_DELIVERY_COUNTS_SQL))
 
 def test_streaming_ingest_equals_batch_with_the_same_lateness(spark):
     path = folder("odd")
