@@ -50,11 +50,11 @@ def new_warehouse(spark: SparkSession, name: str) -> Warehouse:
 
 
 def stored_warehouse(spark: SparkSession, folder: str, name: str, raw: bool = True, marts: bool = True) -> Warehouse:
-    """A new warehouse seeded with the folder's stored raw table and marts."""
+    """A new warehouse with the folder's stored raw table attached in place and its marts copied."""
     t = Tables(spark, folder)
     wh = new_warehouse(spark, name)
     return wh.seed(
-        raw=t.raw_orders if raw else None,
+        raw_path=f"{folder.rstrip('/')}/raw_orders.parquet" if raw else None,
         marts={DIM_DATE: t.date_dim, DIM_PRODUCT: t.product_dim, FACT: t.order_fact} if marts else None,
     )
 

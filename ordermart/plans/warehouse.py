@@ -35,6 +35,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType()),
         T.StructField("files", T.ArrayType(T.StringType())),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("source", T.StringType()),
     ]
 )
 
@@ -136,16 +137,22 @@ class Warehouse:
         loads = self.committed_loads()
         if committed_after is not None:
             loads = loads.where(F.col("committed_at") > F.lit(committed_after))
-        ids = sorted(r["load_id"] for r in loads.select("load_id").distinct().collect())
-        if not ids:
+        entries = {(r["load_id"], r["source"]) for r in loads.select("load_id", "source").distinct().collect()}
+        own = sorted(f"{self.path('raw_orders')}/load_id={i}" for i, src in entries if src is None)
+        attached = sorted(src for _, src in entries if src is not None)
+        parts = []
+        if own:
+            parts.append(
+                self.spark.read.schema(RAW_SCHEMA).option("basePath", self.path("raw_orders")).parquet(*own)
+            )
+        if attached:
+            parts.append(self.spark.read.schema(RAW_SCHEMA).parquet(*attached))
+        if not parts:
             return self.spark.createDataFrame([], RAW_SCHEMA)
-        paths = [f"{self.path('raw_orders')}/load_id={i}" for i in ids]
-        return (
-            self.spark.read.schema(RAW_SCHEMA)
-            .option("basePath", self.path("raw_orders"))
-            .parquet(*paths)
-            .select(*RAW_COLUMNS)
-        )
+        out = parts[0].select(*RAW_COLUMNS)
+        for p in parts[1:]:
+            out = out.unionByName(p.select(*RAW_COLUMNS))
+        return out
 
     def raw_load(self, load_id: str) -> DataFrame:
         """The rows of one load, committed or not."""
@@ -170,12 +177,24 @@ class Warehouse:
         rows.select(*RAW_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
         n = int(obs.get["rows"])
         files = tuple(sorted(set(files)))
+        self._commit(load_id, "overwrite" if replace else "append", n, files)
+        return RawLoad(load_id, n, files)
+
+    def _commit(self, load_id: str, kind: str, rows: int, files, source: str | None = None) -> None:
         entry = self.spark.createDataFrame(
-            [(load_id, "overwrite" if replace else "append", n, list(files))],
+            [(load_id, kind, rows, list(files))],
             "load_id string, kind string, rows bigint, files array<string>",
-        ).withColumn("committed_at", F.current_timestamp())
+        ).select("*", F.current_timestamp().alias("committed_at"), F.lit(source).cast("string").alias("source"))
         entry.coalesce(1).write.mode("append").parquet(self.path("_raw_loads"))
-        return RawLoad(load_id, n, files)
+
+    def attach_raw(self, path: str, load_id: str = "attached") -> RawLoad:
+        """Make existing raw Parquet data at ``path`` part of the raw table, without copying it.
+
+        The data is only read, never rewritten, so ``path`` may be read-only.
+        """
+        n = self.spark.read.schema(RAW_SCHEMA).parquet(path).count()
+        self._commit(load_id, "attach", n, (), source=path)
+        return RawLoad(load_id, n)
 
     # ---- star-load mark ----------------------------------------------------------------
 
@@ -201,10 +220,21 @@ class Warehouse:
 
     # ---- seeding --------------------------------------------------------------------
 
-    def seed(self, raw: DataFrame | None = None, marts: dict[str, DataFrame] | None = None) -> "Warehouse":
-        """Create the warehouse and fill it with existing tables (a one-off copy)."""
+    def seed(
+        self,
+        raw: DataFrame | None = None,
+        marts: dict[str, DataFrame] | None = None,
+        raw_path: str | None = None,
+    ) -> "Warehouse":
+        """Create the warehouse and fill it with existing tables.
+
+        Marts are copied (they will be appended to). Raw rows are copied from
+        ``raw``, or attached in place from ``raw_path``.
+        """
         self.create()
-        if raw is not None:
+        if raw_path is not None:
+            self.attach_raw(raw_path, load_id="seed")
+        elif raw is not None:
             self.append_raw(raw, load_id="seed")
         for name, df in (marts or {}).items():
             self.append(name, df)
