@@ -23,7 +23,7 @@ from ordermart.operators import reports as R
 from ordermart.operators import sketches as S
 from ordermart.plans import ingest as I
 from ordermart.plans import loads as L
-from ordermart.plans import pipeline as PL
+from ordermart.plans import daily as PL
 from ordermart.plans.warehouse import DIM_DATE, DIM_PRODUCT, FACT, Warehouse
 from ordermart.schemas import RAW_COLUMNS
 from ordermart.session import scratch_path
@@ -63,18 +63,22 @@ def stored_warehouse(spark: SparkSession, folder: str, name: str, raw: bool = Tr
 
 
 def normalize_headers(spark, folder):
+    """Every delivered header with its normal form (trimmed, lower-cased, spaces to '_')."""
     return H.normalized_headers(Tables(spark, folder).extract_headers)
 
 
 def map_columns(spark, folder):
+    """The raw column each delivered header maps to under the ordered name rules, or none."""
     return H.mapped_headers(Tables(spark, folder).extract_headers).select("file_name", "position", "header", "target")
 
 
 def header_collisions(spark, folder):
+    """Files whose headers map two positions onto one raw column; they cannot load unambiguously."""
     return H.header_collisions(Tables(spark, folder).extract_headers)
 
 
 def missing_columns_by_file(spark, folder):
+    """Per file, the raw columns its header fails to supply (the load fills them with NULL or 0)."""
     return H.missing_columns(Tables(spark, folder).extract_headers)
 
 
@@ -82,42 +86,51 @@ def missing_columns_by_file(spark, folder):
 
 
 def merge_order_details(spark, folder):
+    """Identities of orders rows and the order-line rows they pair with on order-id text."""
     t = Tables(spark, folder)
     return C.merge_order_details(t.order_extract, t.detail_extract)
 
 
 def conform_orders(spark, folder):
+    """Canonical typed raw rows from extracts with the standard headers, nothing written."""
     t = Tables(spark, folder)
     return C.conform_orders(t.order_extract, t.detail_extract)
 
 
 def orphan_detail_lines(spark, folder):
+    """Delivered lines whose order id no orders file carries; the load silently drops them."""
     t = Tables(spark, folder)
     return P.orphan_detail_lines(t.order_extract, t.detail_extract)
 
 
 def orders_without_lines(spark, folder):
+    """Delivered orders no line belongs to; they load as one row without measures."""
     t = Tables(spark, folder)
     return P.orders_without_lines(t.order_extract, t.detail_extract)
 
 
 def coerce_line_values(spark, folder):
+    """Each delivered line's amount, profit and quantity text with the numbers the loader makes of it."""
     return P.coerce_line_values(Tables(spark, folder).detail_extract)
 
 
 def extract_value_profile(spark, folder):
+    """Per order-lines file, the cells the loader would turn into NULL or zero, to find bad deliveries."""
     return P.extract_value_profile(Tables(spark, folder).detail_extract)
 
 
 def late_orders_in_extracts(spark, folder):
+    """Orders dated more than 30 days before the file that carried them (late for reported months)."""
     return P.late_orders_in_extracts(Tables(spark, folder).order_extract)
 
 
 def resent_orders(spark, folder):
+    """Order ids delivered in several orders files, and whether the copies disagree."""
     return P.resent_orders(Tables(spark, folder).order_extract)
 
 
 def dq_report_by_file(spark, folder):
+    """The value checks per order-lines file, to find the delivery that brought bad rows."""
     t = Tables(spark, folder)
     rows = C.paired_standard_rows(t.order_extract, t.detail_extract)
     typed = rows.select(*C.typed_raw_row({c: F.col(c) for c in RAW_COLUMNS}), "detail_file")
@@ -125,16 +138,19 @@ def dq_report_by_file(spark, folder):
 
 
 def dq_report_on_extracts(spark, folder):
+    """The six checks over the rows a delivery would append, before it is appended."""
     t = Tables(spark, folder)
     return Q.dq_report(C.conform_extracts(t.order_extract, t.detail_extract, t.extract_headers).rows)
 
 
 def profit_by_subcategory_from_extracts(spark, folder):
+    """Profit by sub-category end to end from extracts, building the star in memory."""
     t = Tables(spark, folder)
     return R.profit_by_subcategory_from_rows(C.conform_orders(t.order_extract, t.detail_extract))
 
 
 def approx_heavy_products(spark, folder):
+    """Products on at least 1% of delivered lines, from bounded-memory frequent-item summaries."""
     return S.heavy_products(Tables(spark, folder).detail_extract)
 
 
@@ -142,6 +158,7 @@ def approx_heavy_products(spark, folder):
 
 
 def dq_report(spark, folder):
+    """The six data-quality checks over the whole raw table, zeros included, in one scan."""
     return Q.dq_report(Tables(spark, folder).raw_orders)
 
 
@@ -157,47 +174,58 @@ def dq_gate(spark, folder):
 
 
 def dq_failing_rows(spark, folder):
+    """Every raw row failing a check, with the checks it fails, for review or quarantine."""
     return Q.dq_failing_rows(Tables(spark, folder).raw_orders)
 
 
 def dq_threshold_sweep(spark, folder):
+    """Rows the two threshold checks would fail under alternative thresholds, for tuning them."""
     return Q.dq_threshold_sweep(Tables(spark, folder).raw_orders)
 
 
 def duplicate_order_ids(spark, folder):
+    """Order ids on more than one raw row, with rows, distinct rows and surplus."""
     return P.duplicate_order_ids(Tables(spark, folder).raw_orders)
 
 
 def date_text_profile(spark, folder):
+    """How raw order dates are spelled, by shape, to choose the date format."""
     return P.date_text_profile(Tables(spark, folder).raw_orders)
 
 
 def parse_order_dates(spark, folder):
+    """Each distinct raw date text with its parsed date, or why it gave none."""
     return P.parse_order_dates(Tables(spark, folder).raw_orders)
 
 
 def raw_null_profile(spark, folder):
+    """Per raw column: NULL, empty and blank values and distinct values."""
     return P.raw_null_profile(Tables(spark, folder).raw_orders)
 
 
 def raw_exact_duplicates(spark, folder):
+    """Raw rows appended more than once, the trace of a load run twice."""
     return P.raw_exact_duplicates(Tables(spark, folder).raw_orders)
 
 
 def product_variant_conflicts(spark, folder):
+    """Products whose category or sub-category differs between raw rows."""
     return P.product_variant_conflicts(Tables(spark, folder).raw_orders)
 
 
 def approx_profit_quantiles(spark, folder):
+    """Approximate quantiles of profit and profit/amount, to tune the check thresholds."""
     return S.profit_quantiles(Tables(spark, folder).raw_orders)
 
 
 def pending_fact_rows(spark, folder):
+    """Raw lines the next fact load would add (orders the fact does not hold yet)."""
     t = Tables(spark, folder)
     return P.pending_fact_rows(t.raw_orders, t.order_fact)
 
 
 def late_line_report(spark, folder):
+    """Loaded orders with more raw lines than fact lines: late lines an incremental load drops."""
     t = Tables(spark, folder)
     return P.late_line_report(t.raw_orders, t.order_fact)
 
@@ -206,57 +234,69 @@ def late_line_report(spark, folder):
 
 
 def profit_by_subcategory(spark, folder):
+    """Total profit per product sub-category over the stored star, highest first."""
     t = Tables(spark, folder)
     return R.profit_by_subcategory(t.order_fact, t.product_dim)
 
 
 def profit_over_time(spark, folder):
+    """Lines, orders, sales, profit and units per calendar month, for a profit time series."""
     t = Tables(spark, folder)
     return R.profit_over_time(t.order_fact, t.date_dim)
 
 
 def share_by_category(spark, folder):
+    """Each product category's sales and its share of the total, for a pie chart."""
     t = Tables(spark, folder)
     return R.share_by_category(t.order_fact, t.product_dim)
 
 
 def profit_by_region(spark, folder):
+    """Lines, sales and profit per stored region, unknown regions included."""
     return R.profit_by_region(Tables(spark, folder).order_fact)
 
 
 def monthly_category_sales(spark, folder):
+    """Sales, profit and units per month and category, for a category trend chart."""
     t = Tables(spark, folder)
     return R.monthly_category_sales(t.order_fact, t.date_dim, t.product_dim)
 
 
 def quarterly_subcategory_profit(spark, folder):
+    """Profit per sub-category per calendar quarter."""
     t = Tables(spark, folder)
     return R.quarterly_subcategory_profit(t.order_fact, t.date_dim, t.product_dim)
 
 
 def top_products_by_profit(spark, folder):
+    """The ten products with the highest total profit."""
     t = Tables(spark, folder)
     return R.top_products_by_profit(t.order_fact, t.product_dim)
 
 
 def customer_order_summary(spark, folder):
+    """Per customer: orders, lines, sales, profit, first and last order date."""
     return R.customer_order_summary(Tables(spark, folder).order_fact)
 
 
 def order_totals(spark, folder):
+    """The line-grain fact rolled up to one row per order."""
     return R.order_totals(Tables(spark, folder).order_fact)
 
 
 def calendar_attributes(spark, folder):
+    """Calendar attributes of every distinct fact order date, as the date dimension defines them."""
     return R.calendar_attributes(Tables(spark, folder).order_fact)
 
 
 def fact_integrity_check(spark, folder):
+    """Missing and dangling keys and broken uniqueness in the stored star."""
     t = Tables(spark, folder)
     return P.fact_integrity_check(t.order_fact, t.date_dim, t.product_dim)
 
 
 def approx_distinct_orders_by_month(spark, folder):
+    """Estimated distinct orders (HyperLogLog) and exact lines per order month."""
     return S.distinct_orders_by_month(Tables(spark, folder).order_fact)
 
 
@@ -272,18 +312,21 @@ def order_lines_wide(spark, folder):
 
 
 def load_dim_date(spark, folder):
+    """Add calendar rows for raw order dates the stored date dimension lacks; returns the dimension."""
     wh = stored_warehouse(spark, folder, "load_dim_date")
     L.load_dim_date(wh)
     return wh.table(DIM_DATE)
 
 
 def load_dim_product(spark, folder):
+    """Add raw product ids the stored product dimension lacks; returns the dimension."""
     wh = stored_warehouse(spark, folder, "load_dim_product")
     L.load_dim_product(wh)
     return wh.table(DIM_PRODUCT)
 
 
 def load_fact_orders(spark, folder):
+    """Extend both dimensions, then append raw lines of orders not yet loaded; returns the fact."""
     wh = stored_warehouse(spark, folder, "load_fact_orders")
     L.load_dim_date(wh)
     L.load_dim_product(wh)
@@ -292,17 +335,20 @@ def load_fact_orders(spark, folder):
 
 
 def load_star(spark, folder):
+    """The incremental star load in order, reporting rows before, added and after per table."""
     wh = stored_warehouse(spark, folder, "load_star")
     return L.load_report(spark, L.load_star(wh))
 
 
 def rebuild_star(spark, folder):
+    """Full refresh: empty the marts and reload them from the whole raw table; returns the fact."""
     wh = stored_warehouse(spark, folder, "rebuild_star")
     L.rebuild_star(wh)
     return wh.table(FACT)
 
 
 def publish_profit_view(spark, folder):
+    """Create or replace the profit-by-sub-category view over the stored marts and read it."""
     wh = stored_warehouse(spark, folder, "publish_profit_view", raw=False)
     return spark.table(L.publish_profit_view(wh))
 
@@ -311,6 +357,7 @@ def publish_profit_view(spark, folder):
 
 
 def ingest_extracts(spark, folder):
+    """Append the delivered extracts to the raw table, naming cells by each file's header; returns the rows appended."""
     t = Tables(spark, folder)
     wh = new_warehouse(spark, "ingest_extracts")
     result = I.ingest_extracts(wh, t.order_extract, t.detail_extract, t.extract_headers)
@@ -318,6 +365,7 @@ def ingest_extracts(spark, folder):
 
 
 def ingest_with_overrides(spark, folder):
+    """As ingest_extracts, with header overrides so misnamed and colliding headers load."""
     t = Tables(spark, folder)
     wh = new_warehouse(spark, "ingest_with_overrides")
     result = I.ingest_extracts(wh, t.order_extract, t.detail_extract, t.extract_headers, H.DEFAULT_OVERRIDES)
@@ -325,6 +373,7 @@ def ingest_with_overrides(spark, folder):
 
 
 def reingest_overwrite(spark, folder):
+    """Replace the raw table with exactly the current delivery; returns the table."""
     t = Tables(spark, folder)
     wh = stored_warehouse(spark, folder, "reingest_overwrite", marts=False)
     I.reingest_overwrite(wh, t.order_extract, t.detail_extract, t.extract_headers)
@@ -332,6 +381,7 @@ def reingest_overwrite(spark, folder):
 
 
 def incremental_file_ingest(spark, folder):
+    """Append only files not loaded before, exactly once across reruns; returns the raw table."""
     t = Tables(spark, folder)
     wh = stored_warehouse(spark, folder, "incremental_file_ingest", marts=False)
     I.incremental_file_ingest(wh, t.order_extract, t.detail_extract, t.extract_headers)
@@ -339,6 +389,7 @@ def incremental_file_ingest(spark, folder):
 
 
 def gated_load(spark, folder):
+    """The daily job: ingest, check the raw table, and load and publish only if the gate passes."""
     t = Tables(spark, folder)
     wh = stored_warehouse(spark, folder, "gated_load")
     stages = PL.gated_load(wh, t.order_extract, t.detail_extract, t.extract_headers)
@@ -348,8 +399,8 @@ def gated_load(spark, folder):
 def replay_daily_loads(spark, folder):
     """Fact rows each delivery day adds when deliveries are loaded day by day.
 
-    Computed in one pass (see ``pipeline.replay_additions``), which gives the rows
-    the day-by-day run of ``pipeline.run_daily_loads`` adds, without one set of
+    Computed in one pass (see ``daily.replay_additions``), which gives the rows
+    the day-by-day run of ``daily.run_daily_loads`` adds, without one set of
     Spark jobs per day.
     """
     t = Tables(spark, folder)
@@ -370,24 +421,28 @@ def _drain(*queries) -> None:
 
 
 def stream_dq_counts(spark, folder):
+    """The six check counts kept current over the raw table read as a stream."""
     checks = RunningChecks(spark, scratch_path(spark, "stream_dq_counts"))
     _drain(*checks.start(stream_table(spark, folder, "raw_orders")))
     return checks.report()
 
 
 def stream_profit_by_subcategory(spark, folder):
+    """Profit by sub-category kept current over the fact read as a stream."""
     running = RunningProfit(spark, scratch_path(spark, "stream_profit_by_subcategory"))
     _drain(running.start(stream_table(spark, folder, "order_fact"), Tables(spark, folder).product_dim))
     return running.report()
 
 
 def daily_delivery_counts(spark, folder):
+    """Files, lines and late files per landing day, counted as order-line files arrive."""
     counts = DeliveryCounts(spark, scratch_path(spark, "daily_delivery_counts"))
     _drain(counts.start(stream_table(spark, folder, "detail_extract")))
     return counts.report()
 
 
 def stream_ingest_extracts(spark, folder):
+    """Continuous ingest of both extracts as streams, pairing within 60 days of landing."""
     wh = new_warehouse(spark, "stream_ingest_extracts")
     ingest = StreamingIngest(wh, scratch_path(spark, "stream_ingest_state"))
     orders = stream_table(spark, folder, "order_extract")

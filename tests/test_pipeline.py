@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermart import jobs
 from ordermart.operators.quality import CHECK_NAMES
-from ordermart.plans import pipeline as PL
+from ordermart.plans import daily as PL
 from ordermart.plans.warehouse import DIM_DATE, DIM_PRODUCT, FACT, PROFIT_VIEW, Warehouse
 from ordermart.session import scratch_path
 from ordermart.sources.tables import file_day, read_table
