@@ -4,8 +4,9 @@ Every cell is read as text (no type inference); quoted cells may hold commas
 and doubled quotes. Spark's CSV reader numbers no lines, so line numbers are
 rebuilt at scale: each row's file split and position inside its split are
 recorded, rows are counted per split, and a split's first line number is the
-running count of the earlier splits of the same file. Only one row per split
-takes part in that running count.
+running count of the earlier splits of the same delivered file. Only one row
+per split takes part in that running count. A delivered file may be stored as
+several part files in its ``file_name=`` folder; they are read in name order.
 """
 
 from __future__ import annotations
@@ -47,8 +48,10 @@ def read_csv_lines(
         F.monotonically_increasing_id().alias("_rid"),
         F.array(*schema.names).alias("cells"),
     )
-    splits = rows.groupBy("_path", "_block").agg(F.count("*").alias("_n"), F.min("_rid").alias("_first"))
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = rows.groupBy("file_name", "_path", "_block").agg(
+        F.count("*").alias("_n"), F.min("_rid").alias("_first")
+    )
+    earlier = Window.partitionBy("file_name").orderBy("_path", "_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = splits.select(
         "_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start")
     )
@@ -56,7 +59,6 @@ def read_csv_lines(
         rows.join(bounded_broadcast(starts), ["_path", "_block"])
         .select(
             "file_name",
-            "_path",
             (F.col("_start") + F.col("_rid") - F.col("_first")).cast("int").alias("line_index"),
             "cells",
         )
@@ -81,8 +83,8 @@ def read_csv_cells(
         F.lit(0),
         lambda acc, i: F.when(F.element_at(F.col("cells"), i).isNotNull(), i).otherwise(acc),
     )
-    widths = lines.where(F.col("line_index") == 0).select("_path", last.alias("_width"))
-    data = lines.where(F.col("line_index") > 0).join(bounded_broadcast(widths), "_path")
+    widths = lines.where(F.col("line_index") == 0).select("file_name", last.alias("_width"))
+    data = lines.where(F.col("line_index") > 0).join(bounded_broadcast(widths), "file_name")
     cells = F.slice(F.col("cells"), 1, F.col("_width"))
     return data.select(
         "file_name", F.col("line_index").alias("line_no"), F.posexplode(cells).alias("_pos", "_cell")

@@ -25,13 +25,19 @@ FILES = {
 }
 
 
-@pytest.fixture
-def csv_root(spark):
+@pytest.fixture(params=[1, 3], ids=["one-part", "three-parts"])
+def csv_root(spark, request):
+    """Each file written whole, or cut into ordered part files (header in the first)."""
     root = scratch_path(spark, "csv-test").removeprefix("file:")
     for name, lines in FILES.items():
         os.makedirs(f"{root}/file_name={name}")
-        with open(f"{root}/file_name={name}/part-0.csv", "w", encoding="utf-8") as f:
-            f.write("\n".join(lines * 1) + "\n")
+        parts = request.param
+        size = -(-len(lines) // parts)
+        for i in range(parts):
+            chunk = lines[i * size:(i + 1) * size]
+            if chunk:
+                with open(f"{root}/file_name={name}/part-{i:05d}.csv", "w", encoding="utf-8") as f:
+                    f.write("\n".join(chunk) + "\n")
     return root
 
 
