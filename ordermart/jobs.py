@@ -347,6 +347,14 @@ def rebuild_star(spark, folder):
     return wh.table(FACT)
 
 
+def late_line_backfill(spark, folder):
+    """Append the late lines of loaded orders to the fact without a rebuild; returns the rows added."""
+    wh = stored_warehouse(spark, folder, "late_line_backfill")
+    before = L.max_fact_key(wh)
+    L.backfill_late_lines(wh)
+    return wh.table(FACT).where(F.col("order_key") > F.lit(before))
+
+
 def publish_profit_view(spark, folder):
     """Create or replace the profit-by-sub-category view over the stored marts and read it."""
     wh = stored_warehouse(spark, folder, "publish_profit_view", raw=False)

@@ -183,3 +183,31 @@ facts AS (
 )
 SELECT CAST(row_number() OVER (ORDER BY {_FACT_ORDER_SQL}) AS BIGINT) AS order_key, * FROM facts
 """
+
+
+def late_fact_rows(
+    raw: DataFrame,
+    fact: DataFrame,
+    date_dim: DataFrame,
+    product_dim: DataFrame,
+    strict: bool = False,
+) -> DataFrame:
+    """Fact rows for raw lines of already loaded orders that the fact lacks.
+
+    Per loaded order, the raw lines (as fact rows) minus the stored fact rows,
+    as multisets: what a full rebuild would hold for the order beyond what the
+    incremental loads gave it. Only orders with more raw than fact lines take
+    part, found from per-order counts, so neither side is compared whole.
+    ``order_key`` continues above the stored maximum.
+    """
+    raw_ids = raw.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count("*").alias("_raw"))
+    fact_ids = fact.groupBy("order_id").agg(F.count("*").alias("_fact"))
+    short = raw_ids.join(fact_ids, "order_id").where(F.col("_raw") > F.col("_fact")).select("order_id")
+    short = bounded_broadcast(short)
+    cols = FACT_SCHEMA.names[1:]
+    raw_side = fact_lines(raw.join(short, "order_id", "left_semi"), date_dim, product_dim, strict)
+    stored = fact.join(short, "order_id", "left_semi").select(*cols)
+    missing = raw_side.select(*cols).exceptAll(stored)
+    order = [F.col(c).asc_nulls_first() for c in cols]
+    keyed = assign_keys(missing, order, "order_key", max_key(fact, "order_key"))
+    return keyed.select(*FACT_SCHEMA.names)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ordermart.operators.star import new_date_rows, new_fact_rows, new_product_rows
+from ordermart.operators.star import late_fact_rows, max_key, new_date_rows, new_fact_rows, new_product_rows
 from ordermart.plans.warehouse import DIM_DATE, DIM_PRODUCT, FACT, PROFIT_VIEW, Warehouse
 
 
@@ -93,6 +93,24 @@ def rebuild_star(wh: Warehouse, strict: bool = False) -> list[TableLoad]:
     return load_star(wh, strict)
 
 
+def backfill_late_lines(wh: Warehouse, strict: bool = False) -> int:
+    """Append the raw lines of already loaded orders that incremental loads dropped.
+
+    The dimensions are brought up to date first. Afterwards each loaded order
+    holds the same lines as a full rebuild would give it, without rewriting
+    the fact or changing any stored key. Returns the rows appended.
+    """
+    load_dim_date(wh, strict)
+    load_dim_product(wh)
+    rows = late_fact_rows(wh.raw(), wh.table(FACT), wh.table(DIM_DATE), wh.table(DIM_PRODUCT), strict)
+    return wh.append(FACT, rows)
+
+
+def max_fact_key(wh: Warehouse) -> int:
+    """The largest stored order key (0 for an empty fact)."""
+    return max_key(wh.table(FACT), "order_key")
+
+
 def profit_view_sql(wh: Warehouse) -> str:
     """Spark SQL of the profit-by-sub-category view over the stored marts.
 
