@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermart.operators.conform import conform_extracts
 from ordermart.plans.warehouse import RawLoad, Warehouse
@@ -24,7 +25,7 @@ class IngestResult:
     """What an ingest run did: the committed load (if any) and the files left out."""
 
     load: RawLoad | None
-    quarantined: list[str]
+    quarantined: DataFrame
 
     @property
     def rows(self) -> int:
@@ -39,9 +40,9 @@ def _file_names(*extracts: DataFrame) -> DataFrame:
     return names.distinct()
 
 
-def _quarantined(batch) -> list[str]:
-    """Names of files left out for colliding headers (one row per file, collected)."""
-    return sorted({r["file_name"] for r in batch.quarantined.select("file_name").distinct().collect()})
+def _quarantined(batch) -> DataFrame:
+    """Names of the files left out for colliding headers."""
+    return batch.quarantined.select("file_name").distinct()
 
 
 def ingest_extracts(
@@ -54,8 +55,7 @@ def ingest_extracts(
 ) -> IngestResult:
     """Append (or with ``replace``, overwrite) the raw rows a delivery gives."""
     batch = conform_extracts(orders, details, headers, overrides)
-    files = [r["file_name"] for r in _file_names(orders, details).collect()]
-    load = wh.append_raw(batch.rows, files=files, replace=replace)
+    load = wh.append_raw(batch.rows, files=_file_names(orders, details), replace=replace)
     return IngestResult(load, _quarantined(batch))
 
 
@@ -64,9 +64,19 @@ def reingest_overwrite(wh: Warehouse, orders: DataFrame, details: DataFrame, hea
     return ingest_extracts(wh, orders, details, headers, replace=True)
 
 
-def batch_load_id(files: list[str]) -> str:
-    """A load id determined by the batch's file set, so a restarted run reuses it."""
-    digest = hashlib.sha256("\n".join(sorted(files)).encode("utf-8")).hexdigest()
+def batch_load_id(files: DataFrame) -> str | None:
+    """A load id determined by the batch's file set (None for no files).
+
+    The set is summarized in Spark by its size and the exact sum of its names'
+    64-bit hashes, which does not depend on order; only that pair reaches the
+    driver, so a restarted run over the same files gets the same id.
+    """
+    row = files.select("file_name").distinct().agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("file_name").cast("decimal(38,0)")).alias("h")
+    ).first()
+    if not row["n"]:
+        return None
+    digest = hashlib.sha256(f"{row['n']}:{row['h']}".encode("utf-8")).hexdigest()
     return f"files-{digest[:24]}"
 
 
@@ -90,16 +100,18 @@ def incremental_file_ingest(
     committed are skipped, so a second run appends nothing.
     """
     pending = pending_files(wh, orders, details)
-    names = sorted(r["file_name"] for r in pending.collect())
-    if not names:
-        return IngestResult(None, [])
-    keep = bounded_broadcast(pending)
+    load_id = batch_load_id(pending)
+    if load_id is None:
+        return IngestResult(None, wh.spark.createDataFrame([], "file_name string"))
+    # The batch's file list is written once and the batch is read through it,
+    # so the rows and the recorded files cannot disagree.
+    keep = bounded_broadcast(wh.write_load_files(load_id, pending))
     batch = conform_extracts(
         orders.join(keep, "file_name", "left_semi"),
         details.join(keep, "file_name", "left_semi"),
         headers.join(keep, "file_name", "left_semi"),
         overrides,
     )
-    load = wh.append_raw(batch.rows, files=names, load_id=batch_load_id(names))
+    load = wh.append_raw(batch.rows, load_id=load_id)
     return IngestResult(load, _quarantined(batch))
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -33,7 +32,6 @@ LOG_SCHEMA = T.StructType(
         T.StructField("load_id", T.StringType()),
         T.StructField("kind", T.StringType()),
         T.StructField("rows", T.LongType()),
-        T.StructField("files", T.ArrayType(T.StringType())),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("source", T.StringType()),
     ]
@@ -46,11 +44,10 @@ def _ddl(schema: T.StructType) -> str:
 
 @dataclass
 class RawLoad:
-    """A committed raw load: its id, the rows it appended and the files it covered."""
+    """A committed raw load: its id and the rows it appended."""
 
     load_id: str
     rows: int
-    files: tuple[str, ...] = ()
 
 
 class Warehouse:
@@ -122,8 +119,13 @@ class Warehouse:
         return log if last is None else log.where(F.col("committed_at") >= F.lit(last))
 
     def loaded_files(self) -> DataFrame:
-        """Delivered file names covered by a visible load."""
-        return self.committed_loads().select(F.explode("files").alias("file_name")).distinct()
+        """Delivered file names covered by a visible load (read from each load's file list)."""
+        root = self.path("_load_files")
+        if not path_exists(self.spark, root):
+            return self.spark.createDataFrame([], "file_name string")
+        listed = self.spark.read.schema("file_name string, load_id string").parquet(root)
+        committed = self.committed_loads().select("load_id").distinct()
+        return listed.join(committed, "load_id", "left_semi").select("file_name").distinct()
 
     def latest_commit(self):
         """Commit time of the newest visible load, or None."""
@@ -161,29 +163,38 @@ class Warehouse:
     def append_raw(
         self,
         rows: DataFrame,
-        files: Iterable[str] = (),
+        files: DataFrame | None = None,
         load_id: str | None = None,
         replace: bool = False,
     ) -> RawLoad:
         """Write rows as one load and commit it to the log.
 
-        With a given ``load_id`` a rerun overwrites that load's partition, so a
-        run that stopped before its commit can be repeated without duplicates.
-        With ``replace`` the load becomes the whole table once committed.
+        ``files`` (a ``file_name`` column) lists the delivered files the load
+        covers; it is written beside the load before the commit, so both become
+        visible together. With a given ``load_id`` a rerun overwrites that
+        load's partition and file list, so a run that stopped before its commit
+        can be repeated without duplicates. With ``replace`` the load becomes
+        the whole table once committed.
         """
         load_id = load_id or uuid.uuid4().hex
         target = f"{self.path('raw_orders')}/load_id={load_id}"
         obs = Observation(f"raw_{load_id[:12]}_{uuid.uuid4().hex[:6]}")
         rows.select(*RAW_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
         n = int(obs.get["rows"])
-        files = tuple(sorted(set(files)))
-        self._commit(load_id, "overwrite" if replace else "append", n, files)
-        return RawLoad(load_id, n, files)
+        if files is not None:
+            self.write_load_files(load_id, files)
+        self._commit(load_id, "overwrite" if replace else "append", n)
+        return RawLoad(load_id, n)
+
+    def write_load_files(self, load_id: str, files: DataFrame) -> DataFrame:
+        """Write the delivered files a load covers (before its commit); returns them read back."""
+        path = f"{self.path('_load_files')}/load_id={load_id}"
+        files.select("file_name").distinct().write.mode("overwrite").parquet(path)
+        return self.spark.read.schema("file_name string").parquet(path)
 
-    def _commit(self, load_id: str, kind: str, rows: int, files, source: str | None = None) -> None:
+    def _commit(self, load_id: str, kind: str, rows: int, source: str | None = None) -> None:
         entry = self.spark.createDataFrame(
-            [(load_id, kind, rows, list(files))],
-            "load_id string, kind string, rows bigint, files array<string>",
+            [(load_id, kind, rows)], "load_id string, kind string, rows bigint"
         ).select("*", F.current_timestamp().alias("committed_at"), F.lit(source).cast("string").alias("source"))
         entry.coalesce(1).write.mode("append").parquet(self.path("_raw_loads"))
 
@@ -193,7 +204,7 @@ class Warehouse:
         The data is only read, never rewritten, so ``path`` may be read-only.
         """
         n = self.spark.read.schema(RAW_SCHEMA).parquet(path).count()
-        self._commit(load_id, "attach", n, (), source=path)
+        self._commit(load_id, "attach", n, source=path)
         return RawLoad(load_id, n)
 
     # ---- star-load mark ----------------------------------------------------------------

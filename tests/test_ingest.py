@@ -110,9 +110,8 @@ def test_incremental_ingest_resumes_after_a_stop(spark):
     early = o.where(o.file_name.isin(days[:3])), d.where(d.file_name.isin([x.replace("orders", "details") for x in days[:3]]))
     I.incremental_file_ingest(wh, early[0], early[1], h)
     # A run that wrote its raw rows but stopped before committing them.
-    pending = sorted(r[0] for r in I.pending_files(wh, o, d).collect())
     stopped = conform_extracts(o, d, h).rows
-    stopped.write.parquet(f"{wh.path('raw_orders')}/load_id={I.batch_load_id(pending)}")
+    stopped.write.parquet(f"{wh.path('raw_orders')}/load_id={I.batch_load_id(I.pending_files(wh, o, d))}")
     assert wh.raw().count() == seed + conform_extracts(*early, h).rows.count()
     I.incremental_file_ingest(wh, o, d, h)
     keep = I.pending_files(wh, o, d)
