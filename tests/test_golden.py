@@ -184,3 +184,19 @@ def test_star_load_reads_only_loads_after_its_mark(spark, loaded):
     added = loads.load_star(wh)
     assert [t.rows_added for t in added] == [1, 0, 1]
     assert loads.pending_raw(wh).count() == 0
+
+
+def test_strict_date_load_stops_on_invalid_text(spark):
+    from pyspark.errors import PySparkException
+
+    wh = Warehouse(spark, scratch_path(spark, "strict"), f"strict_{uuid.uuid4().hex[:8]}").create()
+    bad = spark.createDataFrame(
+        [("X1", "2025-02-30", "c", None, None, None, 0, None, None, None),
+         ("X2", "2025-02-03", "c", None, None, None, 0, None, None, None)],
+        wh.raw().schema,
+    )
+    wh.append_raw(bad)
+    with pytest.raises(PySparkException):
+        loads.load_dim_date(wh, strict=True)
+    assert wh.count(DIM_DATE) == 0
+    assert loads.load_dim_date(wh) == 1
