@@ -37,11 +37,20 @@ def observed_dates(raw: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def new_date_rows(raw: DataFrame, date_dim: DataFrame, strict: bool = False) -> DataFrame:
-    """Calendar rows for observed dates the dimension lacks; gaps are not filled."""
+def _start(table: DataFrame, key: str, start_after: int | None) -> int:
+    return max_key(table, key) if start_after is None else start_after
+
+
+def new_date_rows(
+    raw: DataFrame, date_dim: DataFrame, strict: bool = False, start_after: int | None = None
+) -> DataFrame:
+    """Calendar rows for observed dates the dimension lacks; gaps are not filled.
+
+    Keys continue above ``start_after`` (by default the stored maximum).
+    """
     stored = date_dim.select("date")
     fresh = observed_dates(raw, strict).join(stored, "date", "left_anti")
-    keyed = assign_keys(fresh, [F.col("date")], "date_key", max_key(date_dim, "date_key"))
+    keyed = assign_keys(fresh, [F.col("date")], "date_key", _start(date_dim, "date_key", start_after))
     attrs = calendar_columns(F.col("date"))
     return keyed.select(
         "date_key", "date", *[attrs[n].alias(n) for n in DATE_DIM_SCHEMA.names[2:]]
@@ -62,10 +71,11 @@ def product_candidates(raw: DataFrame) -> DataFrame:
     )
 
 
-def new_product_rows(raw: DataFrame, product_dim: DataFrame) -> DataFrame:
+def new_product_rows(raw: DataFrame, product_dim: DataFrame, start_after: int | None = None) -> DataFrame:
     """Dimension rows for product ids not yet stored, keyed in product-id order."""
     fresh = anti_join_stored(product_candidates(raw), product_dim, "product_id")
-    keyed = assign_keys(fresh, [F.col("product_id")], "product_key", max_key(product_dim, "product_key"))
+    start = _start(product_dim, "product_key", start_after)
+    keyed = assign_keys(fresh, [F.col("product_id")], "product_key", start)
     return keyed.select(*PRODUCT_DIM_SCHEMA.names)
 
 
@@ -92,6 +102,7 @@ def new_fact_rows(
     date_dim: DataFrame,
     product_dim: DataFrame,
     strict: bool = False,
+    start_after: int | None = None,
 ) -> DataFrame:
     """Fact rows for every raw line of an order id the fact does not hold yet.
 
@@ -102,7 +113,7 @@ def new_fact_rows(
     fresh = anti_join_stored(raw.where(F.col("order_id").isNotNull()), fact, "order_id")
     lines = fact_lines(fresh, date_dim, product_dim, strict)
     order = [F.col(c).asc_nulls_first() for c in FACT_SCHEMA.names[1:]]
-    keyed = assign_keys(lines, order, "order_key", max_key(fact, "order_key"))
+    keyed = assign_keys(lines, order, "order_key", _start(fact, "order_key", start_after))
     return keyed.select(*FACT_SCHEMA.names)
 
 
@@ -191,6 +202,7 @@ def late_fact_rows(
     date_dim: DataFrame,
     product_dim: DataFrame,
     strict: bool = False,
+    start_after: int | None = None,
 ) -> DataFrame:
     """Fact rows for raw lines of already loaded orders that the fact lacks.
 
@@ -209,5 +221,5 @@ def late_fact_rows(
     stored = fact.join(short, "order_id", "left_semi").select(*cols)
     missing = raw_side.select(*cols).exceptAll(stored)
     order = [F.col(c).asc_nulls_first() for c in cols]
-    keyed = assign_keys(missing, order, "order_key", max_key(fact, "order_key"))
+    keyed = assign_keys(missing, order, "order_key", _start(fact, "order_key", start_after))
     return keyed.select(*FACT_SCHEMA.names)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ordermart.operators.star import late_fact_rows, max_key, new_date_rows, new_fact_rows, new_product_rows
+from ordermart.operators.star import late_fact_rows, new_date_rows, new_fact_rows, new_product_rows
 from ordermart.plans.warehouse import DIM_DATE, DIM_PRODUCT, FACT, PROFIT_VIEW, Warehouse
 
 
@@ -21,23 +21,32 @@ def pending_raw(wh: Warehouse) -> DataFrame:
     return wh.raw(committed_after=wh.star_mark())
 
 
+def _append_keyed(wh: Warehouse, name: str, start: int, rows: DataFrame) -> int:
+    """Reserve the new rows' keys, then append them (their lineage is already cut)."""
+    wh.reserve_keys(name, start, rows.count())
+    return wh.append(name, rows)
+
+
 def load_dim_date(wh: Warehouse, strict: bool = False, raw: DataFrame | None = None) -> int:
     """Add a calendar row for each parsed raw order date the dimension lacks."""
     raw = pending_raw(wh) if raw is None else raw
-    return wh.append(DIM_DATE, new_date_rows(raw, wh.table(DIM_DATE), strict))
+    start = wh.key_high(DIM_DATE)
+    return _append_keyed(wh, DIM_DATE, start, new_date_rows(raw, wh.table(DIM_DATE), strict, start))
 
 
 def load_dim_product(wh: Warehouse, raw: DataFrame | None = None) -> int:
     """Add each raw product id the dimension lacks; stored rows never change."""
     raw = pending_raw(wh) if raw is None else raw
-    return wh.append(DIM_PRODUCT, new_product_rows(raw, wh.table(DIM_PRODUCT)))
+    start = wh.key_high(DIM_PRODUCT)
+    return _append_keyed(wh, DIM_PRODUCT, start, new_product_rows(raw, wh.table(DIM_PRODUCT), start))
 
 
 def load_fact_orders(wh: Warehouse, strict: bool = False, raw: DataFrame | None = None) -> int:
     """Append every raw line of order ids not yet in the fact, with both dimension keys."""
     raw = pending_raw(wh) if raw is None else raw
-    rows = new_fact_rows(raw, wh.table(FACT), wh.table(DIM_DATE), wh.table(DIM_PRODUCT), strict)
-    return wh.append(FACT, rows)
+    start = wh.key_high(FACT)
+    rows = new_fact_rows(raw, wh.table(FACT), wh.table(DIM_DATE), wh.table(DIM_PRODUCT), strict, start)
+    return _append_keyed(wh, FACT, start, rows)
 
 
 @dataclass
@@ -102,13 +111,14 @@ def backfill_late_lines(wh: Warehouse, strict: bool = False) -> int:
     """
     load_dim_date(wh, strict)
     load_dim_product(wh)
-    rows = late_fact_rows(wh.raw(), wh.table(FACT), wh.table(DIM_DATE), wh.table(DIM_PRODUCT), strict)
-    return wh.append(FACT, rows)
+    start = wh.key_high(FACT)
+    rows = late_fact_rows(wh.raw(), wh.table(FACT), wh.table(DIM_DATE), wh.table(DIM_PRODUCT), strict, start)
+    return _append_keyed(wh, FACT, start, rows)
 
 
 def max_fact_key(wh: Warehouse) -> int:
-    """The largest stored order key (0 for an empty fact)."""
-    return max_key(wh.table(FACT), "order_key")
+    """The highest order key used or reserved so far (0 for an empty fact)."""
+    return wh.key_high(FACT)
 
 
 def profit_view_sql(wh: Warehouse) -> str:

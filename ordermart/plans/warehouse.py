@@ -26,6 +26,7 @@ DIM_PRODUCT = "dim_product"
 FACT = "fct_orders"
 PROFIT_VIEW = "v_profit_by_subcategory"
 MART_SCHEMAS = {DIM_DATE: DATE_DIM_SCHEMA, DIM_PRODUCT: PRODUCT_DIM_SCHEMA, FACT: FACT_SCHEMA}
+MART_KEYS = {DIM_DATE: "date_key", DIM_PRODUCT: "product_key", FACT: "order_key"}
 
 LOG_SCHEMA = T.StructType(
     [
@@ -95,9 +96,35 @@ class Warehouse:
         return int(obs.get["rows"])
 
     def truncate(self, name: str) -> None:
-        """Empty a mart table through the catalog."""
+        """Empty a mart table through the catalog; its keys start again at 1."""
         empty = self.spark.createDataFrame([], MART_SCHEMAS[name])
         empty.write.insertInto(self.qualified(name), overwrite=True)
+        self.reserve_keys(name, 0, 0)
+
+    def key_high(self, name: str) -> int:
+        """The highest surrogate key used or reserved in a mart.
+
+        Read from the key marks the loads leave, so the key column need not be
+        scanned; without a mark (a table filled another way) it is scanned once.
+        """
+        path = self.path("_key_marks")
+        if path_exists(self.spark, path):
+            marks = self.spark.read.schema("table_name string, high bigint, marked_at timestamp").parquet(path)
+            last = marks.where(F.col("table_name") == name).orderBy(F.desc("marked_at")).select("high").first()
+            if last is not None:
+                return int(last["high"])
+        value = self.table(name).agg(F.max(MART_KEYS[name])).first()[0]
+        return int(value) if value is not None else 0
+
+    def reserve_keys(self, name: str, start: int, count: int) -> None:
+        """Record that keys up to ``start + count`` are taken, before rows using them are written.
+
+        A write that fails after the mark leaves unused keys, never reused ones.
+        """
+        entry = self.spark.createDataFrame([(name, start + count)], "table_name string, high bigint").withColumn(
+            "marked_at", F.current_timestamp()
+        )
+        entry.coalesce(1).write.mode("append").parquet(self.path("_key_marks"))
 
     def count(self, name: str) -> int:
         return self.table(name).count()

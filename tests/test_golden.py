@@ -200,3 +200,18 @@ def test_strict_date_load_stops_on_invalid_text(spark):
         loads.load_dim_date(wh, strict=True)
     assert wh.count(DIM_DATE) == 0
     assert loads.load_dim_date(wh) == 1
+
+
+def test_reserved_keys_are_never_reused(spark, loaded):
+    wh, _ = loaded
+    assert wh.key_high(FACT) == 8
+    # A load that reserved five keys and stopped before writing its rows.
+    wh.reserve_keys(FACT, 8, 5)
+    extra = spark.createDataFrame(
+        [("D1", "2019-01-02", "c8", None, D("2"), D("1"), 1, "P1", "Furniture", "Chairs")], wh.raw().schema
+    )
+    wh.append_raw(extra)
+    loads.load_star(wh)
+    keys = sorted(r[0] for r in wh.table(FACT).collect())
+    assert keys == list(range(1, 9)) + [14]
+    assert wh.key_high(FACT) == 14
