@@ -94,10 +94,10 @@ def incremental_file_ingest(
 ) -> IngestResult:
     """Load every file not loaded before as one batch; pairs form only within the batch.
 
-    The batch's file list is committed in the same log entry that makes its raw
-    rows visible. The load id depends only on the file set, so a run that
-    stopped before committing is redone over the same partition; files already
-    committed are skipped, so a second run appends nothing.
+    The batch's file list is written beside its raw rows, and one log entry
+    makes both visible together. The load id depends only on the file set, so
+    a run that stopped before committing is redone over the same partition;
+    files already committed are skipped, so a second run appends nothing.
     """
     pending = pending_files(wh, orders, details)
     load_id = batch_load_id(pending)
