@@ -8,16 +8,26 @@ order not yet loaded goes in and late lines of a loaded order do not.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import calendar_columns, parse_order_date
-from ordermart.operators.keys import assign_keys
+from ordermart.operators.keys import assign_keys_counted
 from ordermart.operators.reports import DATE_DIM_BROADCAST_ROWS
 from ordermart.schemas import DATE_DIM_SCHEMA, FACT_SCHEMA, PRODUCT_DIM_SCHEMA
 from ordermart.session import anti_join_stored, bounded_broadcast
 
 
+@dataclass
+class KeyedRows:
+    """Rows to append, already keyed (their lineage cut), and how many there are."""
+
+    rows: DataFrame
+    count: int
+
+
 def max_key(table: DataFrame, key: str) -> int:
     """The largest stored key, 0 for an empty table (one scalar to the driver)."""
     value = table.agg(F.max(key)).first()[0]
@@ -43,18 +53,17 @@ def _start(table: DataFrame, key: str, start_after: int | None) -> int:
 
 def new_date_rows(
     raw: DataFrame, date_dim: DataFrame, strict: bool = False, start_after: int | None = None
-) -> DataFrame:
+) -> KeyedRows:
     """Calendar rows for observed dates the dimension lacks; gaps are not filled.
 
     Keys continue above ``start_after`` (by default the stored maximum).
     """
     stored = date_dim.select("date")
     fresh = observed_dates(raw, strict).join(stored, "date", "left_anti")
-    keyed = assign_keys(fresh, [F.col("date")], "date_key", _start(date_dim, "date_key", start_after))
+    keyed, n = assign_keys_counted(fresh, [F.col("date")], "date_key", _start(date_dim, "date_key", start_after))
     attrs = calendar_columns(F.col("date"))
-    return keyed.select(
-        "date_key", "date", *[attrs[n].alias(n) for n in DATE_DIM_SCHEMA.names[2:]]
-    )
+    rows = keyed.select("date_key", "date", *[attrs[c].alias(c) for c in DATE_DIM_SCHEMA.names[2:]])
+    return KeyedRows(rows, n)
 
 
 def product_candidates(raw: DataFrame) -> DataFrame:
@@ -71,12 +80,12 @@ def product_candidates(raw: DataFrame) -> DataFrame:
     )
 
 
-def new_product_rows(raw: DataFrame, product_dim: DataFrame, start_after: int | None = None) -> DataFrame:
+def new_product_rows(raw: DataFrame, product_dim: DataFrame, start_after: int | None = None) -> KeyedRows:
     """Dimension rows for product ids not yet stored, keyed in product-id order."""
     fresh = anti_join_stored(product_candidates(raw), product_dim, "product_id")
     start = _start(product_dim, "product_key", start_after)
-    keyed = assign_keys(fresh, [F.col("product_id")], "product_key", start)
-    return keyed.select(*PRODUCT_DIM_SCHEMA.names)
+    keyed, n = assign_keys_counted(fresh, [F.col("product_id")], "product_key", start)
+    return KeyedRows(keyed.select(*PRODUCT_DIM_SCHEMA.names), n)
 
 
 def fact_lines(raw: DataFrame, date_dim: DataFrame, product_dim: DataFrame, strict: bool = False) -> DataFrame:
@@ -103,7 +112,7 @@ def new_fact_rows(
     product_dim: DataFrame,
     strict: bool = False,
     start_after: int | None = None,
-) -> DataFrame:
+) -> KeyedRows:
     """Fact rows for every raw line of an order id the fact does not hold yet.
 
     The anti-join runs first, so the dimension lookups only see new lines; a
@@ -113,8 +122,8 @@ def new_fact_rows(
     fresh = anti_join_stored(raw.where(F.col("order_id").isNotNull()), fact, "order_id")
     lines = fact_lines(fresh, date_dim, product_dim, strict)
     order = [F.col(c).asc_nulls_first() for c in FACT_SCHEMA.names[1:]]
-    keyed = assign_keys(lines, order, "order_key", _start(fact, "order_key", start_after))
-    return keyed.select(*FACT_SCHEMA.names)
+    keyed, n = assign_keys_counted(lines, order, "order_key", _start(fact, "order_key", start_after))
+    return KeyedRows(keyed.select(*FACT_SCHEMA.names), n)
 
 
 # DuckDB statements of the loads over the stored tables, each giving the whole
@@ -203,7 +212,7 @@ def late_fact_rows(
     product_dim: DataFrame,
     strict: bool = False,
     start_after: int | None = None,
-) -> DataFrame:
+) -> KeyedRows:
     """Fact rows for raw lines of already loaded orders that the fact lacks.
 
     Per loaded order, the raw lines (as fact rows) minus the stored fact rows,
@@ -221,5 +230,5 @@ def late_fact_rows(
     stored = fact.join(short, "order_id", "left_semi").select(*cols)
     missing = raw_side.select(*cols).exceptAll(stored)
     order = [F.col(c).asc_nulls_first() for c in cols]
-    keyed = assign_keys(missing, order, "order_key", _start(fact, "order_key", start_after))
-    return keyed.select(*FACT_SCHEMA.names)
+    keyed, n = assign_keys_counted(missing, order, "order_key", _start(fact, "order_key", start_after))
+    return KeyedRows(keyed.select(*FACT_SCHEMA.names), n)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ordermart.operators.star import late_fact_rows, new_date_rows, new_fact_rows, new_product_rows
+from ordermart.operators.star import KeyedRows, late_fact_rows, new_date_rows, new_fact_rows, new_product_rows
 from ordermart.plans.warehouse import DIM_DATE, DIM_PRODUCT, FACT, PROFIT_VIEW, Warehouse
 
 
@@ -21,10 +21,12 @@ def pending_raw(wh: Warehouse) -> DataFrame:
     return wh.raw(committed_after=wh.star_mark())
 
 
-def _append_keyed(wh: Warehouse, name: str, start: int, rows: DataFrame) -> int:
+def _append_keyed(wh: Warehouse, name: str, start: int, new: KeyedRows) -> int:
     """Reserve the new rows' keys, then append them (their lineage is already cut)."""
-    wh.reserve_keys(name, start, rows.count())
-    return wh.append(name, rows)
+    if new.count == 0:
+        return 0
+    wh.reserve_keys(name, start, new.count)
+    return wh.append(name, new.rows)
 
 
 def load_dim_date(wh: Warehouse, strict: bool = False, raw: DataFrame | None = None) -> int:
