@@ -72,7 +72,10 @@ def load_star(wh: Warehouse, strict: bool = False) -> list[TableLoad]:
     is completed by running again.
     """
     through = wh.latest_commit()
-    raw = pending_raw(wh)
+    mark = wh.star_mark()
+    if mark is not None and (through is None or through <= mark):
+        return [TableLoad(name, wh.count(name), 0) for name in (DIM_DATE, DIM_PRODUCT, FACT)]
+    raw = wh.raw(committed_after=mark)
     out = []
     for name, step in (
         (DIM_DATE, lambda: load_dim_date(wh, strict, raw)),
