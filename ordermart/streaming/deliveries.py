@@ -43,19 +43,23 @@ class DeliveryCounts:
         return BatchFolderSink(f"{self.root}/per_file")
 
     def start(self, details: DataFrame) -> StreamingQuery:
+        # The landing date is taken from the wall-clock value; the instant only
+        # drives the watermark and the day windows that bound state.
         lines = (
-            event_time(details.select("file_name", "line_no", "received_at"))
+            event_time(
+                details.select(
+                    "file_name", "line_no", "received_at", F.to_date("received_at").alias("received_date")
+                )
+            )
             .withWatermark("received_at", self.lateness)
             .dropDuplicatesWithinWatermark(["file_name", "line_no"])
         )
         day = F.window("received_at", "1 day")
-        late = F.datediff(F.to_date(F.col("received_at")), file_day(F.col("file_name"))) > 1
+        late = F.datediff(F.col("received_date"), file_day(F.col("file_name"))) > 1
         per_file = lines.groupBy(day.alias("day"), "file_name").agg(
-            F.count("*").alias("lines"), F.max(late).alias("late")
-        )
-        out = per_file.select(
-            F.to_date(F.col("day.start")).alias("received_date"), "file_name", "lines", "late"
+            F.min("received_date").alias("received_date"), F.count("*").alias("lines"), F.max(late).alias("late")
         )
+        out = per_file.select("received_date", "file_name", "lines", "late")
         return (
             out.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.root}/_checkpoints/per_file")

@@ -25,5 +25,14 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
 
 def event_time(df: DataFrame, column: str = "received_at") -> DataFrame:
-    """Cast a local timestamp column to an instant so it can carry a watermark."""
-    return df.withColumn(column, F.col(column).cast("timestamp"))
+    """Turn a wall-clock (UTC) timestamp column into an instant so it can carry a watermark.
+
+    The wall time is read as UTC whatever the session's time zone, so landing
+    days and lateness windows do not shift with it (nor across daylight-saving
+    changes).
+    """
+    c = F.col(column)
+    if dict(df.dtypes).get(column) == "timestamp_ntz":
+        session_zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
+        c = F.convert_timezone(F.lit("UTC"), F.lit(session_zone), c)
+    return df.withColumn(column, c.cast("timestamp"))

@@ -57,3 +57,14 @@ def test_running_checks_survive_a_restart(spark):
     land(2)
     checks = run()
     assert_same(rows_of(checks.report()), rows_of(dq_report(raw)))
+
+
+def test_delivery_days_do_not_depend_on_the_session_time_zone(spark):
+    path = folder("sf0.001")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = rows_of(jobs.daily_delivery_counts(spark, path))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert_same(got, sql_rows(duck(path), DAILY_DELIVERY_COUNTS_SQL))
