@@ -428,23 +428,28 @@ def _drain(*queries) -> None:
         q.stop()
 
 
+def _one_per_core(spark) -> int:
+    """State partitions for a finite streaming run: one per core of the cluster."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def stream_dq_counts(spark, folder):
     """The six check counts kept current over the raw table read as a stream."""
-    checks = RunningChecks(spark, scratch_path(spark, "stream_dq_counts"))
+    checks = RunningChecks(spark, scratch_path(spark, "stream_dq_counts"), _one_per_core(spark))
     _drain(*checks.start(stream_table(spark, folder, "raw_orders")))
     return checks.report()
 
 
 def stream_profit_by_subcategory(spark, folder):
     """Profit by sub-category kept current over the fact read as a stream."""
-    running = RunningProfit(spark, scratch_path(spark, "stream_profit_by_subcategory"))
+    running = RunningProfit(spark, scratch_path(spark, "stream_profit_by_subcategory"), _one_per_core(spark))
     _drain(running.start(stream_table(spark, folder, "order_fact"), Tables(spark, folder).product_dim))
     return running.report()
 
 
 def daily_delivery_counts(spark, folder):
     """Files, lines and late files per landing day, counted as order-line files arrive."""
-    counts = DeliveryCounts(spark, scratch_path(spark, "daily_delivery_counts"))
+    counts = DeliveryCounts(spark, scratch_path(spark, "daily_delivery_counts"), partitions=_one_per_core(spark))
     _drain(counts.start(stream_table(spark, folder, "detail_extract")))
     return counts.report()
 
@@ -452,7 +457,7 @@ def daily_delivery_counts(spark, folder):
 def stream_ingest_extracts(spark, folder):
     """Continuous ingest of both extracts as streams, pairing within 60 days of landing."""
     wh = new_warehouse(spark, "stream_ingest_extracts")
-    ingest = StreamingIngest(wh, scratch_path(spark, "stream_ingest_state"))
+    ingest = StreamingIngest(wh, scratch_path(spark, "stream_ingest_state"), partitions=_one_per_core(spark))
     orders = stream_table(spark, folder, "order_extract")
     details = stream_table(spark, folder, "detail_extract")
     # The whole delivery is already present, so its end is known before the

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.sources.tables import file_day
-from ordermart.streaming.sinks import BatchFolderSink
+from ordermart.streaming.sinks import BatchFolderSink, state_partitions
 from ordermart.streaming.sources import event_time
 
 PER_FILE_SCHEMA = T.StructType(
@@ -37,6 +37,7 @@ class DeliveryCounts:
     spark: SparkSession
     root: str
     lateness: str = "3 days"
+    partitions: int | None = None
 
     @property
     def sink(self) -> BatchFolderSink:
@@ -60,12 +61,13 @@ class DeliveryCounts:
             F.min("received_date").alias("received_date"), F.count("*").alias("lines"), F.max(late).alias("late")
         )
         out = per_file.select("received_date", "file_name", "lines", "late")
-        return (
-            out.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.root}/_checkpoints/per_file")
-            .foreachBatch(self.sink)
-            .start()
-        )
+        with state_partitions(self.spark, self.partitions):
+            return (
+                out.writeStream.outputMode("update")
+                .option("checkpointLocation", f"{self.root}/_checkpoints/per_file")
+                .foreachBatch(self.sink)
+                .start()
+            )
 
     def report(self) -> DataFrame:
         per_file = self.sink.latest(self.spark, PER_FILE_SCHEMA, ["received_date", "file_name"])

@@ -27,6 +27,7 @@ from ordermart.operators.conform import pair_values, side_values
 from ordermart.operators.headers import file_mappings
 from ordermart.plans.warehouse import Warehouse
 from ordermart.schemas import DETAIL_CELLS, ORDER_CELLS, RAW_COLUMNS
+from ordermart.streaming.sinks import state_partitions
 from ordermart.streaming.sources import event_time
 
 END_OF_STREAM = dt.datetime(9999, 1, 1)
@@ -47,6 +48,7 @@ class StreamingIngest:
     root: str
     lateness_days: int = 60
     name: str = "extracts"
+    partitions: int | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -104,13 +106,14 @@ class StreamingIngest:
         def commit(batch: DataFrame, batch_id: int) -> None:
             wh.append_raw(batch, load_id=f"stream-{name}-{batch_id:09d}")
 
-        return (
-            self.rows(orders, details, headers, overrides)
-            .writeStream.outputMode("append")
-            .option("checkpointLocation", f"{self.root}/_checkpoints/ingest")
-            .foreachBatch(commit)
-            .start()
-        )
+        rows = self.rows(orders, details, headers, overrides)
+        with state_partitions(self.spark, self.partitions):
+            return (
+                rows.writeStream.outputMode("append")
+                .option("checkpointLocation", f"{self.root}/_checkpoints/ingest")
+                .foreachBatch(commit)
+                .start()
+            )
 
     def end_streams(self, orders: DataFrame, details: DataFrame) -> None:
         """Land the end markers: one far-future row on each input stream.

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.operators.quality import CHECK_NAMES, row_checks
 from ordermart.schemas import MONEY_TOTAL
-from ordermart.streaming.sinks import BatchFolderSink
+from ordermart.streaming.sinks import BatchFolderSink, state_partitions
 
 ROW_CHECKS = CHECK_NAMES[:5]
 TOTALS_SCHEMA = T.StructType(
@@ -23,13 +23,16 @@ PROFIT_SCHEMA = T.StructType(
 )
 
 
-def _start(df: DataFrame, sink: BatchFolderSink, checkpoint: str, mode: str = "update") -> StreamingQuery:
-    return (
-        df.writeStream.outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(sink)
-        .start()
-    )
+def _start(
+    df: DataFrame, sink: BatchFolderSink, checkpoint: str, partitions: int | None = None, mode: str = "update"
+) -> StreamingQuery:
+    with state_partitions(df.sparkSession, partitions):
+        return (
+            df.writeStream.outputMode(mode)
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(sink)
+            .start()
+        )
 
 
 @dataclass
@@ -44,6 +47,7 @@ class RunningChecks:
 
     spark: SparkSession
     root: str
+    partitions: int | None = None
 
     @property
     def totals(self) -> BatchFolderSink:
@@ -63,8 +67,8 @@ class RunningChecks:
             .agg(F.count("*").alias("distinct_ids"))
         )
         return [
-            _start(counts, self.totals, f"{self.root}/_checkpoints/totals"),
-            _start(ids, self.distinct, f"{self.root}/_checkpoints/distinct_ids"),
+            _start(counts, self.totals, f"{self.root}/_checkpoints/totals", self.partitions),
+            _start(ids, self.distinct, f"{self.root}/_checkpoints/distinct_ids", self.partitions),
         ]
 
     def report(self) -> DataFrame:
@@ -91,6 +95,7 @@ class RunningProfit:
 
     spark: SparkSession
     root: str
+    partitions: int | None = None
 
     @property
     def sink(self) -> BatchFolderSink:
@@ -103,7 +108,7 @@ class RunningProfit:
             .groupBy("sub_category")
             .agg(F.sum("profit").cast(MONEY_TOTAL).alias("total_profit"))
         )
-        return _start(totals, self.sink, f"{self.root}/_checkpoints/profit")
+        return _start(totals, self.sink, f"{self.root}/_checkpoints/profit", self.partitions)
 
     def report(self) -> DataFrame:
         return self.sink.latest(self.spark, PROFIT_SCHEMA, ["sub_category"])

@@ -8,7 +8,8 @@ row of the latest batch (update-mode output) or every row (append-mode output).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,3 +40,23 @@ class BatchFolderSink:
         rows = self.rows(spark, schema)
         last = F.max_by(F.struct(*values), F.col("batch_id")).alias("_last")
         return rows.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_last.{v}").alias(v) for v in values])
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Start streaming queries inside this block with ``n`` state partitions.
+
+    A streaming query fixes its shuffle (and state) partition count when it
+    starts and keeps it across restarts through its checkpoint; the session
+    setting is changed only while the query starts, then restored.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(int(n)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
