@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from ordermart import jobs
 from ordermart.operators.conform import conform_extracts
 from ordermart.operators.quality import dq_report
@@ -24,8 +26,9 @@ def test_running_profit_equals_batch_report(spark):
     batch = profit_by_subcategory(read_table(spark, path, "order_fact"), read_table(spark, path, "product_dim"))
     assert_same(rows_of(jobs.stream_profit_by_subcategory(spark, path)), rows_of(batch))
 
-def test_delivery_counts(spark):
-    path = folder("sf0.01")
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_delivery_counts(spark, where):
+    path = folder(where)
     assert_same(rows_of(jobs.daily_delivery_counts(spark, path)), sql_rows(duck(path), DAILY_DELIVERY_COUNTS_SQL))
 
 def test_streaming_ingest_equals_batch_with_the_same_lateness(spark):
