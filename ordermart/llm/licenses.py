@@ -9,17 +9,23 @@ from ordermart.llm.license_texts import LICENSES, NAMES, NOTICES, SPELLINGS
 from ordermart.sources.tables import read_table
 
 
+#: A line that names the owner of a copyright, not one of a licence's text that speaks of copyright.
+COPYRIGHT_LINE = (
+    r"(?im)^[^\p{L}\p{N}\n©(]*(copyright *(\(c\)|©|[0-9<\[]|by )|\(c\) *[0-9]|©|all rights reserved)[^\n]*$"
+)
+
+
 def normal_lines(text: Column) -> Column:
     """The lines of a licence text without what may differ between copies of it.
 
     Lines that state a copyright become empty; letters are lower-cased; everything but letters and
     digits becomes one space; equivalent spellings become one.
     """
-    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?im)^[^\p{L}\p{N}\n]*(copyright|\(c\)|©)[^\n]*$", "")
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), COPYRIGHT_LINE, "")
     text = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
     for spelling, usual in SPELLINGS:
         text = F.replace(text, F.lit(spelling), F.lit(usual))
-    return F.transform(F.split(text, "\n"), F.trim)
+    return F.transform(F.split(text, "\n"), lambda line: F.trim(line))
 
 
 def whole_text(lines: Column) -> Column:
