@@ -18,7 +18,7 @@ from ordermart.sources.tables import read_table
 EDITS = 0.2
 #: Items with fewer words are no evidence: they stand in many texts by chance.
 LEAST_WORDS = 5
-#: Longest words of an item from which windows start.
+#: Longest words of an item from which windows start; from the fifth on only those of six letters or more.
 ANCHORS = 8
 #: Random walks, samples of each walk, and characters in a sample.
 WALKS, SAMPLES, SAMPLE = 4, 4, 4
@@ -99,7 +99,8 @@ class _Index:
             ends = np.cumsum([len(w) + 1 for w in found])
             first = [int(e) - len(w) - 1 for e, w in zip(ends, found, strict=True)]
             fitting = [i for i in range(len(found)) if len(whole) - first[i] >= STEPS[0] // 2] or [0]
-            for i in sorted(fitting, key=lambda i: -len(found[i]))[:ANCHORS]:
+            longest = sorted(fitting, key=lambda i: -len(found[i]))[:ANCHORS]
+            for i in [i for n, i in enumerate(longest) if n < 4 or len(found[i]) >= 6]:
                 starts.append(len(buffer) + first[i])
                 words.append(xxhash.xxh3_64_intdigest(found[i]))
                 sizes.append(max(0, int(np.searchsorted(STEPS, 1.6 * (len(whole) - first[i]), "right")) - 1))
@@ -111,7 +112,19 @@ class _Index:
         keys = window_keys(bytes(buffer), np.array(starts, np.int64), np.array(words, np.uint64))
         keys = keys[np.arange(len(starts)), np.array(sizes, int)]
         order = np.argsort(keys, axis=None)
-        self.keys, self.owner = keys.ravel()[order], np.array(owner, int).reshape(-1, 2)[order // (WALKS * SAMPLES)]
+        self.keys, self.window, self.owner = keys.ravel()[order], order // (WALKS * SAMPLES), owner
+
+    def candidates(self, keys: np.ndarray) -> np.ndarray:
+        """Pairs of windows, of the text and of an item, that agree in two samples at least."""
+        flat = keys.ravel()
+        low = np.searchsorted(self.keys, flat)
+        hits = np.flatnonzero(self.keys[np.minimum(low, len(self.keys) - 1)] == flat)
+        low = low[hits]
+        many = np.searchsorted(self.keys, flat[hits], "right") - low
+        each = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
+        pairs = np.repeat(hits // keys[0].size, many) * len(self.owner) + self.window[each]
+        pairs, agree = np.unique(pairs, return_counts=True)
+        return np.stack(np.divmod(pairs[agree > 1], len(self.owner)), axis=1)
 
     def search(self, texts: list[str | None]) -> list[dict[int, int]]:
         """For each text the items copied in it, with the number of edits."""
@@ -135,21 +148,19 @@ class _Index:
         copied: list[dict[int, int]] = [{} for _ in texts]
         if not len(self.keys):
             return copied
-        tried = set()
+        tried, joined = set(), b"\0".join(filter(None, buffer))
         for a in range(0, len(starts), 8192):
-            keys = window_keys(b"\0".join(b for b in buffer if b), np.array(starts[a:a + 8192]), np.array(words[a:a + 8192], np.uint64))
-            low, high = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, "right")
-            for window, size, sample in np.argwhere(low < high):
-                row, start = rows[a + window], starts[a + window]
-                for item, offset in self.owner[low[window, size, sample]:high[window, size, sample]]:
-                    text, begins = self.texts[item], start - int(offset) - bases[row]
-                    if self.ids[item] in copied[row] or (row, item, begins) in tried:
-                        continue
-                    tried.add((row, item, begins))
-                    most = int(EDITS * len(text))
-                    edits = least_edits(text, buffer[row][max(0, begins - most):begins + len(text) + most])
-                    if edits <= most:
-                        copied[row][self.ids[item]] = edits
+            keys = window_keys(joined, np.array(starts[a:a + 8192]), np.array(words[a:a + 8192], np.uint64))
+            for window, other in self.candidates(keys):
+                row, (item, offset) = rows[a + window], self.owner[other]
+                text, begins = self.texts[item], starts[a + window] - offset - bases[row]
+                if self.ids[item] in copied[row] or (row, item, begins) in tried:
+                    continue
+                tried.add((row, item, begins))
+                most = int(EDITS * len(text))
+                edits = least_edits(text, buffer[row][max(0, begins - most):begins + len(text) + most])
+                if edits <= most:
+                    copied[row][self.ids[item]] = edits
         return copied
 
 
@@ -193,7 +204,7 @@ def find_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The items of ``benchmark`` (item_id, text) that documents of ``docs`` (doc_id, text) hold a copy of.
 
     Case and punctuation don't count. Windows as long as the items start at each item's longest words, and wherever
-    those occur in a document. Windows of which a sample of a random walk agrees are candidates; an exact edit distance
+    those occur in a document. Windows of which two samples of random walks agree are candidates; an exact edit distance
     to the whole item decides. Nothing is shuffled: tasks hold the benchmark in blocks of a bounded size.
 
     Returns doc_id, item_id and edits, one row for each item in a document. NULL and empty texts hold none,
