@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from ordermart.session import checkpoint_root
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every id hangs under one other id at most, and nothing hangs under an id that hangs itself."""
+    ends = edges.select(F.inline(F.array(
+        F.struct(F.col("u").alias("id"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")),
+        F.struct(F.col("v").alias("id"), F.lit(0).alias("hangs"), F.lit(1).alias("holds")))))
+    ends = ends.groupBy("id").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+    return ends.where("hangs > 1 or hangs = 1 and holds = 1").isEmpty()
 
 
 def _hang(edges: DataFrame, least: DataFrame) -> DataFrame:
@@ -31,15 +36,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     checkpoint_root(links.sparkSession)
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     edges = edges.checkpoint()
-    state = _state(edges)
-    while state[0]:
+    while not _all_stars(edges):
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.min("v").alias("least")).select("u", F.least("u", "least").alias("least"))
         edges = _hang(both.where("v > u"), least).where("u <> v").distinct()
         least = edges.groupBy("u").agg(F.min("v").alias("least"))
         edges = _hang(edges, least).where("u <> v").union(least).distinct().checkpoint()
-        last, state = state, _state(edges)
-        if state == last:
-            break
     stars = edges.select(F.col("u").alias("id"), F.col("v").alias("component_id"))
     return stars.union(edges.select("v", "v").distinct())

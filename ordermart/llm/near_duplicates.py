@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -108,15 +109,97 @@ def _confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def _undecided(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows (band, doc) of bands whose documents ``links`` don't connect, with ``of``, the component, and the band's new head."""
+    groups = connected_components(links).withColumnRenamed("id", "doc")
+    rows = shared.select("band", "doc").join(groups, "doc", "left")
+    rows = rows.select("band", "doc", F.coalesce("component_id", "doc").alias("of"))
+    bands = rows.groupBy("band").agg(F.min("of").alias("x"), F.max("of").alias("y"), F.min("doc").alias("head"))
+    return rows.join(bands.where("x <> y").select("band", "head"), "band").checkpoint()
+
+
+def _links_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect the similar documents of each task, from rows sorted by task."""
+    hashes = WordHashes()
+    task, docs, sets = None, [], []
+    for batch in itertools.chain(batches, [None]):
+        found: list[tuple[int, int]] = []
+        rows = zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True) if batch else [(None, None, None)]
+        for this, doc, text in rows:
+            if this != task:
+                found += connect(docs, sets)
+                task, docs, sets = this, [], []
+            if this is not None:
+                docs.append(doc)
+                sets.append(shingle_set(text, hashes))
+        a, b = zip(*found, strict=True) if found else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def connect(docs: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Pairs that connect all similar documents: a link to an earlier one for each component that a document joins.
+
+    Sizes of intersections are a product of the matrix that says which document has which shingle.
+    """
+    if len(docs) < 2:
+        return []
+    sizes = np.array([len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(docs)), sizes)
+    common = np.zeros((len(docs), len(docs)), np.float32)
+    dense = np.cumsum(times > 1) - 1
+    several = times[column] > 1
+    row, column = row[several], dense[column[several]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, 8192):
+        a, b = np.searchsorted(column, [at, at + 8192])
+        has = np.zeros((len(docs), 8192), np.float32)
+        has[row[a:b], column[a:b] - at] = 1
+        common += has @ has.T
+    similar = 100 * common >= SIMILAR_PERCENT * (sizes[:, None] + sizes - common)
+    links, component = [], np.arange(len(docs))
+    for i in range(1, len(docs)):
+        for j in np.flatnonzero(similar[i, :i]):
+            if component[i] != component[j]:
+                links.append((docs[i], docs[j]))
+                component[component == component[i]] = component[j]
+    return links
+
+
+def _compare_rest(shared: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between documents of undecided bands that are in different components so far.
+
+    Bands that share documents are taken together. In each such set, the documents outside its largest component
+    are compared with all others, part by part: a task gets one part of the former and one of the latter.
+    """
+    sets = connected_components(shared.where("doc <> head").select(F.col("doc").alias("a"), F.col("head").alias("b")))
+    rows = sets.select(F.col("id").alias("doc"), F.col("component_id").alias("set"))
+    rows = rows.join(shared.select("doc", "of").distinct(), "doc")
+    sizes = rows.groupBy("set", "of").agg(F.count("*").alias("n")).groupBy("set").agg(
+        F.sum("n").alias("n"), F.max_by("of", F.struct("n", "of")).alias("largest"), F.max("n").alias("most"))
+    parts = sizes.select("set", "largest", F.ceil(F.col("n") / GROUP).alias("parts"),
+                         F.ceil((F.col("n") - F.col("most")) / GROUP).alias("others"))
+    rows = rows.join(parts, "set")
+    part = F.pmod(F.xxhash64("doc"), "parts")
+    one = rows.select("doc", "set", part.alias("x"), F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("y"))
+    other = rows.where("of <> largest").select(
+        "doc", "set", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("x"), F.pmod(F.xxhash64("doc", F.lit(1)), "others").alias("y"))
+    tasks = one.union(other).distinct().select("doc", F.concat_ws(" ", "set", "x", "y").alias("task"))
+    texts = docs.select(F.col("doc_id").alias("doc"), "text").join(tasks.hint("shuffle_hash"), "doc")
+    return texts.repartition("task").sortWithinPartitions("task", "doc").select("task", "doc", "text").mapInArrow(
+        _links_within, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Group the documents of ``docs`` (doc_id, text) that chains of similar pairs connect.
 
     Documents with equal shingle sets form a class, and one of each class goes on.
     Those that share a band are candidates. In each band all others are compared with
-    the first one, then all others with the second. What is left are pairs in
-    different groups that no comparison has joined or parted yet; they are
-    compared directly. So no two documents of a band go uncompared unless already
-    connected, and a band full of copies costs a comparison for each copy.
+    the first one. In bands that this doesn't connect, the documents outside the largest
+    group are compared with all others in blocks. So no two documents of a band go
+    uncompared unless already connected, no pairs are listed, and a band full of
+    copies costs a comparison for each copy.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id of the group)
     and kept (whether doc_id is that one), one row per row of ``docs``. NULL and empty texts are linked with
@@ -138,22 +221,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     heads = bands.groupBy("band").agg(F.min("doc").alias("head"), F.max("doc").alias("top")).where("head < top").drop("top")
     shared = bands.join(heads, "band").where("doc <> head").select("band", "doc", "head").checkpoint()
     links = _confirm(shared.select("doc", "head").distinct(), docs).checkpoint()
-    for last in (False, True):
-        groups = connected_components(links)
-        open_rows = (
-            shared.select("band", "doc")
-            .join(groups.withColumnRenamed("id", "doc"), "doc", "left")
-            .select("band", "doc", F.coalesce("component_id", "doc").alias("of"))
-        )
-        mixed = open_rows.groupBy("band").agg(F.min("of").alias("x"), F.max("of").alias("y"), F.min("doc").alias("head"))
-        open_rows = open_rows.join(mixed.where("x <> y").select("band", "head"), "band")
-        if last:
-            other = open_rows.select("band", F.col("doc").alias("head"), F.col("of").alias("other"))
-            pairs = open_rows.drop("head").join(other, "band").where("doc > head and of <> other")
-        else:
-            pairs = open_rows.where("doc <> head")
-            shared = pairs
-        links = links.union(_confirm(pairs.select("doc", "head").distinct(), docs)).checkpoint()
+    links = links.union(_compare_rest(_undecided(shared, links), docs)).checkpoint()
     groups = connected_components(links).select(F.col("id").alias("first"), "component_id")
     grouped = classes.join(groups, "first", "left").select(*equal, F.coalesce("component_id", "first").alias("component_id"))
     found = signed.select("doc_id", *equal).join(grouped, equal, "left")
