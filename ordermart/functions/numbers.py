@@ -29,4 +29,7 @@ def to_money(c: Column, data_type: str = "decimal(18,4)") -> Column:
 
 def to_quantity(c: Column) -> Column:
     """Text to an integer quantity truncated toward zero; 0 if unparsable, missing or too large."""
-    return F.coalesce(number_text(c).try_cast(_EXACT).try_cast("int"), F.lit(0))
+    # A cast rounds what it can't hold, so digits beyond the type's scale are cut first.
+    cut = F.regexp_replace(number_text(c), r"(\.[0-9]{18})[0-9]+", "$1")
+    exact = cut.try_cast(_EXACT)
+    return F.coalesce(F.when(exact < 0, F.ceil(exact)).otherwise(F.floor(exact)).try_cast("int"), F.lit(0))

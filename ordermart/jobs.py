@@ -26,7 +26,7 @@ from ordermart.plans import loads as L
 from ordermart.plans import daily as PL
 from ordermart.plans.warehouse import DIM_DATE, DIM_PRODUCT, FACT, Warehouse
 from ordermart.schemas import RAW_COLUMNS
-from ordermart.session import scratch_path
+from ordermart.session import path_exists, scratch_path
 from ordermart.sources.tables import read_table
 from ordermart.streaming.deliveries import DeliveryCounts
 from ordermart.streaming.ingest import StreamingIngest
@@ -168,9 +168,9 @@ def dq_custom_sql(spark, folder, sql_text: str = Q.DEFAULT_CHECK_SQL):
     return Q.run_custom_checks(spark, sql_text)
 
 
-def dq_gate(spark, folder):
-    """The failing checks; a blocking failure stops the run unless it is only reported here."""
-    return Q.dq_gate(Tables(spark, folder).raw_orders, stop=False)
+def dq_gate(spark, folder, warn_only=(), stop=False):
+    """The failing checks; with ``stop``, one that isn't in ``warn_only`` stops the run with an error."""
+    return Q.dq_gate(Tables(spark, folder).raw_orders, warn_only, stop=stop)
 
 
 def dq_failing_rows(spark, folder):
@@ -347,14 +347,6 @@ def rebuild_star(spark, folder):
     return wh.table(FACT)
 
 
-def late_line_backfill(spark, folder):
-    """Append the late lines of loaded orders to the fact without a rebuild; returns the rows added."""
-    wh = stored_warehouse(spark, folder, "late_line_backfill")
-    before = L.max_fact_key(wh)
-    L.backfill_late_lines(wh)
-    return wh.table(FACT).where(F.col("order_key") > F.lit(before))
-
-
 def publish_profit_view(spark, folder):
     """Create or replace the profit-by-sub-category view over the stored marts and read it."""
     wh = stored_warehouse(spark, folder, "publish_profit_view", raw=False)
@@ -396,23 +388,23 @@ def incremental_file_ingest(spark, folder):
     return wh.raw()
 
 
-def gated_load(spark, folder):
+def gated_load(spark, folder, warn_only=()):
     """The daily job: ingest, check the raw table, and load and publish only if the gate passes."""
     t = Tables(spark, folder)
     wh = stored_warehouse(spark, folder, "gated_load")
-    stages = PL.gated_load(wh, t.order_extract, t.detail_extract, t.extract_headers)
+    stages = PL.gated_load(wh, t.order_extract, t.detail_extract, t.extract_headers, warn_only)
     return PL.stage_report(spark, stages)
 
 
 def replay_daily_loads(spark, folder):
-    """Fact rows each delivery day adds when deliveries are loaded day by day.
-
-    Computed in one pass (see ``daily.replay_additions``), which gives the rows
-    the day-by-day run of ``daily.run_daily_loads`` adds, without one set of
-    Spark jobs per day.
-    """
+    """Load the deliveries day by day: append, check and load the star after each; returns the fact rows each day adds."""
     t = Tables(spark, folder)
-    return PL.replay_additions(t.order_extract, t.detail_extract, t.extract_headers, t.order_fact)
+    wh = stored_warehouse(spark, folder, "replay_daily_loads")
+    added = scratch_path(spark, "replayed_rows")
+    PL.run_daily_loads(wh, t.order_extract, t.detail_extract, t.extract_headers, added_path=added)
+    if not path_exists(spark, added):
+        return PL.replay_additions(t.order_extract, t.detail_extract, t.extract_headers, t.order_fact)
+    return spark.read.parquet(added).select(*PL.REPLAY_COLUMNS)
 
 
 

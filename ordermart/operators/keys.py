@@ -1,16 +1,10 @@
 """Dense, deterministic surrogate keys for rows appended to a table.
 
-A global ``row_number()`` would push every row through one task whatever the
-input size. Instead the new rows are first checkpointed (so the sort below sees
-a fixed input and never recomputes the plan that produced the rows), then:
-
-- up to ``SINGLE_TASK_ROWS`` rows are sorted in one task and numbered in order;
-- more rows are range-partitioned and sorted by the key order, each row's
-  position in its partition is recorded, the sorted result is checkpointed
-  (range bounds are sampled and must not move between the two passes below),
-  rows are counted per partition, and each row's key is the start plus the
-  running count of earlier partitions plus its position. Only one row per
-  partition reaches the offset window.
+A global ``row_number()`` would push every row through one task. Instead the new rows are
+range-partitioned and sorted by the key order, each row's position in its partition is recorded, and
+the sorted result is checkpointed once (range bounds are sampled and must not move between the two
+passes below). Rows are then counted per partition, and each row's key is the start plus the running
+count of earlier partitions plus its position. Only one row per partition reaches the offset window.
 """
 
 from __future__ import annotations
@@ -22,16 +16,9 @@ from pyspark.sql import functions as F
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's index in its low 33 bits
 
-# Rows one task may sort and number on its own.
-SINGLE_TASK_ROWS = 1_000_000
-
 
 def assign_keys_counted(
-    df: DataFrame,
-    order_by: Sequence[Column],
-    key: str,
-    start_after: int = 0,
-    single_task_rows: int = SINGLE_TASK_ROWS,
+    df: DataFrame, order_by: Sequence[Column], key: str, start_after: int = 0
 ) -> tuple[DataFrame, int]:
     """Add column ``key`` numbering rows ``start_after + 1 ...`` in ``order_by`` order.
 
@@ -40,15 +27,9 @@ def assign_keys_counted(
     position lets the range partitioner split a run of equal rows across tasks.
     Requires a checkpoint folder on the session.
     """
-    fixed = df.withColumn("_tie", F.monotonically_increasing_id()).checkpoint(eager=True)
-    n = fixed.count()
-    start = F.lit(start_after).cast("bigint")
-    if n <= single_task_rows:
-        one = fixed.coalesce(1).sortWithinPartitions(*order_by, F.col("_tie"))
-        keyed = one.withColumn(key, (start + F.monotonically_increasing_id() + F.lit(1)).cast("bigint"))
-        return keyed.drop("_tie"), n
     ordered = (
-        fixed.orderBy(*order_by, F.col("_tie"))
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .orderBy(*order_by, F.col("_tie"))
         .withColumn("_rid", F.monotonically_increasing_id())
         .drop("_tie")
         .checkpoint(eager=True)
@@ -59,16 +40,10 @@ def assign_keys_counted(
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     keyed = ordered.join(F.broadcast(offsets), part == F.col("_part"))
-    value = start + F.col("_start") + local + F.lit(1)
-    return keyed.withColumn(key, value.cast("bigint")).drop("_rid", "_part", "_start"), n
+    value = F.lit(start_after).cast("bigint") + F.col("_start") + local + F.lit(1)
+    return keyed.withColumn(key, value.cast("bigint")).drop("_rid", "_part", "_start"), ordered.count()
 
 
-def assign_keys(
-    df: DataFrame,
-    order_by: Sequence[Column],
-    key: str,
-    start_after: int = 0,
-    single_task_rows: int = SINGLE_TASK_ROWS,
-) -> DataFrame:
+def assign_keys(df: DataFrame, order_by: Sequence[Column], key: str, start_after: int = 0) -> DataFrame:
     """The keyed rows of :func:`assign_keys_counted`."""
-    return assign_keys_counted(df, order_by, key, start_after, single_task_rows)[0]
+    return assign_keys_counted(df, order_by, key, start_after)[0]

@@ -12,9 +12,9 @@ from ordermart.sources.tables import dedupe_lines, file_day
 
 # Date-text shapes, tried in order; the first that matches names the shape.
 DATE_SHAPES = (
-    ("y-m-d", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
-    ("d-m-y", r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"),
-    ("m/d/y", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
+    ("y-m-d", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"),
+    ("d-m-y", r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z"),
+    ("m/d/y", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"),
 )
 
 
@@ -26,7 +26,7 @@ def date_shape(c) -> F.Column:
     return (
         F.when(c.isNull(), F.lit("null"))
         .when(c == "", F.lit("empty"))
-        .when(c.rlike("^ +$"), F.lit("blank"))
+        .when(c.rlike(r"^ +\z"), F.lit("blank"))
         .when(~c.rlike("^[0-9]"), F.lit("not_digit_led"))
         .otherwise(expr)
     )
@@ -106,7 +106,7 @@ def raw_null_profile(raw: DataFrame) -> DataFrame:
         F.sum("_n").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(v.isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("nulls"),
         F.coalesce(F.sum(F.when(is_text & (v == ""), F.col("_n"))), F.lit(0)).cast("bigint").alias("empties"),
-        F.coalesce(F.sum(F.when(is_text & v.rlike("^ +$"), F.col("_n"))), F.lit(0)).cast("bigint").alias("blanks"),
+        F.coalesce(F.sum(F.when(is_text & v.rlike(r"^ +\z"), F.col("_n"))), F.lit(0)).cast("bigint").alias("blanks"),
         F.count("value").alias("distinct_values"),
     )
     columns = raw.sparkSession.createDataFrame([(c,) for c in RAW_COLUMNS], "column_name string")

@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from ordermart.functions.dates import calendar_columns
 from ordermart.operators.conform import CONFORM_ORDERS_SQL
 from ordermart.schemas import MONEY_TOTAL
-from ordermart.session import bounded_broadcast
-
-# Stored calendars are bounded by the days they cover; larger ones are joined by shuffle.
-DATE_DIM_BROADCAST_ROWS = 200_000
 
 
 def _money_total(c: str):
@@ -56,7 +52,7 @@ def profit_over_time(fact: DataFrame, date_dim: DataFrame) -> DataFrame:
 
     Facts whose date key has no calendar row form one group with NULL year and month.
     """
-    dim = bounded_broadcast(date_dim.select("date_key", "year", "month"), DATE_DIM_BROADCAST_ROWS)
+    dim = date_dim.select("date_key", "year", "month")
     return (
         fact.join(dim, "date_key", "left")
         .groupBy("year", "month")
@@ -136,7 +132,7 @@ def _by_date_and_product(fact: DataFrame) -> DataFrame:
 
 def monthly_category_sales(fact: DataFrame, date_dim: DataFrame, product_dim: DataFrame) -> DataFrame:
     """Lines, sales, profit and units per (year, month, category)."""
-    dates = bounded_broadcast(date_dim.select("date_key", "year", "month"), DATE_DIM_BROADCAST_ROWS)
+    dates = date_dim.select("date_key", "year", "month")
     return (
         _by_date_and_product(fact)
         .join(dates, "date_key", "left")
@@ -165,7 +161,7 @@ GROUP BY d.year, d.month, p.category
 
 def quarterly_subcategory_profit(fact: DataFrame, date_dim: DataFrame, product_dim: DataFrame) -> DataFrame:
     """Lines and profit per (year, quarter, sub-category)."""
-    dates = bounded_broadcast(date_dim.select("date_key", "year", "quarter"), DATE_DIM_BROADCAST_ROWS)
+    dates = date_dim.select("date_key", "year", "quarter")
     return (
         _by_date_and_product(fact)
         .join(dates, "date_key", "left")
@@ -267,9 +263,7 @@ FROM order_fact GROUP BY order_id
 
 def order_lines_wide(fact: DataFrame, date_dim: DataFrame, product_dim: DataFrame) -> DataFrame:
     """The fact with its date and product attributes, one row per fact row."""
-    dates = bounded_broadcast(
-        date_dim.select("date_key", "year", "month", "quarter", "month_name"), DATE_DIM_BROADCAST_ROWS
-    )
+    dates = date_dim.select("date_key", "year", "month", "quarter", "month_name")
     products = product_dim.select("product_key", "product_id", "category", "sub_category")
     return (
         fact.join(dates, "date_key", "left")

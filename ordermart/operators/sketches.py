@@ -2,20 +2,13 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.sources.tables import dedupe_lines
 
-# Ship this module's pandas functions to Python workers by value, so executors
-# need pandas but not this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
@@ -61,47 +54,19 @@ def profit_quantiles(raw: DataFrame, ps: Sequence[float] = QUANTILES, accuracy:
     return one.select(F.inline(F.array(*rows)))
 
 
-def misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """Frequent-items summary of one partition with at most ``k`` counters.
-
-    Each counter under-counts its item by at most (partition lines) / (k + 1).
-    Emits the counters and, on a separate row with a NULL item, the number of
-    lines seen (including lines whose item is NULL).
-    """
-    counters = pd.Series(dtype="int64")
-    seen = 0
-    for pdf in batches:
-        col = pdf["item"]
-        seen += len(col)
-        batch = col.dropna().value_counts()
-        merged = counters.add(batch, fill_value=0).astype("int64")
-        if len(merged) > k:
-            cut = merged.nlargest(k + 1).iloc[-1]
-            merged = merged[merged > cut] - cut
-        counters = merged
-    out = pd.DataFrame({"item": counters.index.astype(object), "count": counters.values.astype("int64")})
-    out = pd.concat([out, pd.DataFrame({"item": [None], "count": [seen]})], ignore_index=True)
-    yield out
-
-
-def heavy_products(details: DataFrame, min_share: float = 0.01, error: float = 0.0005) -> DataFrame:
+def heavy_products(details: DataFrame, min_share: float = 0.01, tracked: int = 16_384) -> DataFrame:
     """Products on at least ``min_share`` of distinct delivered lines, with estimated shares.
 
-    Each partition keeps a Misra-Gries summary of ``1/error`` counters, so
-    memory is bounded whatever the number of products; summaries are summed.
-    Every product's estimate is at most ``error`` below its true share, so
-    reporting estimates above ``min_share - error`` misses no product at or
-    above ``min_share`` and reports none below ``min_share - 2 * error``.
+    A frequent-items sketch with at most ``tracked`` counters per task keeps memory bounded whatever the
+    number of products. An estimate is at most 3.5 / ``tracked`` away from the true share.
     """
-    k = int(1 / error)
-    lines = dedupe_lines(details, "product_id").select(F.col("product_id").alias("item"))
-    summaries = lines.mapInPandas(lambda it: misra_gries(it, k), "item string, count long")
-    # At most (partitions x k) summed counters: a window over them all is small.
-    totals = summaries.groupBy("item").agg(F.sum("count").alias("count"))
-    n = F.sum(F.when(F.col("item").isNull(), F.col("count"))).over(Window.partitionBy())
-    est = F.col("count") / n + F.lit(error / 2)
+    error = 3.5 / tracked
+    lines = dedupe_lines(details, "product_id").select("product_id")
+    most = int(1 / (min_share - error)) + 2
+    one = lines.agg(F.expr(f"approx_top_k(product_id, {most}, {tracked})").alias("top"), F.count("*").alias("n"))
+    share = F.col("count") / F.col("n")
     return (
-        totals.select("item", est.alias("share_estimate"))
-        .where(F.col("item").isNotNull() & (F.col("share_estimate") >= F.lit(min_share - error / 2)))
-        .select(F.col("item").alias("product_id"), "share_estimate")
+        one.select("n", F.inline("top"))
+        .where(F.col("item").isNotNull() & (share >= F.lit(min_share - error)))
+        .select(F.col("item").alias("product_id"), share.alias("share_estimate"))
     )

@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.dates import calendar_columns, parse_order_date
 from ordermart.operators.keys import assign_keys_counted
-from ordermart.operators.reports import DATE_DIM_BROADCAST_ROWS
 from ordermart.schemas import DATE_DIM_SCHEMA, FACT_SCHEMA, PRODUCT_DIM_SCHEMA
-from ordermart.session import anti_join_stored, bounded_broadcast
 
 
 @dataclass
@@ -82,7 +80,7 @@ def product_candidates(raw: DataFrame) -> DataFrame:
 
 def new_product_rows(raw: DataFrame, product_dim: DataFrame, start_after: int | None = None) -> KeyedRows:
     """Dimension rows for product ids not yet stored, keyed in product-id order."""
-    fresh = anti_join_stored(product_candidates(raw), product_dim, "product_id")
+    fresh = product_candidates(raw).join(product_dim.select("product_id"), "product_id", "left_anti")
     start = _start(product_dim, "product_key", start_after)
     keyed, n = assign_keys_counted(fresh, [F.col("product_id")], "product_key", start)
     return KeyedRows(keyed.select(*PRODUCT_DIM_SCHEMA.names), n)
@@ -90,9 +88,7 @@ def new_product_rows(raw: DataFrame, product_dim: DataFrame, start_after: int |
 
 def fact_lines(raw: DataFrame, date_dim: DataFrame, product_dim: DataFrame, strict: bool = False) -> DataFrame:
     """Raw lines with parsed date and both dimension keys, before key assignment."""
-    dates = bounded_broadcast(
-        date_dim.select(F.col("date").alias("order_date"), "date_key"), DATE_DIM_BROADCAST_ROWS
-    )
+    dates = date_dim.select(F.col("date").alias("order_date"), "date_key")
     products = product_dim.select("product_id", "product_key")
     return (
         raw.withColumn("order_date", parse_order_date(F.col("order_date"), strict))
@@ -119,7 +115,7 @@ def new_fact_rows(
     day's few new order ids probe the stored fact without shuffling it.
     ``order_key`` follows the nine other columns in table order, NULLs first.
     """
-    fresh = anti_join_stored(raw.where(F.col("order_id").isNotNull()), fact, "order_id")
+    fresh = raw.where(F.col("order_id").isNotNull()).join(fact.select("order_id"), "order_id", "left_anti")
     lines = fact_lines(fresh, date_dim, product_dim, strict)
     order = [F.col(c).asc_nulls_first() for c in FACT_SCHEMA.names[1:]]
     keyed, n = assign_keys_counted(lines, order, "order_key", _start(fact, "order_key", start_after))
@@ -203,32 +199,3 @@ facts AS (
 )
 SELECT CAST(row_number() OVER (ORDER BY {_FACT_ORDER_SQL}) AS BIGINT) AS order_key, * FROM facts
 """
-
-
-def late_fact_rows(
-    raw: DataFrame,
-    fact: DataFrame,
-    date_dim: DataFrame,
-    product_dim: DataFrame,
-    strict: bool = False,
-    start_after: int | None = None,
-) -> KeyedRows:
-    """Fact rows for raw lines of already loaded orders that the fact lacks.
-
-    Per loaded order, the raw lines (as fact rows) minus the stored fact rows,
-    as multisets: what a full rebuild would hold for the order beyond what the
-    incremental loads gave it. Only orders with more raw than fact lines take
-    part, found from per-order counts, so neither side is compared whole.
-    ``order_key`` continues above the stored maximum.
-    """
-    raw_ids = raw.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count("*").alias("_raw"))
-    fact_ids = fact.groupBy("order_id").agg(F.count("*").alias("_fact"))
-    short = raw_ids.join(fact_ids, "order_id").where(F.col("_raw") > F.col("_fact")).select("order_id")
-    short = bounded_broadcast(short)
-    cols = FACT_SCHEMA.names[1:]
-    raw_side = fact_lines(raw.join(short, "order_id", "left_semi"), date_dim, product_dim, strict)
-    stored = fact.join(short, "order_id", "left_semi").select(*cols)
-    missing = raw_side.select(*cols).exceptAll(stored)
-    order = [F.col(c).asc_nulls_first() for c in cols]
-    keyed, n = assign_keys_counted(missing, order, "order_key", _start(fact, "order_key", start_after))
-    return KeyedRows(keyed.select(*FACT_SCHEMA.names), n)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.conform import conform_extracts
 from ordermart.plans.warehouse import RawLoad, Warehouse
-from ordermart.session import bounded_broadcast
 
 
 @dataclass
@@ -105,7 +104,7 @@ def incremental_file_ingest(
         return IngestResult(None, wh.spark.createDataFrame([], "file_name string"))
     # The batch's file list is written once and the batch is read through it,
     # so the rows and the recorded files cannot disagree.
-    keep = bounded_broadcast(wh.write_load_files(load_id, pending))
+    keep = wh.write_load_files(load_id, pending)
     batch = conform_extracts(
         orders.join(keep, "file_name", "left_semi"),
         details.join(keep, "file_name", "left_semi"),

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ordermart.operators.star import KeyedRows, late_fact_rows, new_date_rows, new_fact_rows, new_product_rows
+from ordermart.operators.star import KeyedRows, new_date_rows, new_fact_rows, new_product_rows
 from ordermart.plans.warehouse import DIM_DATE, DIM_PRODUCT, FACT, PROFIT_VIEW, Warehouse
 
 
@@ -107,20 +107,6 @@ def rebuild_star(wh: Warehouse, strict: bool = False) -> list[TableLoad]:
     return load_star(wh, strict)
 
 
-def backfill_late_lines(wh: Warehouse, strict: bool = False) -> int:
-    """Append the raw lines of already loaded orders that incremental loads dropped.
-
-    The dimensions are brought up to date first. Afterwards each loaded order
-    holds the same lines as a full rebuild would give it, without rewriting
-    the fact or changing any stored key. Returns the rows appended.
-    """
-    load_dim_date(wh, strict)
-    load_dim_product(wh)
-    start = wh.key_high(FACT)
-    rows = late_fact_rows(wh.raw(), wh.table(FACT), wh.table(DIM_DATE), wh.table(DIM_PRODUCT), strict, start)
-    return _append_keyed(wh, FACT, start, rows)
-
-
 def max_fact_key(wh: Warehouse) -> int:
     """The highest order key used or reserved so far (0 for an empty fact)."""
     return wh.key_high(FACT)

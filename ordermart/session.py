@@ -1,16 +1,10 @@
-"""Session-level helpers: scratch locations and size-checked broadcasts."""
+"""Session-level helpers: scratch locations and file checks."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Rows a side may hold and still be broadcast; beyond it the planner's own
-# shuffle join (with adaptive skew splitting) is used.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
+from pyspark.sql import SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints.
@@ -50,30 +44,3 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The count is taken first (cheap for stored dimensions, which Parquet answers
-    from file footers). A larger side is returned unchanged, so Catalyst and
-    adaptive execution choose a shuffle join with skew handling instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def anti_join_stored(new: DataFrame, stored: DataFrame, key: str, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Rows of ``new`` whose non-NULL ``key`` does not occur in ``stored``.
-
-    When the new keys are few (checked by count), they are broadcast to probe
-    a scan of the stored key column, so the large stored side is read once and
-    never shuffled; the few stored keys found are broadcast back for the
-    anti-join. Otherwise both sides are shuffled on the key (with the stored
-    keys de-duplicated first). NULL keys never match, so their rows are kept.
-    """
-    keys = new.where(F.col(key).isNotNull()).select(key).distinct()
-    if keys.limit(max_rows + 1).count() <= max_rows:
-        found = stored.select(key).join(F.broadcast(keys), key, "left_semi").distinct()
-        return new.join(F.broadcast(found), key, "left_anti")
-    return new.join(stored.select(key).distinct(), key, "left_anti")

@@ -15,23 +15,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermart.session import bounded_broadcast
 
 
-def read_csv_lines(
-    spark: SparkSession,
-    root: str,
-    max_columns: int = 64,
-    multi_line: bool = False,
-) -> DataFrame:
+def _most_cells(spark: SparkSession, root: str) -> int:
+    """At least as many cells as any line has; commas inside quotes may add some."""
+    commas = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))
+    return (spark.read.text(root).agg(F.max(commas)).first()[0] or 0) + 1
+
+
+def read_csv_lines(spark: SparkSession, root: str, multi_line: bool = False) -> DataFrame:
     """Every line of the CSV files under ``root`` with its 0-based line index.
 
     Columns: ``file_name`` (the ``file_name=`` folder a file sits in, else its
     own name), ``line_index`` (0 is the header line) and ``cells``, an array of
-    ``max_columns`` texts, NULL where a line has fewer fields. Files are split
+    texts as long as the widest line, NULL where a line has fewer fields. Files are split
     across tasks unless ``multi_line`` allows quoted line breaks.
     """
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(1, max_columns + 1)])
+    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(1, _most_cells(spark, root) + 1)])
     raw = (
         spark.read.schema(schema)
         .option("header", False)
@@ -56,7 +56,7 @@ def read_csv_lines(
         "_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start")
     )
     return (
-        rows.join(bounded_broadcast(starts), ["_path", "_block"])
+        rows.join(starts, ["_path", "_block"])
         .select(
             "file_name",
             (F.col("_start") + F.col("_rid") - F.col("_first")).cast("int").alias("line_index"),
@@ -65,26 +65,21 @@ def read_csv_lines(
     )
 
 
-def read_csv_cells(
-    spark: SparkSession,
-    root: str,
-    max_columns: int = 64,
-    multi_line: bool = False,
-) -> DataFrame:
+def read_csv_cells(spark: SparkSession, root: str, multi_line: bool = False) -> DataFrame:
     """One row per data line and header position of the CSV files under ``root``.
 
     Columns: ``file_name``, ``line_no`` (1 is the first data line), ``position``
     (1-based, up to the width of the file's header line) and ``cell``, the text
     as written with doubled quotes undone; empty and omitted cells are ''.
     """
-    lines = read_csv_lines(spark, root, max_columns, multi_line)
+    lines = read_csv_lines(spark, root, multi_line)
     last = F.aggregate(
-        F.sequence(F.lit(1), F.lit(max_columns)),
+        F.sequence(F.lit(1), F.size("cells")),
         F.lit(0),
         lambda acc, i: F.when(F.element_at(F.col("cells"), i).isNotNull(), i).otherwise(acc),
     )
     widths = lines.where(F.col("line_index") == 0).select("file_name", last.alias("_width"))
-    data = lines.where(F.col("line_index") > 0).join(bounded_broadcast(widths), "file_name")
+    data = lines.where(F.col("line_index") > 0).join(widths, "file_name")
     cells = F.slice(F.col("cells"), 1, F.col("_width"))
     return data.select(
         "file_name", F.col("line_index").alias("line_no"), F.posexplode(cells).alias("_pos", "_cell")

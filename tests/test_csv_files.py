@@ -61,7 +61,7 @@ def test_cells_and_line_numbers(spark, csv_root, split_bytes):
     if split_bytes:
         spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
     try:
-        got = {tuple(r) for r in read_csv_cells(spark, csv_root, max_columns=8).collect()}
+        got = {tuple(r) for r in read_csv_cells(spark, csv_root).collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == expected_cells()
@@ -73,3 +73,9 @@ def test_csv_line_quotes_and_drops_trailing_nulls(spark):
     )
     got = [r[0] for r in df.select(csv_line([df.c1, df.c2, df.c3, df.c4])).collect()]
     assert got == ['"a",,"x""y"', '""', ',"b"']
+
+
+def test_wide_files_keep_all_columns(spark, tmp_path):
+    (tmp_path / "wide.csv").write_text(",".join(f"h{i}" for i in range(70)) + "\n" + ",".join(map(str, range(70))) + "\n")
+    cells = {r["position"]: r["cell"] for r in read_csv_cells(spark, str(tmp_path)).collect()}
+    assert cells == {i + 1: str(i) for i in range(70)}

@@ -81,13 +81,20 @@ def test_duplicate_count_counts_surplus_rows(spark):
     assert report["duplicate_order_id"] == 2 and report["null_order_id"] == 2
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 1_000_000], ids=["distributed", "single-task"])
 @pytest.mark.parametrize("partitions", [1, 3, 8])
-def test_keys_are_dense_ordered_and_independent_of_partitioning(spark, partitions, single_task_rows):
+def test_keys_are_dense_ordered_and_independent_of_partitioning(spark, partitions):
     values = [(i % 7, f"v{i % 5}") for i in range(200)]
     df = spark.createDataFrame(values, "a int, b string").repartition(partitions)
-    keyed = assign_keys(df, [F.col("a"), F.col("b")], "k", 10, single_task_rows).collect()
+    keyed = assign_keys(df, [F.col("a"), F.col("b")], "k", 10).collect()
     keys = sorted(r["k"] for r in keyed)
     assert keys == list(range(11, 211))
     ordered = [(r["a"], r["b"]) for r in sorted(keyed, key=lambda r: r["k"])]
     assert ordered == sorted(values)
+
+
+def test_quantities_are_cut_not_rounded(spark):
+    from ordermart.functions.numbers import to_quantity
+
+    texts = ["2.9999999999999999999", "-2.9999999999999999999", "2.7", "1e2"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(to_quantity(F.col("t")).alias("n"))
+    assert [r["n"] for r in df.collect()] == [2, -2, 2, 100]

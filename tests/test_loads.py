@@ -51,31 +51,3 @@ def _natural(df, products):
     cols = ["order_id", "order_date", "customer_id", "region", "amount", "profit", "quantity"]
     return rows_of(df.join(products.select("product_key", "product_id"), "product_key", "left")
                    .select(*cols, F.col("product_id")))
-
-
-@pytest.mark.parametrize("where", ["sf0.001", "odd"])
-def test_backfill_makes_loaded_orders_whole(spark, where):
-    from pyspark.sql import functions as F
-
-    from ordermart.plans.warehouse import DIM_PRODUCT, FACT
-    from ordermart.sources.tables import read_table
-
-    raw = read_table(spark, folder(where), "raw_orders")
-    first = raw.where(F.xxhash64(*raw.columns) % 5 != 0)
-    later = raw.where(F.xxhash64(*raw.columns) % 5 == 0)
-    wh = jobs.new_warehouse(spark, "backfill-test")
-    wh.append_raw(first)
-    loads.load_star(wh)
-    wh.append_raw(later)
-    loads.load_star(wh)
-    added = loads.backfill_late_lines(wh)
-    fact = wh.table(FACT)
-    assert added > 0
-    assert jobs.P.late_line_report(wh.raw(), fact).count() == 0
-    keys = [r[0] for r in fact.select("order_key").collect()]
-    assert len(keys) == len(set(keys))
-    rebuilt = jobs.new_warehouse(spark, "backfill-rebuild")
-    rebuilt.append_raw(raw)
-    loads.rebuild_star(rebuilt)
-    assert _natural(fact, wh.table(DIM_PRODUCT)) == _natural(rebuilt.table(FACT), rebuilt.table(DIM_PRODUCT))
-    assert loads.backfill_late_lines(wh) == 0

@@ -30,7 +30,7 @@ def test_heavy_products_with_tiny_summaries_still_bounded(spark):
     path = folder("sf0.01")
     exact = dict(duck(path).execute(EXACT_SHARES_SQL).fetchall())
     d = spark.read.parquet(f"{path}/detail_extract.parquet").repartition(16)
-    got = {r[0]: r[1] for r in heavy_products(d, min_share=0.05, error=0.01).collect()}
+    got = {r[0]: r[1] for r in heavy_products(d, min_share=0.05, tracked=512).collect()}
     assert {p for p, s in exact.items() if s >= 0.05} <= set(got)
     assert all(exact[p] >= 0.05 - 0.02 for p in got)
     assert all(abs(got[p] - exact[p]) <= 0.01 for p in got)
