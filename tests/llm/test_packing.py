@@ -41,7 +41,9 @@ def test_plan_places_every_piece_once():
         assert ranges[0][0] == 0 and ranges[-1][1] == n
         assert all(a[1] == b[0] for a, b in itertools.pairwise(ranges))
     sequences = max(sequence + (high - low) // times for _, low, high, sequence, times, _ in plan)
-    assert sequences <= 1.01 * sum(k * n for k, n in counts.items()) / 2048 + 1
+    # No packing needs fewer sequences than all tokens fill, or than there are pieces of over half a sequence.
+    least = max(sum(k * n for k, n in counts.items()) / 2048, sum(n for k, n in counts.items() if k > 1024))
+    assert sequences <= 1.01 * least + 1
 
 
 def check(docs, pieces):
