@@ -32,6 +32,22 @@ def test_fullest_combination_matches_trying_all():
         assert sum(x * n for x, n in used.items()) == max(sums)
 
 
+def least_sequences(counts, capacity):
+    """A number of sequences that no packing can go below, by dual feasible functions.
+
+    Such a function gives each length a weight so that pieces that fit into one sequence never weigh more than 1 together.
+    """
+    length, n = np.array(list(counts)), np.array(list(counts.values()))
+    bounds = []
+    for edge in range(capacity // 2 + 1):
+        rounded = np.where(length > capacity - edge, capacity, np.where(length < edge, 0, length))
+        for k in range(1, 5):
+            scaled = (k + 1) * rounded
+            weight = np.where(scaled % capacity == 0, rounded / capacity, scaled // capacity / k)
+            bounds.append((weight * n).sum())
+    return max(bounds)
+
+
 def test_plan_places_every_piece_once():
     rng = random.Random(2)
     counts = {rng.randint(1, 2048): rng.randint(1, 500) for _ in range(300)} | {2048: 7}
@@ -41,8 +57,7 @@ def test_plan_places_every_piece_once():
         assert ranges[0][0] == 0 and ranges[-1][1] == n
         assert all(a[1] == b[0] for a, b in itertools.pairwise(ranges))
     sequences = max(sequence + (high - low) // times for _, low, high, sequence, times, _ in plan)
-    # No packing needs fewer sequences than all tokens fill, or than there are pieces of over half a sequence.
-    least = max(sum(k * n for k, n in counts.items()) / 2048, sum(n for k, n in counts.items() if k > 1024))
+    least = least_sequences(counts, 2048)
     assert sequences <= 1.01 * least + 1
 
 
