@@ -60,10 +60,15 @@ def rule_for(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 def _features(urls: DataFrame) -> DataFrame:
     """Hashed runs of three and four characters of host and path; ``^`` and ``$`` mark the host's ends."""
     text = F.concat(F.lit("^"), "host", F.lit("$"), "path")
-    places = F.sequence(F.lit(1), F.greatest(F.length(text) - 2, F.lit(1)))
-    grams = [F.transform(places, lambda i: F.substring(text, i, 3)), F.transform(places, lambda i: F.substring(text, i, 4))]
+    places = F.sequence(F.lit(0), F.greatest(F.length(text) - 3, F.lit(0)))
+
+    def runs(chars: Column, n: int) -> Column:
+        return F.transform(places, lambda i: F.concat_ws("", *[F.get(chars, i + k) for k in range(n)]))
+
+    # The text is split once, as the only member of an array, and not again for each of its runs.
+    grams = F.transform(F.array(F.split(text, "")), lambda chars: F.concat(runs(chars, 3), runs(chars, 4)))[0]
     hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=BUCKETS, binary=True)
-    return hashing.transform(urls.withColumn("grams", F.concat(*grams))).drop("grams")
+    return hashing.transform(urls.withColumn("grams", grams)).drop("grams")
 
 
 def train(labelled: DataFrame) -> LogisticRegressionModel:
