@@ -69,29 +69,27 @@ def window_entropy(candidate: Column, window: int = WINDOW) -> Column:
     the character that leaves and of the one that enters change the sum. NULL for
     strings shorter than the window.
     """
-    chars = F.split(candidate, "")
-
-    def change(start: Column, char: Column) -> Column:
-        """What one of its occurrences adds to the sum for the window from ``start`` (from 1)."""
-        count = F.size(F.filter(F.slice(chars, start, window), lambda c: c == char))
+    def marginal(count: Column) -> Column:
+        """What the last of ``count`` equal characters adds to the sum."""
         return count * F.log2(count) - F.when(count > 1, (count - 1) * F.log2(count - 1)).otherwise(0.0)
 
-    def step(state: Column, i: Column) -> Column:
-        leaves = F.when(i > window, change(i - window, F.get(chars, i - window - 1))).otherwise(0.0)
-        since = F.greatest(i - window + 1, F.lit(1))
-        char = F.get(chars, i - 1)
-        count = F.size(F.filter(F.slice(chars, since, i - since + 1), lambda c: c == char))
-        enters = count * F.log2(count) - F.when(count > 1, (count - 1) * F.log2(count - 1)).otherwise(0.0)
-        total = state["sum"] - leaves + enters
-        least = F.when(i >= window, F.least(state["least"], total)).otherwise(state["least"])
-        return F.struct(total.alias("sum"), least.alias("least"))
-
-    first = F.struct(F.lit(0.0).alias("sum"), F.lit(None).cast("double").alias("least"))
-    places = F.sequence(F.lit(1), F.length(candidate))
-    return F.when(
-        F.length(candidate) >= window,
-        F.aggregate(places, first, step, lambda s: math.log2(window) - s["least"] / window),
-    )
+    def lowest_sum(chars: Column) -> Column:
+        def count(start: Column, size: Column | int, char: Column) -> Column:
+            return F.size(F.filter(F.slice(chars, start, size), lambda c: c == char))
+
+        def step(state: Column, i: Column) -> Column:
+            leaves = F.when(i > window, marginal(count(i - window, window, F.get(chars, i - window - 1)))).otherwise(0.0)
+            since = F.greatest(i - window + 1, F.lit(1))
+            total = state["sum"] - leaves + marginal(count(since, i - since + 1, F.get(chars, i - 1)))
+            least = F.when(i >= window, F.least(state["least"], total)).otherwise(state["least"])
+            return F.struct(total.alias("sum"), least.alias("least"))
+
+        first = F.struct(F.lit(0.0).alias("sum"), F.lit(None).cast("double").alias("least"))
+        return F.aggregate(F.sequence(F.lit(1), F.length(candidate)), first, step, lambda s: s["least"])
+
+    # The candidate is split once, as the only member of an array, and not again for each step.
+    least = F.transform(F.array(F.split(candidate, "")), lowest_sum)[0]
+    return F.when(F.length(candidate) >= window, math.log2(window) - least / window)
 
 
 def _is_random(candidate: Column) -> Column:
