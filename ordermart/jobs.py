@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.functions.dates import ORDER_DATE_FORMATS
 from ordermart.operators import conform as C
 from ordermart.operators import headers as H
 from ordermart.operators import profiling as P
@@ -347,6 +348,13 @@ def rebuild_star(spark, folder):
     return wh.table(FACT)
 
 
+def rebuild_star_date_formats(spark, folder, formats=ORDER_DATE_FORMATS):
+    """Full refresh that also reads day-first and slash dates, which a plain rebuild loads without a date; returns the fact."""
+    wh = stored_warehouse(spark, folder, "rebuild_star_date_formats")
+    L.rebuild_star(wh, formats=formats)
+    return wh.table(FACT)
+
+
 def publish_profit_view(spark, folder):
     """Create or replace the profit-by-sub-category view over the stored marts and read it."""
     wh = stored_warehouse(spark, folder, "publish_profit_view", raw=False)
@@ -455,5 +463,5 @@ def stream_ingest_extracts(spark, folder):
     # The whole delivery is already present, so its end is known before the
     # query starts: land the end markers first and drain the stream once.
     ingest.end_streams(orders, details)
-    _drain(ingest.start(orders, details, Tables(spark, folder).extract_headers))
+    ingest.finish(ingest.start(orders, details, Tables(spark, folder).extract_headers))
     return wh.raw()

@@ -108,11 +108,15 @@ def side_values(
 ) -> DataFrame:
     """Attach each file's mapping and pick, per target, the cell at its position.
 
-    Rows of files whose headers collide are dropped. Output columns carry
+    An extract holds its cells in named columns (``cells``) or in one array column
+    named ``cells``. Rows of files whose headers collide are dropped. Output columns carry
     ``prefix``: the file, its day, its landing time, each target's value and
     whether the file supplies it, and the pairing key (NULL if the file has none).
     """
-    arr = F.array(*[F.col(c) for c in cells])
+    if "cells" in extract.columns:
+        cells, arr = ("cells",), F.col("cells")
+    else:
+        arr = F.array(*[F.col(c) for c in cells])
     cols = [
         F.col("file_name").alias(f"{prefix}file"),
         file_day(F.col("file_name")).alias(f"{prefix}day"),

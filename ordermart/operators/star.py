@@ -8,12 +8,13 @@ order not yet loaded goes in and late lines of a loaded order do not.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.dates import calendar_columns, parse_order_date
+from ordermart.functions.dates import YMD_FORMAT, calendar_columns, parse_order_date
 from ordermart.operators.keys import assign_keys_counted
 from ordermart.schemas import DATE_DIM_SCHEMA, FACT_SCHEMA, PRODUCT_DIM_SCHEMA
 
@@ -32,14 +33,14 @@ def max_key(table: DataFrame, key: str) -> int:
     return int(value) if value is not None else 0
 
 
-def observed_dates(raw: DataFrame, strict: bool = False) -> DataFrame:
+def observed_dates(raw: DataFrame, strict: bool = False, formats: Sequence[str] = (YMD_FORMAT,)) -> DataFrame:
     """Distinct parsed order dates of raw rows.
 
     Distinct texts are taken before parsing, so each spelling is parsed once.
     """
     texts = raw.select("order_date").distinct()
     return (
-        texts.select(parse_order_date(F.col("order_date"), strict).alias("date"))
+        texts.select(parse_order_date(F.col("order_date"), strict, formats).alias("date"))
         .where(F.col("date").isNotNull())
         .distinct()
     )
@@ -50,14 +51,15 @@ def _start(table: DataFrame, key: str, start_after: int | None) -> int:
 
 
 def new_date_rows(
-    raw: DataFrame, date_dim: DataFrame, strict: bool = False, start_after: int | None = None
+    raw: DataFrame, date_dim: DataFrame, strict: bool = False, start_after: int | None = None,
+    formats: Sequence[str] = (YMD_FORMAT,),
 ) -> KeyedRows:
     """Calendar rows for observed dates the dimension lacks; gaps are not filled.
 
     Keys continue above ``start_after`` (by default the stored maximum).
     """
     stored = date_dim.select("date")
-    fresh = observed_dates(raw, strict).join(stored, "date", "left_anti")
+    fresh = observed_dates(raw, strict, formats).join(stored, "date", "left_anti")
     keyed, n = assign_keys_counted(fresh, [F.col("date")], "date_key", _start(date_dim, "date_key", start_after))
     attrs = calendar_columns(F.col("date"))
     rows = keyed.select("date_key", "date", *[attrs[c].alias(c) for c in DATE_DIM_SCHEMA.names[2:]])
@@ -86,12 +88,15 @@ def new_product_rows(raw: DataFrame, product_dim: DataFrame, start_after: int |
     return KeyedRows(keyed.select(*PRODUCT_DIM_SCHEMA.names), n)
 
 
-def fact_lines(raw: DataFrame, date_dim: DataFrame, product_dim: DataFrame, strict: bool = False) -> DataFrame:
+def fact_lines(
+    raw: DataFrame, date_dim: DataFrame, product_dim: DataFrame, strict: bool = False,
+    formats: Sequence[str] = (YMD_FORMAT,),
+) -> DataFrame:
     """Raw lines with parsed date and both dimension keys, before key assignment."""
     dates = date_dim.select(F.col("date").alias("order_date"), "date_key")
     products = product_dim.select("product_id", "product_key")
     return (
-        raw.withColumn("order_date", parse_order_date(F.col("order_date"), strict))
+        raw.withColumn("order_date", parse_order_date(F.col("order_date"), strict, formats))
         .join(dates, "order_date", "left")
         .join(products, "product_id", "left")
         .select(
@@ -108,6 +113,7 @@ def new_fact_rows(
     product_dim: DataFrame,
     strict: bool = False,
     start_after: int | None = None,
+    formats: Sequence[str] = (YMD_FORMAT,),
 ) -> KeyedRows:
     """Fact rows for every raw line of an order id the fact does not hold yet.
 
@@ -116,7 +122,7 @@ def new_fact_rows(
     ``order_key`` follows the nine other columns in table order, NULLs first.
     """
     fresh = raw.where(F.col("order_id").isNotNull()).join(fact.select("order_id"), "order_id", "left_anti")
-    lines = fact_lines(fresh, date_dim, product_dim, strict)
+    lines = fact_lines(fresh, date_dim, product_dim, strict, formats)
     order = [F.col(c).asc_nulls_first() for c in FACT_SCHEMA.names[1:]]
     keyed, n = assign_keys_counted(lines, order, "order_key", _start(fact, "order_key", start_after))
     return KeyedRows(keyed.select(*FACT_SCHEMA.names), n)
@@ -182,9 +188,9 @@ UNION ALL
 SELECT (SELECT COALESCE(MAX(order_key), 0) FROM order_fact) + row_number() OVER (ORDER BY {_FACT_ORDER_SQL}), *
 FROM new_facts
 """
-REBUILD_STAR_SQL = f"""
+_REBUILD_SQL = f"""
 WITH parsed AS (
-  SELECT *, {_PARSED_DATE_SQL.format(c='order_date')} AS od FROM raw_orders
+  SELECT *, <order date> AS od FROM raw_orders
 ),
 dates AS (SELECT od, dense_rank() OVER (ORDER BY od) AS date_key FROM (SELECT DISTINCT od FROM parsed WHERE od IS NOT NULL)),
 products AS (
@@ -199,3 +205,9 @@ facts AS (
 )
 SELECT CAST(row_number() OVER (ORDER BY {_FACT_ORDER_SQL}) AS BIGINT) AS order_key, * FROM facts
 """
+REBUILD_STAR_SQL = _REBUILD_SQL.replace("<order date>", _PARSED_DATE_SQL.format(c="order_date"))
+REBUILD_STAR_DATE_FORMATS_SQL = _REBUILD_SQL.replace("<order date>", """CASE
+    WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN try_strptime(order_date, '%Y-%m-%d')::DATE
+    WHEN regexp_full_match(order_date, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}') THEN try_strptime(order_date, '%d-%m-%Y')::DATE
+    WHEN regexp_full_match(order_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(order_date, '%m/%d/%Y')::DATE
+  END""")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.conform import conform_extracts
 from ordermart.plans.warehouse import RawLoad, Warehouse
+from ordermart.sources.csv_files import read_csv_extracts
 
 
 @dataclass
@@ -58,6 +59,18 @@ def ingest_extracts(
     return IngestResult(load, _quarantined(batch))
 
 
+def ingest_csv_folder(
+    wh: Warehouse, root: str, overrides: Mapping[str, str | None] | None = None
+) -> IngestResult:
+    """Append the raw rows that the CSV files under ``root`` give.
+
+    Files named ``orders_...`` hold orders, files named ``details_...`` order lines.
+    """
+    headers, lines = read_csv_extracts(wh.spark, root)
+    orders, details = (lines.where(F.col("file_name").startswith(kind)) for kind in ("orders_", "details_"))
+    return ingest_extracts(wh, orders, details, headers, overrides)
+
+
 def reingest_overwrite(wh: Warehouse, orders: DataFrame, details: DataFrame, headers: DataFrame) -> IngestResult:
     """Replace the raw table with exactly the rows of this delivery."""
     return ingest_extracts(wh, orders, details, headers, replace=True)

@@ -8,10 +8,12 @@ are, and a rerun after a failure simply finds fewer rows to add.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from ordermart.functions.dates import YMD_FORMAT
 from ordermart.operators.star import KeyedRows, new_date_rows, new_fact_rows, new_product_rows
 from ordermart.plans.warehouse import DIM_DATE, DIM_PRODUCT, FACT, PROFIT_VIEW, Warehouse
 
@@ -29,11 +31,14 @@ def _append_keyed(wh: Warehouse, name: str, start: int, new: KeyedRows) -> int:
     return wh.append(name, new.rows)
 
 
-def load_dim_date(wh: Warehouse, strict: bool = False, raw: DataFrame | None = None) -> int:
+def load_dim_date(
+    wh: Warehouse, strict: bool = False, raw: DataFrame | None = None,
+    formats: Sequence[str] = (YMD_FORMAT,),
+) -> int:
     """Add a calendar row for each parsed raw order date the dimension lacks."""
     raw = pending_raw(wh) if raw is None else raw
     start = wh.key_high(DIM_DATE)
-    return _append_keyed(wh, DIM_DATE, start, new_date_rows(raw, wh.table(DIM_DATE), strict, start))
+    return _append_keyed(wh, DIM_DATE, start, new_date_rows(raw, wh.table(DIM_DATE), strict, start, formats))
 
 
 def load_dim_product(wh: Warehouse, raw: DataFrame | None = None) -> int:
@@ -43,11 +48,14 @@ def load_dim_product(wh: Warehouse, raw: DataFrame | None = None) -> int:
     return _append_keyed(wh, DIM_PRODUCT, start, new_product_rows(raw, wh.table(DIM_PRODUCT), start))
 
 
-def load_fact_orders(wh: Warehouse, strict: bool = False, raw: DataFrame | None = None) -> int:
+def load_fact_orders(
+    wh: Warehouse, strict: bool = False, raw: DataFrame | None = None,
+    formats: Sequence[str] = (YMD_FORMAT,),
+) -> int:
     """Append every raw line of order ids not yet in the fact, with both dimension keys."""
     raw = pending_raw(wh) if raw is None else raw
     start = wh.key_high(FACT)
-    rows = new_fact_rows(raw, wh.table(FACT), wh.table(DIM_DATE), wh.table(DIM_PRODUCT), strict, start)
+    rows = new_fact_rows(raw, wh.table(FACT), wh.table(DIM_DATE), wh.table(DIM_PRODUCT), strict, start, formats)
     return _append_keyed(wh, FACT, start, rows)
 
 
@@ -62,7 +70,7 @@ class TableLoad:
         return self.rows_before + self.rows_added
 
 
-def load_star(wh: Warehouse, strict: bool = False) -> list[TableLoad]:
+def load_star(wh: Warehouse, strict: bool = False, formats: Sequence[str] = (YMD_FORMAT,)) -> list[TableLoad]:
     """Load the date dimension, the product dimension, then the fact, in that order.
 
     The fact load sees both extended dimensions. Only raw loads committed
@@ -78,9 +86,9 @@ def load_star(wh: Warehouse, strict: bool = False) -> list[TableLoad]:
     raw = wh.raw(committed_after=mark)
     out = []
     for name, step in (
-        (DIM_DATE, lambda: load_dim_date(wh, strict, raw)),
+        (DIM_DATE, lambda: load_dim_date(wh, strict, raw, formats)),
         (DIM_PRODUCT, lambda: load_dim_product(wh, raw)),
-        (FACT, lambda: load_fact_orders(wh, strict, raw)),
+        (FACT, lambda: load_fact_orders(wh, strict, raw, formats)),
     ):
         before = wh.count(name)
         out.append(TableLoad(name, before, step()))
@@ -96,7 +104,7 @@ def load_report(spark, loads: list[TableLoad]) -> DataFrame:
     )
 
 
-def rebuild_star(wh: Warehouse, strict: bool = False) -> list[TableLoad]:
+def rebuild_star(wh: Warehouse, strict: bool = False, formats: Sequence[str] = (YMD_FORMAT,)) -> list[TableLoad]:
     """Full refresh: empty the three marts, then load them from the whole raw table.
 
     Keys start again at 1, and late lines of already loaded orders are picked up.
@@ -104,7 +112,7 @@ def rebuild_star(wh: Warehouse, strict: bool = False) -> list[TableLoad]:
     for name in (FACT, DIM_PRODUCT, DIM_DATE):
         wh.truncate(name)
     wh.set_star_mark(None)
-    return load_star(wh, strict)
+    return load_star(wh, strict, formats)
 
 
 def max_fact_key(wh: Warehouse) -> int:

@@ -91,6 +91,21 @@ def read_csv_cells(spark: SparkSession, root: str, multi_line: bool = False) ->
     )
 
 
+def read_csv_extracts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The headers (file_name, position, header) and the data lines of the CSV files under ``root``.
+
+    Data lines have file_name, line_no, received_at (NULL: a file doesn't tell) and
+    ``cells``, an array of texts in which empty and omitted cells are ''. Quoted cells may hold line breaks.
+    """
+    lines = read_csv_lines(spark, root, multi_line=True)
+    texts = F.transform("cells", lambda c: F.coalesce(c, F.lit("")))
+    headers = lines.where("line_index = 0").select("file_name", F.posexplode("cells").alias("_pos", "header"))
+    headers = headers.where("header is not null").select("file_name", (F.col("_pos") + 1).alias("position"), "header")
+    data = lines.where("line_index > 0").select(
+        "file_name", F.col("line_index").alias("line_no"), F.lit(None).cast("timestamp").alias("received_at"), texts.alias("cells"))
+    return headers, data
+
+
 def csv_field(c) -> F.Column:
     """One CSV field: a non-NULL text quoted with inner quotes doubled; NULL as an empty field."""
     return F.when(c.isNull(), F.lit("")).otherwise(

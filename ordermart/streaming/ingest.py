@@ -8,6 +8,9 @@ lateness before or after them. Waiting rows are released from state once the
 watermark passes their pairing window, so state stays bounded by the lateness.
 An orders row with no line is written when its window closes.
 
+A file without a header row stops the query before anything of it is written; once
+its header has landed, a restart reads the headers anew and goes on from there.
+
 A finite replay ends by landing one end marker on each stream, a row stamped
 far in the future: the watermark jumps past every open window, the remaining
 unpaired orders rows are written, and the marker rows themselves are dropped.
@@ -27,6 +30,7 @@ from ordermart.operators.conform import pair_values, side_values
 from ordermart.operators.headers import file_mappings
 from ordermart.plans.warehouse import Warehouse
 from ordermart.schemas import DETAIL_CELLS, ORDER_CELLS, RAW_COLUMNS
+from ordermart.session import path_exists
 from ordermart.streaming.sinks import state_partitions
 from ordermart.streaming.sources import event_time
 
@@ -38,8 +42,9 @@ MARKER_FILE = "__end_of_stream__"
 class StreamingIngest:
     """Stream extracts into the raw table of ``warehouse``.
 
-    ``lateness`` bounds both how far apart an orders row and its lines may land
-    and how long rows wait in state. Each micro-batch is committed as one raw
+    ``lateness_days`` bounds how far apart an orders row and its lines may land, and so
+    how long rows wait in state. ``disorder_days`` is how far out of landing order files may be read; rows
+    behind that are dropped. Each micro-batch is committed as one raw
     load whose id is derived from the query and batch, so a replayed batch
     overwrites its own partition instead of appending twice.
     """
@@ -47,6 +52,7 @@ class StreamingIngest:
     warehouse: Warehouse
     root: str
     lateness_days: int = 60
+    disorder_days: int = 1
     name: str = "extracts"
     partitions: int | None = None
 
@@ -58,6 +64,10 @@ class StreamingIngest:
     def control(self) -> str:
         return f"{self.root}/_control"
 
+    @property
+    def closed(self) -> str:
+        return f"{self.control}/closed"
+
     def _with_markers(self, extract: DataFrame, kind: str) -> DataFrame:
         """The extract stream plus a stream of end markers landed in the control folder."""
         schema = extract.schema
@@ -69,13 +79,16 @@ class StreamingIngest:
         return extract.unionByName(markers)
 
     def _side(self, extract: DataFrame, mappings: DataFrame, cells, prefix: str) -> DataFrame:
-        lateness = f"{self.lateness_days} days"
         rows = (
             event_time(extract)
-            .withWatermark("received_at", lateness)
+            .withWatermark("received_at", f"{self.disorder_days} days")
             .dropDuplicatesWithinWatermark(["file_name", "line_no"])
         )
-        return side_values(rows, mappings, cells, prefix, dedupe=False).withColumn(
+        known = mappings.withColumn("_known", F.lit(True))
+        named = rows.join(known.select("file_name", "_known"), "file_name", "left")
+        no_header = F.raise_error(F.concat(F.lit("no header row for file "), F.col("file_name"))).cast("boolean")
+        named = named.where(F.coalesce("_known", F.when(F.col("file_name") == MARKER_FILE, True).otherwise(no_header)))
+        return side_values(named.drop("_known"), mappings, cells, prefix, dedupe=False).withColumn(
             f"{prefix}marker", F.col(f"{prefix}file") == F.lit(MARKER_FILE)
         )
 
@@ -101,6 +114,8 @@ class StreamingIngest:
 
     def start(self, orders: DataFrame, details: DataFrame, headers: DataFrame,
               overrides: Mapping[str, str | None] | None = None) -> StreamingQuery:
+        if path_exists(self.spark, self.closed):
+            raise ValueError(f"The stream in {self.root} has ended: start a new one for further files")
         wh, name = self.warehouse, self.name
 
         def commit(batch: DataFrame, batch_id: int) -> None:
@@ -120,6 +135,7 @@ class StreamingIngest:
 
         May be called before the query starts when the input is known to be
         complete; the markers then close every window after the first batch.
+        Run the query to its end with :meth:`finish`.
         """
         self._land_marker_folders(orders, details)
         for kind, df in (("orders", orders), ("details", details)):
@@ -129,3 +145,13 @@ class StreamingIngest:
             self.spark.createDataFrame(row, df.schema).coalesce(1).write.mode("append").parquet(
                 f"{self.control}/{kind}"
             )
+
+    def finish(self, query: StreamingQuery) -> None:
+        """Process everything up to the end markers, stop, and close the stream for good.
+
+        Its watermark has passed every later landing time, so files that land afterwards would be dropped; ``start``
+        refuses to run it again.
+        """
+        query.processAllAvailable()
+        query.stop()
+        self.spark.range(1).write.mode("ignore").parquet(self.closed)

@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ordermart.functions import calendar_columns, normalize_header, parse_order_date, to_money, to_quantity
+from ordermart.functions import calendar_columns, normalize_header, to_money, to_quantity
+from ordermart.functions.dates import ORDER_DATE_FORMATS, parse_order_date
 from ordermart.operators.keys import assign_keys
 from ordermart.operators.quality import dq_report
 
@@ -98,3 +99,13 @@ def test_quantities_are_cut_not_rounded(spark):
     texts = ["2.9999999999999999999", "-2.9999999999999999999", "2.7", "1e2"]
     df = spark.createDataFrame([(t,) for t in texts], "t string").select(to_quantity(F.col("t")).alias("n"))
     assert [r["n"] for r in df.collect()] == [2, -2, 2, 100]
+
+
+def test_order_dates_in_several_formats(spark):
+    texts = {
+        "2025-3-07": "2025-03-07", "07-03-2025": "2025-03-07", "3/7/2025": "2025-03-07", "31/1/2025": None, "30-02-2025": None,
+        "7-3-25": None, " 2025-03-07": None, "07-03-2025\n": None, "3/7/2025 10:00": None, "": None, "n/a": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    parsed = rows.select("t", parse_order_date(F.col("t"), formats=ORDER_DATE_FORMATS).cast("string"))
+    assert dict(map(tuple, parsed.collect())) == texts

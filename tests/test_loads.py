@@ -14,6 +14,7 @@ CASES = {
     "load_dim_product": (jobs.load_dim_product, ST.LOAD_DIM_PRODUCT_SQL),
     "load_fact_orders": (jobs.load_fact_orders, ST.LOAD_FACT_ORDERS_SQL),
     "rebuild_star": (jobs.rebuild_star, ST.REBUILD_STAR_SQL),
+    "rebuild_star_date_formats": (jobs.rebuild_star_date_formats, ST.REBUILD_STAR_DATE_FORMATS_SQL),
 }
 
 

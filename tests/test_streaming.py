@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ordermart import jobs
 from ordermart.operators.conform import conform_extracts
@@ -11,6 +13,7 @@ from ordermart.operators.reports import profit_by_subcategory
 from ordermart.session import scratch_path
 from ordermart.sources.tables import read_table
 from ordermart.streaming.deliveries import DAILY_DELIVERY_COUNTS_SQL
+from ordermart.streaming.ingest import StreamingIngest
 from ordermart.streaming.running import RunningChecks
 from ordermart.streaming.sources import stream_table
 from tests.conftest import assert_same, duck, folder, rows_of, sql_rows
@@ -71,3 +74,40 @@ def test_delivery_days_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert_same(got, sql_rows(duck(path), DAILY_DELIVERY_COUNTS_SQL))
+
+
+def test_ingest_waits_for_late_headers_and_refuses_a_closed_stream(spark):
+    # Files land in two steps; the headers of the second step land after its files.
+    path = folder("sf0.001")
+    orders, details, headers = (read_table(spark, path, t) for t in ("order_extract", "detail_extract", "extract_headers"))
+    expected = rows_of(conform_extracts(orders, details, headers, landing_gap_days=60).rows)
+    landing, root = scratch_path(spark, "landing"), scratch_path(spark, "late_headers")
+    wh = jobs.new_warehouse(spark, "late_headers")
+    cut = orders.selectExpr("percentile_approx(received_at, 0.5)").first()[0]
+    first = orders.where(F.col("received_at") <= cut).select("file_name").union(
+        details.where(F.col("received_at") <= cut).select("file_name")).distinct()
+
+    def land(name, table, how):
+        table.join(first, "file_name", how).write.mode("append").parquet(f"{landing}/{name}.parquet")
+
+    def start():
+        ingest = StreamingIngest(wh, root, partitions=2)
+        streams = [stream_table(spark, landing, n) for n in ("order_extract", "detail_extract")]
+        return ingest, streams, ingest.start(*streams, read_table(spark, landing, "extract_headers"))
+
+    for name, table in (("order_extract", orders), ("detail_extract", details), ("extract_headers", headers)):
+        land(name, table, "left_semi")
+    _, _, query = start()
+    query.processAllAvailable()
+    land("order_extract", orders, "left_anti")
+    land("detail_extract", details, "left_anti")
+    with pytest.raises(StreamingQueryException, match="no header row for file"):
+        query.processAllAvailable()
+    land("extract_headers", headers, "left_anti")
+    ingest, streams, query = start()
+    query.processAllAvailable()
+    ingest.end_streams(*streams)
+    ingest.finish(query)
+    assert_same(rows_of(wh.raw()), expected)
+    with pytest.raises(ValueError, match="has ended"):
+        start()
