@@ -11,6 +11,7 @@ checkpoint folder, run there, and return the written table read back.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,13 +51,19 @@ def new_warehouse(spark: SparkSession, name: str) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, name), f"marts_{uuid.uuid4().hex[:12]}").create()
 
 
-def stored_warehouse(spark: SparkSession, folder: str, name: str, raw: bool = True, marts: bool = True) -> Warehouse:
-    """A new warehouse with the folder's stored raw table attached in place and its marts copied."""
+#: The stored table of each mart.
+STORED = {DIM_DATE: "date_dim", DIM_PRODUCT: "product_dim", FACT: "order_fact"}
+
+
+def stored_warehouse(
+    spark: SparkSession, folder: str, name: str, raw: bool = True, marts: Iterable[str] = tuple(STORED)
+) -> Warehouse:
+    """A new warehouse with the folder's stored raw table attached in place and copies of the named marts."""
     t = Tables(spark, folder)
     wh = new_warehouse(spark, name)
     return wh.seed(
         raw_path=f"{folder.rstrip('/')}/raw_orders.parquet" if raw else None,
-        marts={DIM_DATE: t.date_dim, DIM_PRODUCT: t.product_dim, FACT: t.order_fact} if marts else None,
+        marts={mart: getattr(t, STORED[mart]) for mart in marts},
     )
 
 
@@ -165,13 +172,12 @@ def dq_report(spark, folder):
 
 def dq_custom_sql(spark, folder, sql_text: str = Q.DEFAULT_CHECK_SQL):
     """A check suite written in Spark SQL over a view named raw_orders (default: the six checks)."""
-    Tables(spark, folder).raw_orders.createOrReplaceTempView("raw_orders")
-    return Q.run_custom_checks(spark, sql_text)
+    return Q.sql_checks(sql_text)(Tables(spark, folder).raw_orders)
 
 
-def dq_gate(spark, folder, warn_only=(), stop=False):
+def dq_gate(spark, folder, warn_only=(), stop=False, checks=Q.dq_report):
     """The failing checks; with ``stop``, one that isn't in ``warn_only`` stops the run with an error."""
-    return Q.dq_gate(Tables(spark, folder).raw_orders, warn_only, stop=stop)
+    return Q.dq_gate(Tables(spark, folder).raw_orders, warn_only, stop, checks)
 
 
 def dq_failing_rows(spark, folder):
@@ -314,14 +320,14 @@ def order_lines_wide(spark, folder):
 
 def load_dim_date(spark, folder):
     """Add calendar rows for raw order dates the stored date dimension lacks; returns the dimension."""
-    wh = stored_warehouse(spark, folder, "load_dim_date")
+    wh = stored_warehouse(spark, folder, "load_dim_date", marts=[DIM_DATE])
     L.load_dim_date(wh)
     return wh.table(DIM_DATE)
 
 
 def load_dim_product(spark, folder):
     """Add raw product ids the stored product dimension lacks; returns the dimension."""
-    wh = stored_warehouse(spark, folder, "load_dim_product")
+    wh = stored_warehouse(spark, folder, "load_dim_product", marts=[DIM_PRODUCT])
     L.load_dim_product(wh)
     return wh.table(DIM_PRODUCT)
 
@@ -342,22 +348,22 @@ def load_star(spark, folder):
 
 
 def rebuild_star(spark, folder):
-    """Full refresh: empty the marts and reload them from the whole raw table; returns the fact."""
-    wh = stored_warehouse(spark, folder, "rebuild_star")
+    """Full refresh: the marts, loaded into empty tables from the whole raw table; returns the fact."""
+    wh = stored_warehouse(spark, folder, "rebuild_star", marts=[])
     L.rebuild_star(wh)
     return wh.table(FACT)
 
 
 def rebuild_star_date_formats(spark, folder, formats=ORDER_DATE_FORMATS):
     """Full refresh that also reads day-first and slash dates, which a plain rebuild loads without a date; returns the fact."""
-    wh = stored_warehouse(spark, folder, "rebuild_star_date_formats")
+    wh = stored_warehouse(spark, folder, "rebuild_star_date_formats", marts=[])
     L.rebuild_star(wh, formats=formats)
     return wh.table(FACT)
 
 
 def publish_profit_view(spark, folder):
     """Create or replace the profit-by-sub-category view over the stored marts and read it."""
-    wh = stored_warehouse(spark, folder, "publish_profit_view", raw=False)
+    wh = stored_warehouse(spark, folder, "publish_profit_view", raw=False, marts=[DIM_PRODUCT, FACT])
     return spark.table(L.publish_profit_view(wh))
 
 
@@ -383,7 +389,7 @@ def ingest_with_overrides(spark, folder):
 def reingest_overwrite(spark, folder):
     """Replace the raw table with exactly the current delivery; returns the table."""
     t = Tables(spark, folder)
-    wh = stored_warehouse(spark, folder, "reingest_overwrite", marts=False)
+    wh = stored_warehouse(spark, folder, "reingest_overwrite", marts=[])
     I.reingest_overwrite(wh, t.order_extract, t.detail_extract, t.extract_headers)
     return wh.raw()
 
@@ -391,16 +397,16 @@ def reingest_overwrite(spark, folder):
 def incremental_file_ingest(spark, folder):
     """Append only files not loaded before, exactly once across reruns; returns the raw table."""
     t = Tables(spark, folder)
-    wh = stored_warehouse(spark, folder, "incremental_file_ingest", marts=False)
+    wh = stored_warehouse(spark, folder, "incremental_file_ingest", marts=[])
     I.incremental_file_ingest(wh, t.order_extract, t.detail_extract, t.extract_headers)
     return wh.raw()
 
 
-def gated_load(spark, folder, warn_only=()):
+def gated_load(spark, folder, warn_only=(), checks=Q.dq_report):
     """The daily job: ingest, check the raw table, and load and publish only if the gate passes."""
     t = Tables(spark, folder)
     wh = stored_warehouse(spark, folder, "gated_load")
-    stages = PL.gated_load(wh, t.order_extract, t.detail_extract, t.extract_headers, warn_only)
+    stages = PL.gated_load(wh, t.order_extract, t.detail_extract, t.extract_headers, warn_only, checks=checks)
     return PL.stage_report(spark, stages)
 
 
@@ -415,8 +421,6 @@ def replay_daily_loads(spark, folder):
     return spark.read.parquet(added).select(*PL.REPLAY_COLUMNS)
 
 
-
-
 # ---- streaming --------------------------------------------------------------------------
 
 

@@ -6,15 +6,20 @@ once however many checks there are. Rows are counted, never removed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import logging
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.schemas import RAW_COLUMNS
 
+_LOG = logging.getLogger(__name__)
+
 CHECK_NAMES = (
     "null_order_id",
     "null_order_date",
@@ -42,23 +47,33 @@ def row_checks(loss_limit: int | Decimal = LOSS_LIMIT, ratio_limit: int | Decima
     }
 
 
-def check_counts(raw: DataFrame, loss_limit=LOSS_LIMIT, ratio_limit=RATIO_LIMIT) -> DataFrame:
+def check_counts(
+    raw: DataFrame, loss_limit=LOSS_LIMIT, ratio_limit=RATIO_LIMIT, key: Sequence[str] = ("order_id",)
+) -> DataFrame:
     """One row with a failing count per check, from a single aggregation.
 
-    The duplicate check counts surplus rows: non-NULL ids minus distinct non-NULL ids.
+    The duplicate check counts surplus rows: those without a NULL in ``key`` minus their distinct keys. With
+    the product in the key, orders of several lines pass.
     """
     aggs = [F.count_if(p).alias(n) for n, p in row_checks(loss_limit, ratio_limit).items()]
-    aggs.append((F.count("order_id") - F.count_distinct("order_id")).alias("duplicate_order_id"))
+    complete = F.count_if(reduce(and_, [F.col(c).isNotNull() for c in key]))
+    aggs.append((complete - F.count_distinct(*key)).alias("duplicate_order_id"))
     return raw.agg(*aggs)
 
 
-def dq_report(raw: DataFrame, loss_limit=LOSS_LIMIT, ratio_limit=RATIO_LIMIT) -> DataFrame:
+def dq_report(
+    raw: DataFrame, loss_limit=LOSS_LIMIT, ratio_limit=RATIO_LIMIT, key: Sequence[str] = ("order_id",)
+) -> DataFrame:
     """Six rows ``(check_name, failing_count)``, zeros included; six zeros on empty input."""
-    return check_counts(raw, loss_limit, ratio_limit).unpivot(
+    return check_counts(raw, loss_limit, ratio_limit, key).unpivot(
         [], list(CHECK_NAMES), "check_name", "failing_count"
     )
 
 
+#: Turns the raw table into a report with the columns check_name and failing_count.
+CheckSuite = Callable[[DataFrame], DataFrame]
+
+
 class DataQualityGateError(RuntimeError):
     """Raised when a blocking check fails; carries the failing report rows."""
 
@@ -94,8 +109,10 @@ class GateResult:
 
 
 def evaluate_gate(report: DataFrame, warn_only: Iterable[str] = ()) -> GateResult:
-    """Collect the (six-row) report and decide whether the load may go on."""
-    rows = [(r["check_name"], int(r["failing_count"])) for r in report.collect()]
+    """Collect the report (a row per check), log it, and decide whether the load may go on."""
+    rows = [(r["check_name"], int(r["failing_count"] or 0)) for r in report.collect()]
+    for name, count in rows:
+        _LOG.info("check %s: %d failing", name, count)
     return GateResult(report=rows, warn_only=frozenset(warn_only))
 
 
@@ -104,15 +121,16 @@ def failing_checks(report: DataFrame) -> DataFrame:
     return report.where(F.col("failing_count") > 0)
 
 
-def dq_gate(raw: DataFrame, warn_only: Iterable[str] = (), stop: bool = True) -> DataFrame:
-    """Run the checks and gate on them.
+def dq_gate(
+    raw: DataFrame, warn_only: Iterable[str] = (), stop: bool = True, checks: CheckSuite = dq_report
+) -> DataFrame:
+    """Run the checks and gate on them. ``checks`` may be another suite, or ``dq_report`` with other thresholds.
 
     Returns the failing checks (an empty frame means the gate passes). When
     ``stop`` is true and a check outside ``warn_only`` fails, raises
     :class:`DataQualityGateError` carrying the failing rows instead.
     """
-    report = dq_report(raw)
-    gate = evaluate_gate(report, warn_only)
+    gate = evaluate_gate(checks(raw), warn_only)
     if stop:
         gate.raise_if_blocked()
     spark = raw.sparkSession
@@ -206,16 +224,25 @@ SELECT check_name, failing_count FROM (
 def run_custom_checks(spark: SparkSession, sql_text: str) -> DataFrame:
     """Run a user's own check suite written in Spark SQL over registered views.
 
-    The statement must return a ``failing_count`` column; ``check_name`` is
-    optional and defaults to the row's position.
+    The statement must return a ``failing_count`` column; without a
+    ``check_name`` a check is called ``unnamed``.
     """
     df = spark.sql(sql_text)
     if "failing_count" not in df.columns:
         raise ValueError("a check suite must return a 'failing_count' column")
-    name = F.col("check_name").cast("string") if "check_name" in df.columns else F.lit(None).cast("string")
+    name = F.coalesce(F.col("check_name").cast("string"), F.lit("unnamed")) if "check_name" in df.columns else F.lit("unnamed")
     return df.select(name.alias("check_name"), F.col("failing_count").cast("bigint").alias("failing_count"))
 
 
+def sql_checks(sql_text: str) -> CheckSuite:
+    """A suite for the gate from a Spark SQL statement over a view named raw_orders."""
+    def run(raw: DataFrame) -> DataFrame:
+        raw.createOrReplaceTempView("raw_orders")
+        return run_custom_checks(raw.sparkSession, sql_text)
+
+    return run
+
+
 def _checks_sql(source: str) -> str:
     return f"""
 SELECT 'null_order_id' AS check_name, COUNT(*) FILTER (WHERE order_id IS NULL) AS failing_count FROM {source}

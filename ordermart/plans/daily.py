@@ -8,14 +8,14 @@ share nothing but those tables, so a rerun picks up where a failure left off.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.conform import conform_extracts
 from ordermart.operators.profiling import pending_fact_rows
-from ordermart.operators.quality import CHECK_NAMES, dq_report, evaluate_gate
+from ordermart.operators.quality import CHECK_NAMES, CheckSuite, dq_report, evaluate_gate
 from ordermart.plans.ingest import ingest_extracts
 from ordermart.plans.loads import load_star, publish_profit_view
 from ordermart.plans.warehouse import FACT, Warehouse
@@ -26,9 +26,12 @@ STAGES = ("ingest", "dq", "dim_date", "dim_product", "fct_orders", "publish")
 
 @dataclass
 class StageResult:
+    """What a stage did; the 'dq' stage also carries the failing count of every check."""
+
     stage: str
     status: str
     rows: int
+    checks: list[tuple[str, int]] = field(default_factory=list)
 
 
 def stage_report(spark: SparkSession, stages: list[StageResult]) -> DataFrame:
@@ -44,21 +47,23 @@ def gated_load(
     headers: DataFrame,
     warn_only: Iterable[str] = (),
     overrides: Mapping[str, str | None] | None = None,
+    checks: CheckSuite = dq_report,
 ) -> list[StageResult]:
     """Ingest the delivery, check the whole raw table, and load only if the gate passes.
 
     Returns one result per stage in order. A blocking failure marks 'dq' as
-    failed and every later stage as skipped.
+    failed and every later stage as skipped. ``checks`` may be another suite
+    (``quality.sql_checks``), or ``dq_report`` with other thresholds.
     """
     out = []
     ingest = ingest_extracts(wh, orders, details, headers, overrides)
     out.append(StageResult("ingest", "done", ingest.rows))
-    gate = evaluate_gate(dq_report(wh.raw()), warn_only)
+    gate = evaluate_gate(checks(wh.raw()), warn_only)
     if not gate.passed:
-        out.append(StageResult("dq", "failed", len(gate.failing)))
+        out.append(StageResult("dq", "failed", len(gate.failing), gate.report))
         out.extend(StageResult(s, "skipped", 0) for s in STAGES[2:])
         return out
-    out.append(StageResult("dq", "done", len(gate.failing)))
+    out.append(StageResult("dq", "done", len(gate.failing), gate.report))
     for load in load_star(wh):
         out.append(StageResult(load.table_name, "done", load.rows_added))
     publish_profit_view(wh)

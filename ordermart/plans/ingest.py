@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.conform import conform_extracts
+from ordermart.operators.headers import header_collisions
 from ordermart.plans.warehouse import RawLoad, Warehouse
 from ordermart.sources.csv_files import read_csv_extracts
 
@@ -40,9 +41,9 @@ def _file_names(*extracts: DataFrame) -> DataFrame:
     return names.distinct()
 
 
-def _quarantined(batch) -> DataFrame:
-    """Names of the files left out for colliding headers."""
-    return batch.quarantined.select("file_name").distinct()
+def _colliding(files: DataFrame, headers: DataFrame, overrides: Mapping[str, str | None] | None) -> DataFrame:
+    """Those of ``files`` that cannot load because their headers collide."""
+    return files.join(header_collisions(headers, overrides).select("file_name"), "file_name", "left_semi")
 
 
 def ingest_extracts(
@@ -53,10 +54,15 @@ def ingest_extracts(
     overrides: Mapping[str, str | None] | None = None,
     replace: bool = False,
 ) -> IngestResult:
-    """Append (or with ``replace``, overwrite) the raw rows a delivery gives."""
-    batch = conform_extracts(orders, details, headers, overrides)
-    load = wh.append_raw(batch.rows, files=_file_names(orders, details), replace=replace)
-    return IngestResult(load, _quarantined(batch))
+    """Append (or with ``replace``, overwrite) the raw rows a delivery gives.
+
+    Files left out for colliding headers don't count as loaded.
+    """
+    files = _file_names(orders, details)
+    colliding = _colliding(files, headers, overrides)
+    rows = conform_extracts(orders, details, headers, overrides).rows
+    load = wh.append_raw(rows, files=files.join(colliding, "file_name", "left_anti"), replace=replace)
+    return IngestResult(load, colliding)
 
 
 def ingest_csv_folder(
@@ -106,15 +112,19 @@ def incremental_file_ingest(
 ) -> IngestResult:
     """Load every file not loaded before as one batch; pairs form only within the batch.
 
+    Files whose headers collide wait, on a written list, until a run whose ``overrides`` resolve them.
+
     The batch's file list is written beside its raw rows, and one log entry
     makes both visible together. The load id depends only on the file set, so
     a run that stopped before committing is redone over the same partition;
     files already committed are skipped, so a second run appends nothing.
     """
-    pending = pending_files(wh, orders, details)
+    delivered = pending_files(wh, orders, details)
+    left_out = wh.write_left_out(_colliding(delivered, headers, overrides))
+    pending = delivered.join(left_out, "file_name", "left_anti")
     load_id = batch_load_id(pending)
     if load_id is None:
-        return IngestResult(None, wh.spark.createDataFrame([], "file_name string"))
+        return IngestResult(None, left_out)
     # The batch's file list is written once and the batch is read through it,
     # so the rows and the recorded files cannot disagree.
     keep = wh.write_load_files(load_id, pending)
@@ -125,5 +135,5 @@ def incremental_file_ingest(
         overrides,
     )
     load = wh.append_raw(batch.rows, load_id=load_id)
-    return IngestResult(load, _quarantined(batch))
+    return IngestResult(load, left_out)
 

@@ -28,15 +28,12 @@ PROFIT_VIEW = "v_profit_by_subcategory"
 MART_SCHEMAS = {DIM_DATE: DATE_DIM_SCHEMA, DIM_PRODUCT: PRODUCT_DIM_SCHEMA, FACT: FACT_SCHEMA}
 MART_KEYS = {DIM_DATE: "date_key", DIM_PRODUCT: "product_key", FACT: "order_key"}
 
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("load_id", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("committed_at", T.TimestampType()),
-        T.StructField("source", T.StringType()),
-    ]
-)
+#: Small append-only logs and their columns; ``entry`` numbers the entries of each in the order they were written.
+LOGS = {
+    "_raw_loads": "load_id string, kind string, rows bigint, source string, entry bigint",
+    "_key_marks": "table_name string, high bigint, entry bigint",
+    "_star_marks": "through bigint, entry bigint",
+}
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -107,12 +104,10 @@ class Warehouse:
         Read from the key marks the loads leave, so the key column need not be
         scanned; without a mark (a table filled another way) it is scanned once.
         """
-        path = self.path("_key_marks")
-        if path_exists(self.spark, path):
-            marks = self.spark.read.schema("table_name string, high bigint, marked_at timestamp").parquet(path)
-            last = marks.where(F.col("table_name") == name).orderBy(F.desc("marked_at")).select("high").first()
-            if last is not None:
-                return int(last["high"])
+        marks = self._log("_key_marks").where(F.col("table_name") == name)
+        last = marks.orderBy(F.desc("entry")).select("high").first()
+        if last is not None:
+            return int(last["high"])
         value = self.table(name).agg(F.max(MART_KEYS[name])).first()[0]
         return int(value) if value is not None else 0
 
@@ -121,29 +116,32 @@ class Warehouse:
 
         A write that fails after the mark leaves unused keys, never reused ones.
         """
-        entry = self.spark.createDataFrame([(name, start + count)], "table_name string, high bigint").withColumn(
-            "marked_at", F.current_timestamp()
-        )
-        entry.coalesce(1).write.mode("append").parquet(self.path("_key_marks"))
+        self._add_entry("_key_marks", name, start + count)
 
     def count(self, name: str) -> int:
         return self.table(name).count()
 
-    # ---- raw table ----------------------------------------------------------------
+    # ---- logs -----------------------------------------------------------------------
+
+    def _log(self, name: str) -> DataFrame:
+        """All entries of a log; none if nothing was written yet."""
+        if not path_exists(self.spark, self.path(name)):
+            return self.spark.createDataFrame([], LOGS[name])
+        return self.spark.read.schema(LOGS[name]).parquet(self.path(name))
 
-    def _log(self) -> DataFrame:
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.path("_raw_loads"))
+    def _add_entry(self, name: str, *values: object) -> None:
+        """Append an entry to a log under the next number, so that order never depends on a clock."""
+        last = self._log(name).agg(F.max("entry")).first()[0] or 0
+        entry = self.spark.createDataFrame([(*values, last + 1)], LOGS[name])
+        entry.coalesce(1).write.mode("append").parquet(self.path(name))
 
-    def _log_exists(self) -> bool:
-        return path_exists(self.spark, self.path("_raw_loads"))
+    # ---- raw table ----------------------------------------------------------------
 
     def committed_loads(self) -> DataFrame:
         """Visible loads: every entry since the latest overwrite (the log is small)."""
-        if not self._log_exists():
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-        log = self._log()
-        last = log.where(F.col("kind") == "overwrite").agg(F.max("committed_at")).first()[0]
-        return log if last is None else log.where(F.col("committed_at") >= F.lit(last))
+        log = self._log("_raw_loads")
+        last = log.where(F.col("kind") == "overwrite").agg(F.max("entry")).first()[0]
+        return log if last is None else log.where(F.col("entry") >= last)
 
     def loaded_files(self) -> DataFrame:
         """Delivered file names covered by a visible load (read from each load's file list)."""
@@ -154,18 +152,24 @@ class Warehouse:
         committed = self.committed_loads().select("load_id").distinct()
         return listed.join(committed, "load_id", "left_semi").select("file_name").distinct()
 
-    def latest_commit(self):
-        """Commit time of the newest visible load, or None."""
-        return self.committed_loads().agg(F.max("committed_at")).first()[0]
+    def write_left_out(self, files: DataFrame) -> DataFrame:
+        """Write which delivered files wait for header overrides, in place of the last such list; returns it read back."""
+        path = self.path("_files_left_out")
+        files.select("file_name").distinct().write.mode("overwrite").parquet(path)
+        return self.spark.read.schema("file_name string").parquet(path)
+
+    def latest_commit(self) -> int | None:
+        """Log entry of the newest visible load, or None."""
+        return self.committed_loads().agg(F.max("entry")).first()[0]
 
-    def raw(self, committed_after=None) -> DataFrame:
+    def raw(self, committed_after: int | None = None) -> DataFrame:
         """The raw table: rows of every visible load, repeats kept.
 
-        With ``committed_after`` only loads committed later than that time.
+        With ``committed_after`` only loads behind that log entry.
         """
         loads = self.committed_loads()
         if committed_after is not None:
-            loads = loads.where(F.col("committed_at") > F.lit(committed_after))
+            loads = loads.where(F.col("entry") > committed_after)
         entries = {(r["load_id"], r["source"]) for r in loads.select("load_id", "source").distinct().collect()}
         own = sorted(f"{self.path('raw_orders')}/load_id={i}" for i, src in entries if src is None)
         attached = sorted(src for _, src in entries if src is not None)
@@ -210,7 +214,7 @@ class Warehouse:
         n = int(obs.get["rows"])
         if files is not None:
             self.write_load_files(load_id, files)
-        self._commit(load_id, "overwrite" if replace else "append", n)
+        self._add_entry("_raw_loads", load_id, "overwrite" if replace else "append", n, None)
         return RawLoad(load_id, n)
 
     def write_load_files(self, load_id: str, files: DataFrame) -> DataFrame:
@@ -219,42 +223,29 @@ class Warehouse:
         files.select("file_name").distinct().write.mode("overwrite").parquet(path)
         return self.spark.read.schema("file_name string").parquet(path)
 
-    def _commit(self, load_id: str, kind: str, rows: int, source: str | None = None) -> None:
-        entry = self.spark.createDataFrame(
-            [(load_id, kind, rows)], "load_id string, kind string, rows bigint"
-        ).select("*", F.current_timestamp().alias("committed_at"), F.lit(source).cast("string").alias("source"))
-        entry.coalesce(1).write.mode("append").parquet(self.path("_raw_loads"))
-
     def attach_raw(self, path: str, load_id: str = "attached") -> RawLoad:
         """Make existing raw Parquet data at ``path`` part of the raw table, without copying it.
 
         The data is only read, never rewritten, so ``path`` may be read-only.
         """
         n = self.spark.read.schema(RAW_SCHEMA).parquet(path).count()
-        self._commit(load_id, "attach", n, source=path)
+        self._add_entry("_raw_loads", load_id, "attach", n, path)
         return RawLoad(load_id, n)
 
     # ---- star-load mark ----------------------------------------------------------------
 
-    def star_mark(self):
-        """Commit time of the newest raw load a complete star load has processed, or None.
+    def star_mark(self) -> int | None:
+        """Log entry of the newest raw load a complete star load has processed, or None.
 
         Every raw row of an earlier load is already reflected in the marts (both
         loads are idempotent), so the next star load may read only later loads.
         """
-        path = self.path("_star_marks")
-        if not path_exists(self.spark, path):
-            return None
-        marks = self.spark.read.schema("through timestamp, marked_at timestamp").parquet(path)
-        last = marks.orderBy(F.desc("marked_at")).select("through").first()
+        last = self._log("_star_marks").orderBy(F.desc("entry")).select("through").first()
         return None if last is None else last["through"]
 
-    def set_star_mark(self, through) -> None:
+    def set_star_mark(self, through: int | None) -> None:
         """Record the star load's progress; None makes the next load read the whole raw table."""
-        entry = self.spark.createDataFrame([(through,)], "through timestamp").withColumn(
-            "marked_at", F.current_timestamp()
-        )
-        entry.coalesce(1).write.mode("append").parquet(self.path("_star_marks"))
+        self._add_entry("_star_marks", through)
 
     # ---- seeding --------------------------------------------------------------------
 

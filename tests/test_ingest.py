@@ -111,11 +111,12 @@ def test_incremental_ingest_resumes_after_a_stop(spark):
     I.incremental_file_ingest(wh, early[0], early[1], h)
     # A run that wrote its raw rows but stopped before committing them.
     stopped = conform_extracts(o, d, h).rows
-    stopped.write.parquet(f"{wh.path('raw_orders')}/load_id={I.batch_load_id(I.pending_files(wh, o, d))}")
+    colliding = header_collisions(h).select("file_name").distinct()
+    loadable = I.pending_files(wh, o, d).join(colliding, "file_name", "left_anti")
+    stopped.write.parquet(f"{wh.path('raw_orders')}/load_id={I.batch_load_id(loadable)}")
     assert wh.raw().count() == seed + conform_extracts(*early, h).rows.count()
     I.incremental_file_ingest(wh, o, d, h)
-    keep = I.pending_files(wh, o, d)
-    assert keep.count() == 0
+    assert I.pending_files(wh, o, d).join(colliding, "file_name", "left_anti").count() == 0
     expected = seed + conform_extracts(*early, h).rows.count()
     rest_o = o.where(~o.file_name.isin(days[:3]))
     rest_d = d.where(~d.file_name.isin([x.replace("orders", "details") for x in days[:3]]))
@@ -123,6 +124,32 @@ def test_incremental_ingest_resumes_after_a_stop(spark):
     assert wh.raw().count() == expected
 
 
+def test_colliding_file_waits_for_overrides(spark):
+    # made-up files for the test: the second one names the amount twice
+    details = spark.createDataFrame(
+        [(f, 1, None, "B-1", "5", "1", "2", "P-1", "Toys", "Kites") for f in ("details_20250601_001_1.csv", "details_20250601_002_1.csv")],
+        read_table(spark, folder("odd"), "detail_extract").schema)
+    orders = spark.createDataFrame(
+        [("orders_20250601_001_1.csv", 1, None, "B-1", "2025-06-01", "c", "East", "s", "t")],
+        read_table(spark, folder("odd"), "order_extract").schema)
+    names = {
+        "orders_20250601_001_1.csv": ["Order ID", "Order Date"],
+        "details_20250601_001_1.csv": ["Order ID", "Amount", "Profit"],
+        "details_20250601_002_1.csv": ["Order ID", "Amount", "Sales"],
+    }
+    headers = spark.createDataFrame(
+        [(f, i + 1, x) for f, found in names.items() for i, x in enumerate(found)], "file_name string, position int, header string")
+    wh = _warehouse(spark, seeded=False)
+    assert [r[0] for r in I.incremental_file_ingest(wh, orders, details, headers).quarantined.collect()] == ["details_20250601_002_1.csv"]
+    assert wh.raw().count() == 1
+    again = I.incremental_file_ingest(wh, orders, details, headers)
+    assert again.load is None and again.quarantined.count() == 1
+    resolved = I.incremental_file_ingest(wh, orders, details, headers, {"sales": "profit"})
+    assert resolved.load is not None and resolved.quarantined.count() == 0
+    assert I.pending_files(wh, orders, details).count() == 0
+    assert sorted(r["entry"] for r in wh.committed_loads().collect()) == [1, 2]
+
+
 def test_reingest_overwrite_replaces_the_table(spark):
     o, d, h = _tables(spark, folder("sf0.001"))
     wh = _warehouse(spark)

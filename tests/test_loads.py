@@ -7,6 +7,7 @@ import pytest
 from ordermart import jobs
 from ordermart.operators import star as ST
 from ordermart.plans import loads
+from ordermart.plans.warehouse import FACT
 from tests.conftest import assert_same, duck, folder, rows_of, sql_rows
 
 CASES = {
@@ -45,10 +46,16 @@ def test_publish_view_reads_current_tables(spark):
     assert_same(view, rows_of(jobs.profit_by_subcategory(spark, path)))
 
 
-def _natural(df, products):
-    """Fact rows by natural values (product id instead of key), without order keys."""
-    from pyspark.sql import functions as F
+def test_rebuild_empties_filled_marts(spark):
+    path = folder("odd")
+    wh = jobs.stored_warehouse(spark, path, "rebuild-test")
+    loads.rebuild_star(wh)
+    assert_same(rows_of(wh.table(FACT)), sql_rows(duck(path), ST.REBUILD_STAR_SQL))
+
 
-    cols = ["order_id", "order_date", "customer_id", "region", "amount", "profit", "quantity"]
-    return rows_of(df.join(products.select("product_key", "product_id"), "product_key", "left")
-                   .select(*cols, F.col("product_id")))
+def test_rerun_completes_a_load_that_stopped_after_a_dimension(spark):
+    path = folder("odd")
+    wh = jobs.stored_warehouse(spark, path, "stopped-load-test")
+    loads.load_dim_date(wh)
+    loads.load_star(wh)
+    assert_same(rows_of(wh.table(FACT)), sql_rows(duck(path), ST.LOAD_FACT_ORDERS_SQL))

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from ordermart import jobs
-from ordermart.operators.quality import CHECK_NAMES
+from ordermart.operators.quality import CHECK_NAMES, sql_checks
 from ordermart.plans import daily as PL
 from ordermart.plans.warehouse import DIM_DATE, DIM_PRODUCT, FACT, PROFIT_VIEW, Warehouse
 from ordermart.session import scratch_path
@@ -30,6 +30,7 @@ def test_blocked_run_keeps_raw_rows_and_leaves_marts(spark):
     stages = PL.gated_load(wh, *_extracts(spark, path))
     assert [s.stage for s in stages] == list(PL.STAGES)
     assert stages[1].status == "failed" and all(s.status == "skipped" for s in stages[2:])
+    assert [name for name, _ in stages[1].checks] == list(CHECK_NAMES)
     assert wh.raw().count() == raw_before + stages[0].rows
     assert {n: wh.count(n) for n in before} == before
     assert not spark.catalog.tableExists(f"{wh.database}.{PROFIT_VIEW}")
@@ -44,6 +45,14 @@ def test_open_gate_loads_and_publishes(spark):
     assert spark.table(wh.qualified(PROFIT_VIEW)).count() > 0
 
 
+def test_own_check_suite_decides_the_daily_load(spark):
+    path = folder("odd")
+    wh = jobs.stored_warehouse(spark, path, "gated-suite")
+    suite = sql_checks("SELECT 'no_rows' AS check_name, if(count(*) = 0, 1, 0) AS failing_count FROM raw_orders")
+    stages = PL.gated_load(wh, *_extracts(spark, path), checks=suite)
+    assert stages[1].checks == [("no_rows", 0)] and stages[-1].status == "done"
+
+
 def test_replay_in_one_pass_equals_day_by_day_run(spark):
     path = folder("sf0.01")
     days = sorted({r[0] for r in read_table(spark, path, "order_extract")

@@ -61,6 +61,20 @@ def test_gate_stops_on_blocking_checks_only(spark):
     assert Q.dq_gate(raw, warn_only=failing).count() == len(failing)
 
 
+def test_gate_takes_other_suites_and_settings(spark):
+    raw = read_table(spark, folder("odd"), "raw_orders")
+    one = Q.sql_checks("SELECT count_if(region = 'Nowhere') AS failing_count FROM raw_orders")
+    assert Q.dq_gate(raw, checks=one).count() == 0
+    bad = Q.sql_checks("SELECT 'any_row' AS check_name, count(*) AS failing_count FROM raw_orders")
+    with pytest.raises(Q.DataQualityGateError, match="any_row"):
+        Q.dq_gate(raw, checks=bad)
+    report = dict(map(tuple, Q.dq_report(raw, loss_limit=-10**9, key=("order_id", "product_id")).collect()))
+    expected = duck(folder("odd")).execute(
+        "SELECT count(*) - count(DISTINCT (order_id, product_id)) FROM raw_orders "
+        "WHERE order_id IS NOT NULL AND product_id IS NOT NULL").fetchone()[0]
+    assert report["negative_profit"] == 0 and report["duplicate_order_id"] == expected
+
+
 def test_threshold_sweep_never_rises_away_from_zero(spark):
     rows = jobs.dq_threshold_sweep(spark, folder("sf0.01")).collect()
     loss = [r["failing_count"] for r in sorted((r for r in rows if r[0] == "negative_profit"), key=lambda r: -r[1])]
