@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,10 @@ from ordermart.llm.words import WordHashes, mix, shingle_set
 from ordermart.session import scratch_path
 from ordermart.sources.tables import read_table
 
-#: Two documents are linked from this Jaccard similarity of their shingle sets on, in percent.
+#: Two documents are linked from this Jaccard similarity of their shingle sets on, in percent, if the caller names no other.
 SIMILAR_PERCENT = 85
-#: A band holds the minima and maxima of three permutations. Two documents at the
-#: threshold share none of the 32 bands with a probability of 3 in 10 million.
+#: A band holds the minima and maxima of three permutations. Two documents that are 80 percent alike
+#: share none of the 32 bands with a probability of 6 in 100,000, and at 85 percent 3 in 10 million.
 BANDS, PERMUTATIONS_PER_BAND = 32, 3
 #: Documents compared with one other document by a task before the rest go to another task.
 GROUP = 256
@@ -70,7 +71,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["doc_id", "n_shingles", "set_sum", "set_mix", "bands"])
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similar(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted so that each head comes before its members, the members that are similar to it."""
     hashes = WordHashes()
     head, head_set = None, np.empty(0, np.uint64)
@@ -85,13 +86,13 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             own = shingle_set(texts[i].as_py(), hashes)
             common = len(np.intersect1d(own, head_set, assume_unique=True))
-            if 100 * common >= SIMILAR_PERCENT * (len(own) + len(head_set) - common):
+            if 100 * common >= percent * (len(own) + len(head_set) - common):
                 found[0].append(doc)
                 found[1].append(this)
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["a", "b"])
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (doc, head) whose full shingle sets are similar enough, as links (a, b).
 
     A head with many members is sent to several tasks, each with a part of them.
@@ -105,7 +106,7 @@ def _confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         .repartition("head", "task")
         .sortWithinPartitions("head", "task", F.col("doc") != F.col("head"))
         .select("head", "doc", "text")
-        .mapInArrow(_similar, "a long, b long")
+        .mapInArrow(partial(_similar, percent), "a long, b long")
     )
 
 
@@ -118,7 +119,7 @@ def _undecided(shared: DataFrame, links: DataFrame) -> DataFrame:
     return rows.join(bands.where("x <> y").select("band", "head"), "band").checkpoint()
 
 
-def _links_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _links_within(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links that connect the similar documents of each task, from rows sorted by task."""
     hashes = WordHashes()
     task, docs, sets = None, [], []
@@ -127,7 +128,7 @@ def _links_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         rows = zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True) if batch else [(None, None, None)]
         for this, doc, text in rows:
             if this != task:
-                found += connect(docs, sets)
+                found += connect(docs, sets, percent)
                 task, docs, sets = this, [], []
             if this is not None:
                 docs.append(doc)
@@ -136,7 +137,7 @@ def _links_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
-def connect(docs: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def connect(docs: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Pairs that connect all similar documents: a link to an earlier one for each component that a document joins.
 
     Sizes of intersections are a product of the matrix that says which document has which shingle.
@@ -157,7 +158,7 @@ def connect(docs: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
         has = np.zeros((len(docs), 8192), np.float32)
         has[row[a:b], column[a:b] - at] = 1
         common += has @ has.T
-    similar = 100 * common >= SIMILAR_PERCENT * (sizes[:, None] + sizes - common)
+    similar = 100 * common >= percent * (sizes[:, None] + sizes - common)
     links, component = [], np.arange(len(docs))
     for i in range(1, len(docs)):
         for j in np.flatnonzero(similar[i, :i]):
@@ -167,7 +168,7 @@ def connect(docs: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return links
 
 
-def _compare_rest(shared: DataFrame, docs: DataFrame) -> DataFrame:
+def _compare_rest(shared: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Links between documents of undecided bands that are in different components so far.
 
     Bands that share documents are taken together. In each such set, the documents outside its largest component
@@ -188,12 +189,13 @@ def _compare_rest(shared: DataFrame, docs: DataFrame) -> DataFrame:
     tasks = one.union(other).distinct().select("doc", F.concat_ws(" ", "set", "x", "y").alias("task"))
     texts = docs.select(F.col("doc_id").alias("doc"), "text").join(tasks.hint("shuffle_hash"), "doc")
     return texts.repartition("task").sortWithinPartitions("task", "doc").select("task", "doc", "text").mapInArrow(
-        _links_within, "a long, b long")
+        partial(_links_within, percent), "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Group the documents of ``docs`` (doc_id, text) that chains of similar pairs connect.
 
+    A pair is similar if its shingle sets are at least ``percent`` percent alike.
     Documents with equal shingle sets form a class, and one of each class goes on.
     Those that share a band are candidates. In each band all others are compared with
     the first one. In bands that this doesn't connect, the documents outside the largest
@@ -220,8 +222,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     heads = bands.groupBy("band").agg(F.min("doc").alias("head"), F.max("doc").alias("top")).where("head < top").drop("top")
     shared = bands.join(heads, "band").where("doc <> head").select("band", "doc", "head").checkpoint()
-    links = _confirm(shared.select("doc", "head").distinct(), docs).checkpoint()
-    links = links.union(_compare_rest(_undecided(shared, links), docs)).checkpoint()
+    links = _confirm(shared.select("doc", "head").distinct(), docs, percent).checkpoint()
+    links = links.union(_compare_rest(_undecided(shared, links), docs, percent)).checkpoint()
     groups = connected_components(links).select(F.col("id").alias("first"), "component_id")
     grouped = classes.join(groups, "first", "left").select(*equal, F.coalesce("component_id", "first").alias("component_id"))
     found = signed.select("doc_id", *equal).join(grouped, equal, "left")
@@ -231,12 +233,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``docs``, with all its columns, with one document of each group: the one with the smallest doc_id."""
-    dropped = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
+    dropped = near_duplicate_groups(docs, percent).where("not kept").select("doc_id").distinct()
     return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents whose sets of five-word shingles are at least 85 percent alike, through any chain of links."""
-    return near_duplicate_groups(read_table(spark, folder, "documents"))
+    return near_duplicate_groups(read_table(spark, folder, "documents"), percent=85)

@@ -19,8 +19,8 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
 
 
-def brute(rows):
-    """The smallest id that each document reaches over pairs of at least 85 percent similarity."""
+def brute(rows, percent=85):
+    """The smallest id that each document reaches over pairs of at least ``percent`` percent similarity."""
     sets = {i: shingles(text) for i, text in rows}
     group = {i: i for i in sets}
 
@@ -31,9 +31,9 @@ def brute(rows):
 
     for a, b in itertools.combinations(sorted(sets), 2):
         x, y = sets[a], sets[b]
-        if x and y and min(len(x), len(y)) * 100 >= 85 * max(len(x), len(y)):
+        if x and y and min(len(x), len(y)) * 100 >= percent * max(len(x), len(y)):
             common = len(x & y)
-            if 100 * common >= 85 * (len(x) + len(y) - common):
+            if 100 * common >= percent * (len(x) + len(y) - common):
                 a, b = sorted((top(a), top(b)))
                 group[b] = a
     return {i: (len(sets[i]), top(i)) for i in sets}
@@ -48,6 +48,12 @@ def test_stored_documents_match_all_pairs(spark):
     assert told(near_duplicate_groups(docs)) == brute([(r.doc_id, r.text) for r in docs.collect()])
 
 
+def test_similarity_is_a_parameter(spark):
+    docs = spark.read.parquet(os.path.join(DATA_DIR, "sf0.01", "documents.parquet"))
+    wanted = brute([(r.doc_id, r.text) for r in docs.collect()], 80)
+    assert told(near_duplicate_groups(docs, percent=80)) == wanted
+
+
 def test_chains_and_large_groups_match_all_pairs(documents):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(3000)]
