@@ -4,34 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm.words import mix
 from ordermart.sources.tables import read_table
 
 #: A passage is a copy of an item if at most this share of the item's characters has to be edited.
 EDITS = 0.2
 #: Items with fewer words are no evidence: they stand in many texts by chance.
 LEAST_WORDS = 5
-#: Longest words of an item from which windows start; from the fifth on only those of six letters or more.
-ANCHORS = 8
-#: Random walks, samples of each walk, and characters in a sample.
-WALKS, SAMPLES, SAMPLE = 4, 4, 4
-#: Lengths of walks. An item's window takes the longest that fits the item; a step moves on half the time.
-STEPS = (32, 64, 128, 256, 512)
+#: At least this share of the copies with random edits, up to EDITS, is to be found.
+RECALL = 0.99
+#: Characters in the runs that a copy and its item are matched by. Items of fewer than SHORT characters have too few runs
+#: that edits leave whole, and are matched by shorter ones.
+RUN, SHORT_RUN, SHORT = 5, 3, 80
+#: Share of an item's runs that are looked for, those rarest in the benchmark, and the share of them that a copy has at least.
+RARE, SHARE = 0.5, 0.2
+#: Runs are hashed to so many bits.
+BITS = 20
+#: Bytes of benchmark text searched for at once, and of documents; matches counted at once.
+PART_BYTES, TEXT_BYTES, MATCHES = 1 << 20, 1 << 16, 1 << 21
 #: Bytes of benchmark text that tasks hold at a time; a larger benchmark takes several passes.
 BLOCK_BYTES = 16 << 20
 
-_RANDOM = np.random.default_rng(7)
-_MOVES = _RANDOM.integers(0, 2, (WALKS, STEPS[-1], 256), np.int64)
-_PLACES = np.array([[[_RANDOM.choice(steps * 3 // 4, SAMPLE, replace=False) for _ in range(SAMPLES)]
-                     for steps in STEPS] for _ in range(WALKS)])
-_FACTORS = _RANDOM.integers(0, 1 << 63, SAMPLE, np.uint64) | np.uint64(1)
 _SPACES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 
@@ -40,27 +39,17 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8", "replace").translate(_SPACES).split()
 
 
-def window_keys(text: bytes, starts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Keys of the windows of ``text`` from ``starts`` on, by window, length of walk, and sample.
-
-    A walk writes down the character it stands on and moves on or not, by a random choice for
-    each step and character. Walks over two strings that differ by an edit soon fall into step again, so few
-    of the characters written down differ, and a sample of them often agrees.
-    """
-    chars = np.frombuffer(text + bytes(STEPS[-1]), np.uint8)
-    keys = np.empty((len(starts), len(STEPS), WALKS * SAMPLES), np.uint64)
-    seen = np.empty((STEPS[-1], len(starts)), np.uint8)
-    for walk in range(WALKS):
-        at = starts.copy()
-        for step in range(STEPS[-1]):
-            seen[step] = here = chars[at]
-            at += _MOVES[walk, step][here]
-        for i in range(len(STEPS)):
-            for k, places in enumerate(_PLACES[walk, i]):
-                n = walk * SAMPLES + k
-                sampled = (seen[places].astype(np.uint64) * _FACTORS[:, None]).sum(axis=0, dtype=np.uint64)
-                keys[:, i, n] = mix(sampled + words + np.uint64(i * WALKS * SAMPLES + n))
-    return keys
+def runs_of(text: bytes, size: int) -> np.ndarray:
+    """The hashed run of ``size`` characters at each place of a text."""
+    chars = np.frombuffer(text, np.uint8)
+    many = max(0, len(chars) - size + 1)
+    runs = np.zeros(many, np.uint64)
+    for i in range(size):
+        runs <<= np.uint64(8)
+        runs |= chars[i:i + many]
+    runs *= np.uint64(0x9E3779B97F4A7C15)
+    runs >>= np.uint64(64 - BITS)
+    return runs.view(np.int64)
 
 
 def least_edits(item: bytes, text: bytes) -> int:
@@ -85,82 +74,100 @@ def least_edits(item: bytes, text: bytes) -> int:
     return least
 
 
+class _Part:
+    """The runs of some benchmark items, with their places.
+
+    A run that stands at place t of a text and at place o of an item puts the item's start at t - o. Edits
+    move these starts by EDITS of the item's length at most, so all runs that a copy kept fall into two neighbouring
+    bins of that width. Each item has its own bins, one after the other.
+    """
+
+    def __init__(self, texts: list[bytes], size: int):
+        self.size = size
+        self.lengths = np.array([len(t) for t in texts])
+        self.edits = (EDITS * self.lengths).astype(int)
+        self.shifts = np.array([max(3, int(k).bit_length()) for k in self.edits])
+        self.overlap = int((self.lengths + self.edits).max())
+        self.chunk = max(TEXT_BYTES, 4 * self.overlap)
+        bins = (self.chunk + self.lengths >> self.shifts) + 2
+        self.firsts = np.cumsum(bins) - bins
+        runs = [runs_of(t, size) for t in texts]
+        if size == RUN:
+            often = np.bincount(np.concatenate(runs), minlength=1 << BITS)
+            places = [np.lexsort((r, often[r]))[:int(np.ceil(RARE * len(r)))] for r in runs]
+            least = np.ceil([SHARE * len(p) for p in places])
+        else:  # an edit changes as many runs as they have characters, and the others stay
+            places = [np.arange(len(r)) for r in runs]
+            least = self.lengths - size + 1 - size * self.edits
+        self.least = np.repeat(np.maximum(1, least).astype(np.int64), bins)
+        self.least[self.firsts + bins - 1] = np.iinfo(np.int64).max
+        item = np.repeat(np.arange(len(texts)), [len(p) for p in places])
+        every = np.concatenate([r[p] for r, p in zip(runs, places, strict=True)])
+        place = np.concatenate(places)
+        order = np.argsort(every, kind="stable")
+        item, place = item[order], place[order]
+        self.many = np.bincount(every, minlength=1 << BITS).astype(np.int32)
+        self.begin = (np.cumsum(self.many) - self.many).astype(np.int32)
+        self.start = (self.lengths[item] - place).astype(np.int32)
+        self.shift, self.first = self.shifts[item].astype(np.int32), self.firsts[item].astype(np.int32)
+
+    def candidates(self, text: bytes) -> Iterator[tuple[int, int, int]]:
+        """Items, and the part of ``text``, from and to, that may hold a copy of each."""
+        runs = runs_of(text, self.size)
+        for at in range(0, max(1, len(runs) - self.overlap), self.chunk - self.overlap):
+            here = runs[at:at + self.chunk]
+            many = self.many[here]
+            places = np.flatnonzero(many)
+            many, begin = many[places], self.begin[here[places]]
+            total = np.cumsum(many, dtype=np.int64)
+            counts = np.zeros(len(self.least), np.int64)
+            cuts = np.searchsorted(total, np.arange(0, int(total[-1]) if len(total) else 0, MATCHES))
+            for a, b in pairwise([*cuts, len(places)]):
+                before = total[a:b] - many[a:b]
+                each = np.repeat((begin[a:b] - (before - before[:1])).astype(np.int32), many[a:b])
+                each += np.arange(len(each), dtype=np.int32)
+                bins = np.repeat(places[a:b].astype(np.int32), many[a:b])
+                bins += self.start[each]
+                bins >>= self.shift[each]
+                bins += self.first[each]
+                counts += np.bincount(bins, minlength=len(counts))
+            counts[:-1] += counts[1:]
+            for n in np.flatnonzero(counts >= self.least):
+                item = int(np.searchsorted(self.firsts, n, "right")) - 1
+                length, edits, shift = int(self.lengths[item]), int(self.edits[item]), int(self.shifts[item])
+                start = at + (int(n - self.firsts[item]) << shift) - length
+                yield item, start - edits, start + (2 << shift) + length + edits
+
+
 class _Index:
-    """The windows of benchmark items by key."""
+    """Benchmark items in parts that are searched for one after the other."""
 
     def __init__(self, items: tuple[tuple[int, str], ...]):
-        self.ids, self.texts, self.anchors = [], [], set()
-        starts, words, sizes, owner, buffer = [], [], [], [], bytearray()
-        for item_id, text in items:
-            found = words_of(text)
-            if len(found) < LEAST_WORDS:
-                continue
-            whole = b" ".join(found)
-            ends = np.cumsum([len(w) + 1 for w in found])
-            first = [int(e) - len(w) - 1 for e, w in zip(ends, found, strict=True)]
-            fitting = [i for i in range(len(found)) if len(whole) - first[i] >= STEPS[0] // 2] or [0]
-            longest = sorted(fitting, key=lambda i: -len(found[i]))[:ANCHORS]
-            for i in [i for n, i in enumerate(longest) if n < 4 or len(found[i]) >= 6]:
-                starts.append(len(buffer) + first[i])
-                words.append(xxhash.xxh3_64_intdigest(found[i]))
-                sizes.append(max(0, int(np.searchsorted(STEPS, 1.6 * (len(whole) - first[i]), "right")) - 1))
-                owner.append((len(self.ids), first[i]))
-                self.anchors.add(found[i])
-            self.ids.append(item_id)
-            self.texts.append(whole)
-            buffer += whole + bytes(STEPS[-1])
-        keys = window_keys(bytes(buffer), np.array(starts, np.int64), np.array(words, np.uint64))
-        keys = keys[np.arange(len(starts)), np.array(sizes, int)]
-        order = np.argsort(keys, axis=None)
-        self.keys, self.window, self.owner = keys.ravel()[order], order // (WALKS * SAMPLES), owner
-
-    def candidates(self, keys: np.ndarray) -> np.ndarray:
-        """Pairs of windows, of the text and of an item, that agree in two samples at least."""
-        flat = keys.ravel()
-        low = np.searchsorted(self.keys, flat)
-        hits = np.flatnonzero(self.keys[np.minimum(low, len(self.keys) - 1)] == flat)
-        low = low[hits]
-        many = np.searchsorted(self.keys, flat[hits], "right") - low
-        each = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
-        pairs = np.repeat(hits // keys[0].size, many) * len(self.owner) + self.window[each]
-        pairs, agree = np.unique(pairs, return_counts=True)
-        return np.stack(np.divmod(pairs[agree > 1], len(self.owner)), axis=1)
+        self.parts = []
+        texts = [(item_id, words_of(text)) for item_id, text in items]
+        texts = [(item_id, b" ".join(words)) for item_id, words in texts if len(words) >= LEAST_WORDS]
+        for size, some in ((RUN, [t for t in texts if len(t[1]) >= SHORT]), (SHORT_RUN, [t for t in texts if len(t[1]) < SHORT])):
+            part = np.cumsum([len(text) for _, text in some]) // PART_BYTES
+            for n in np.unique(part):
+                ids, own = zip(*(t for t, p in zip(some, part, strict=True) if p == n), strict=True)
+                self.parts.append((ids, own, _Part(own, size)))
 
     def search(self, texts: list[str | None]) -> list[dict[int, int]]:
         """For each text the items copied in it, with the number of edits."""
-        starts, words, rows, buffer, bases = [], [], [], [], []
-        base = 0
-        for row, text in enumerate(texts):
-            found = words_of(text)
-            bases.append(base)
-            if self.anchors.isdisjoint(found):
-                buffer.append(b"")
-                continue
-            at = base
-            for word in found:
-                if word in self.anchors:
-                    starts.append(at)
-                    words.append(xxhash.xxh3_64_intdigest(word))
-                    rows.append(row)
-                at += len(word) + 1
-            buffer.append(b" ".join(found))
-            base += len(buffer[-1]) + 1
         copied: list[dict[int, int]] = [{} for _ in texts]
-        if not len(self.keys):
-            return copied
-        tried, joined = set(), b"\0".join(filter(None, buffer))
-        for a in range(0, len(starts), 8192):
-            keys = window_keys(joined, np.array(starts[a:a + 8192]), np.array(words[a:a + 8192], np.uint64))
-            for window, other in self.candidates(keys):
-                row, (item, offset) = rows[a + window], self.owner[other]
-                text, begins = self.texts[item], starts[a + window] - offset - bases[row]
-                if self.ids[item] in copied[row] or (row, item, begins) in tried:
-                    continue
-                tried.add((row, item, begins))
-                most = int(EDITS * len(text))
-                edits = least_edits(text, buffer[row][max(0, begins - most):begins + len(text) + most])
-                if edits <= most:
-                    copied[row][self.ids[item]] = edits
+        plain = [b" ".join(words_of(text)) for text in texts]
+        ends = np.cumsum([len(text) + 1 for text in plain])
+        joined = b"\0".join(plain)
+        for ids, items, part in self.parts:
+            for n, start, end in part.candidates(joined):
+                item, most = items[n], int(EDITS * len(items[n]))
+                for row in range(*np.searchsorted(ends, [max(0, start), min(end, len(joined))], "right") + [0, 1]):
+                    if row == len(texts) or copied[row].get(ids[n]) == 0:
+                        continue
+                    base = int(ends[row]) - len(plain[row]) - 1
+                    edits = least_edits(item, plain[row][max(0, start - base):max(0, end - base)])
+                    if edits <= most:
+                        copied[row][ids[n]] = min(edits, copied[row].get(ids[n], edits))
         return copied
 
 
@@ -203,9 +210,9 @@ def _clean(batch: pa.RecordBatch, copied: list[dict[int, int]]) -> pa.RecordBatc
 def find_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The items of ``benchmark`` (item_id, text) that documents of ``docs`` (doc_id, text) hold a copy of.
 
-    Case and punctuation don't count. Windows as long as the items start at each item's longest words, and wherever
-    those occur in a document. Windows of which two samples of random walks agree are candidates; an exact edit distance
-    to the whole item decides. Nothing is shuffled: tasks hold the benchmark in blocks of a bounded size.
+    Case and punctuation don't count. A part of a document that has enough short runs of characters in common with an
+    item, in about the same order, is a candidate, wherever the edits are; an exact edit distance to the whole item decides.
+    Of copies with random edits, RECALL is found at least. Nothing is shuffled: tasks hold the benchmark in blocks of a bounded size.
 
     Returns doc_id, item_id and edits, one row for each item in a document. NULL and empty texts hold none,
     and items with fewer than LEAST_WORDS words aren't looked for. Repeated documents are reported each; other columns are ignored.

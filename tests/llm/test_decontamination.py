@@ -2,7 +2,7 @@
 
 import random
 
-from ordermart.llm.decontamination import drop_copies, find_copies, least_edits
+from ordermart.llm.decontamination import EDITS, RECALL, drop_copies, find_copies, least_edits
 
 BENCHMARK = [
     (1, "Which of these metals conducts electricity better than copper at room temperature?"),
@@ -46,6 +46,30 @@ def test_copies_are_found_and_others_left(spark, documents):
     assert sorted(r.doc_id for r in kept.collect()) == [5, 6, 7, 8, 9]
 
 
+def edited(text, edits, rng):
+    """``text`` after so many random edits."""
+    chars = list(text)
+    for _ in range(edits):
+        at = rng.randrange(len(chars))
+        chars[at:at + rng.randrange(2)] = rng.choice(["", rng.choice("abcdefghijklmnopqrstuvwxyz")])
+    return "".join(chars)
+
+
+def test_recall_over_random_edits(spark, documents):
+    rng = random.Random(11)
+    parts = "an ber co der est fi gan hol in ju kel lo mi nor os pra qui ras ti um ver wi".split()
+    words = ["".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(2000)]  # made-up words
+    items = [" ".join(rng.choices(words, k=rng.randint(5, 60))) for _ in range(150)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    around = " ".join(rng.choices(words, k=80))
+    for share in (0.05, 0.1, 0.15, EDITS):
+        texts = [f"{around} {edited(item, int(share * len(item)), rng)} {around}" for item in items * 2]
+        copies = {i for i, text in enumerate(texts) if least_edits(items[i % 150].encode(), " ".join(text.split()).encode()) <= int(EDITS * len(items[i % 150]))}
+        found = {r.doc_id for r in find_copies(documents(list(enumerate(texts))), benchmark).collect() if r.item_id == r.doc_id % 150}
+        assert len(copies) > 250
+        assert len(copies & found) >= RECALL * len(copies), share
+
+
 def test_empty_tables(spark, documents):
     benchmark = spark.createDataFrame(BENCHMARK, "item_id long, text string")
     assert find_copies(documents([]), benchmark).collect() == []
