@@ -28,14 +28,25 @@ CLASSES = (
     (r"^(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+$", 3.6),
     (r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_=-]+$", 3.9),
 )
+#: Words that tell that what they are attached to is no secret.
+EXAMPLE = r"(?i)example|sample|placeholder|changeme|your[_-]?(key|token|secret)"
 #: Candidates that look random but are no secrets.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",  # identifiers in UUID form
-    r"(?i)example|sample|placeholder|changeme|your[_-]?(key|token|secret)",
+    EXAMPLE,
     r"(?i)0123456789|abcdefghij",
     r"^(sha(1|256|384|512)|md5)[-=]",  # checksums that name their function
     r"^/?([a-z0-9_-]{1,15}/)+[a-z0-9_-]{0,15}$",  # paths
 )
+#: A whole checksum that names its function, in hexadecimal digits or base64.
+_CHECKSUM = (
+    r"(?:md5[-=](?:[0-9A-Fa-f]{32}|[A-Za-z0-9+/]{22}={0,2})|sha1[-=](?:[0-9A-Fa-f]{40}|[A-Za-z0-9+/]{27}=?)"
+    r"|sha256[-=](?:[0-9A-Fa-f]{64}|[A-Za-z0-9+/]{43}=?)|sha384[-=](?:[0-9A-Fa-f]{96}|[A-Za-z0-9+/]{64})"
+    r"|sha512[-=](?:[0-9A-Fa-f]{128}|[A-Za-z0-9+/]{86}={0,2}))(?![A-Za-z0-9+/=])"
+)
+#: What a candidate is made of: sections between = and /, and in them parts between _ and -. Checksums stay whole.
+SECTION = rf"{_CHECKSUM}|[A-Za-z0-9+_-]{{{WINDOW},}}+"
+PART = rf"{_CHECKSUM}|[A-Za-z0-9+]{{{WINDOW},}}+"
 MARK = "[SECRET]"
 
 
@@ -101,12 +112,36 @@ def _is_random(candidate: Column) -> Column:
     return F.when(least.isNull() | allowed, False).otherwise(window_entropy(candidate) >= least)
 
 
+def _pieces(span: Column, pattern: str) -> Column:
+    """Matches of ``pattern`` within a span, with their places in the text."""
+    found = _spans(span["match"], "entropy", len(PATTERNS), pattern, 0, WINDOW)
+    return F.transform(found, lambda s: F.struct(
+        (span["start"] + s["start"]).alias("start"), s["rank"].alias("rank"), s["kind"].alias("kind"),
+        (span["start"] + s["end"]).alias("end"), s["match"].alias("match")))
+
+
+def _random_spans(candidates: Column) -> Column:
+    """The candidates that are secrets, and of the others the sections or parts that are.
+
+    A key behind a name, as in session=<key>, is of another class than the two together. An example word
+    speaks for its own section only.
+    """
+    def of_section(s: Column) -> Column:
+        parts = F.filter(_pieces(s, PART), lambda p: _is_random(p["match"]))
+        return F.when(_is_random(s["match"]), F.array(s)).when(~s["match"].rlike(EXAMPLE), parts).otherwise(F.slice(F.array(s), 1, 0))
+
+    def of_candidate(s: Column) -> Column:
+        return F.when(_is_random(s["match"]), F.array(s)).otherwise(F.flatten(F.transform(_pieces(s, SECTION), of_section)))
+
+    return F.flatten(F.transform(candidates, of_candidate))
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """Add ``base`` and ``entropy``, the secrets in each text, to ``docs`` (with a column text).
 
     Both are arrays of (start, rank, kind, end, match) in order of place: start and end count code points,
     end exclusive. ``base`` has the matches of PATTERNS. ``entropy`` has strings whose characters
-    are spread like random ones within some window, unless allow-listed. NULL and empty texts have
+    are spread like random ones within some window, unless allow-listed, also behind a name or within a path. NULL and empty texts have
     none. Columns that have these names already are replaced.
     """
     text = F.coalesce("text", F.lit(""))
@@ -114,7 +149,7 @@ def scan(docs: DataFrame) -> DataFrame:
     candidates = _spans(text, "entropy", len(PATTERNS), CANDIDATE, 0, WINDOW)
     return docs.withColumns({
         "base": F.array_sort(F.concat(*kinds)),
-        "entropy": F.filter(candidates, lambda s: _is_random(s["match"])),
+        "entropy": _random_spans(candidates),
     })
 
 
