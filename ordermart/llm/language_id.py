@@ -18,16 +18,21 @@ TRAINING_TEXTS, LANDMARKS = 300, 256
 RIDGE = 1e-2
 #: Below this score a text is taken to be in no language the classifier knows.
 LEAST_SCORE = 0.25
+#: A run belongs to a language if more than this share of its training texts have it. A text of which a smaller share of runs than
+#: LEAST_KNOWN belongs to any one language is in none of them: held-out texts have 79% at least, and 95% of the texts in
+#: a language left out of training have less than 73%.
+COMMON, LEAST_KNOWN = 0.01, 0.75
 #: Runs of one to three characters are hashed to so many places.
 PLACES = 1 << 14
 _FACTORS = np.array([2654435761, 2246822519, 3266489917], np.uint32)
 
 
 class Classifier(NamedTuple):
-    """Languages, and the weight of each place for each of them."""
+    """Languages, and for each place its weight for each of them and whether it belongs to them."""
 
     languages: list[str]
     weights: np.ndarray
+    runs: np.ndarray
 
 
 def spectrum(text: str | None) -> np.ndarray:
@@ -75,7 +80,7 @@ def train(labelled: DataFrame) -> Classifier:
     rows = sorted(map(tuple, texts.select("lang", "text").mapInArrow(_spectra, "lang string, bits binary").collect()))
     languages = sorted({lang for lang, _ in rows})
     if not rows:
-        return Classifier([], np.zeros((PLACES, 0), np.float32))
+        return Classifier([], *np.zeros((2, PLACES, 0), np.float32))
     x = _unit(np.unpackbits(np.array([np.frombuffer(bits, np.uint8) for _, bits in rows]), axis=1).astype(np.float64))
     marks = x[np.random.default_rng(0).permutation(len(x))[:LANDMARKS]]
     values, vectors = np.linalg.eigh(marks @ marks.T)
@@ -84,19 +89,21 @@ def train(labelled: DataFrame) -> Classifier:
     features = x @ basis
     target = np.where(np.array([lang for lang, _ in rows])[:, None] == np.array(languages), 1.0, -1.0)
     solved = np.linalg.solve(features.T @ features + RIDGE * np.eye(features.shape[1]), features.T @ target)
-    return Classifier(languages, (basis @ solved).astype(np.float32))
+    runs = np.stack([(x[target[:, i] > 0] > 0).mean(axis=0) > COMMON for i in range(len(languages))], axis=1)
+    return Classifier(languages, (basis @ solved).astype(np.float32), runs.astype(np.float32))
 
 
-def classify(texts: list[str | None], classifier: Classifier) -> tuple[np.ndarray, np.ndarray]:
-    """The languages of a batch of texts, and their scores, by one matrix product."""
+def classify(texts: list[str | None], classifier: Classifier) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The languages of a batch of texts, their scores, and the greatest share of their runs that belongs to one language."""
     known = np.array([bool(classifier.languages) and has_letter(text) for text in texts], bool)
-    languages, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+    languages, scores, shares = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts))
     if known.any():
         x = _unit(np.stack([spectrum(text) for text, k in zip(texts, known, strict=True) if k]))
         found = x @ classifier.weights
         languages[known] = np.array(classifier.languages, object)[found.argmax(axis=1)]
         scores[known] = np.clip((found.max(axis=1) + 1) / 2, 0, 1)
-    return languages, scores
+        shares[known] = (x @ classifier.runs).max(axis=1) / x.sum(axis=1)
+    return languages, scores, shares
 
 
 def _scored(docs: DataFrame, classifier: Classifier, result: Callable, schema: object) -> DataFrame:
@@ -115,7 +122,7 @@ def identify(docs: DataFrame, classifier: Classifier) -> DataFrame:
     Returns doc_id, lang_pred and score (0 to 1; from 0.5 on, the language's regression claims the text). Texts that are
     NULL or have no letter are ``und`` with score 0. One row per row; other columns are ignored.
     """
-    def columns(batch: pa.RecordBatch, languages: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    def columns(batch: pa.RecordBatch, languages: np.ndarray, scores: np.ndarray, _: np.ndarray) -> pa.RecordBatch:
         arrays = [batch.column("doc_id"), pa.array(languages, pa.string()), pa.array(scores, pa.float64())]
         return pa.RecordBatch.from_arrays(arrays, ["doc_id", "lang_pred", "score"])
 
@@ -125,9 +132,13 @@ def identify(docs: DataFrame, classifier: Classifier) -> DataFrame:
 
 
 def drop_unknown(docs: DataFrame, classifier: Classifier) -> DataFrame:
-    """``docs``, with all its columns, without the texts that are in no language: ``und``, or scored below LEAST_SCORE."""
-    def known(batch: pa.RecordBatch, languages: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
-        return batch.filter(pa.array((languages != UNKNOWN) & (scores >= LEAST_SCORE), pa.bool_()))
+    """``docs``, with all its columns, without the texts that are in no language the classifier knows.
+
+    These are ``und``, scored below LEAST_SCORE, or made of runs of which less than LEAST_KNOWN belongs to any one language.
+    """
+    def known(batch: pa.RecordBatch, languages: np.ndarray, scores: np.ndarray, shares: np.ndarray) -> pa.RecordBatch:
+        kept = (languages != UNKNOWN) & (scores >= LEAST_SCORE) & (shares >= LEAST_KNOWN)
+        return batch.filter(pa.array(kept, pa.bool_()))
 
     return _scored(docs, classifier, known, docs.schema)
 

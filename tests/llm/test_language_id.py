@@ -2,7 +2,9 @@
 
 import os
 
-from ordermart.llm.language_id import document_languages, drop_unknown, identify, train
+from pyspark.sql import functions as F
+
+from ordermart.llm.language_id import HELD_OUT, document_languages, drop_unknown, identify, train
 from tests.llm.conftest import DATA_DIR, by_id
 
 
@@ -30,6 +32,22 @@ def test_odd_rows(spark, documents):
     assert sorted((r.doc_id for r in kept.collect()), key=str) == [4, 5, 5, None]
 
 
+def test_texts_in_unknown_languages_are_dropped(spark, documents):
+    docs = spark.read.parquet(os.path.join(DATA_DIR, "sf0.1", "documents.parquet")).where("lang is not null and length(text) > 20")
+    learned, held_out = docs.where(f"not {HELD_OUT}"), docs.where(HELD_OUT).cache()
+    classifier = train(learned)
+    assert drop_unknown(held_out, classifier).count() >= 0.995 * held_out.count()
+    others = [
+        "Η γρήγορη αλεπού πηδάει πάνω από το σκυλί", "Быстрая лиса прыгает через ленивую собаку", "敏捷的狐狸跳过了懒狗",
+        "xqzv kjwq pfxg zzvk qwxj vbkq hjxz wqpk", "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan",
+    ]
+    assert drop_unknown(documents(list(enumerate(others))), classifier).isEmpty()
+    for lang in ("fr", "de", "es"):
+        foreign = held_out.where(F.col("lang") == lang)
+        left = drop_unknown(foreign, train(learned.where(F.col("lang") != lang))).count()
+        assert left <= 0.05 * foreign.count(), lang
+
+
 def test_nothing_to_learn_from(documents):
     classifier = train(documents([]))
     assert by_id(identify(documents([(1, "a text")]), classifier))[1].lang_pred == "und"
