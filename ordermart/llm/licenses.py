@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm.license_texts import LICENSES, NAMES, NOTICES, SPELLINGS
+from ordermart.llm.license_texts import DIGESTS, HEADERS, LICENSES, NAMES, NOTICES, SPELLINGS
 from ordermart.sources.tables import read_table
 
 
@@ -35,10 +35,12 @@ def whole_text(lines: Column) -> Column:
 
 def known_digests(spark: SparkSession) -> DataFrame:
     """The digest of every licence text and notice the library knows, as (digest, license)."""
-    texts = [*LICENSES, *((spdx, notice.format(name)) for spdx, name in NAMES for notice in NOTICES)]
+    texts = [*LICENSES, *HEADERS, *((spdx, notice.format(name)) for spdx, name in NAMES for notice in NOTICES)]
     rows = F.array(*[F.struct(F.lit(spdx).alias("license"), F.lit(text).alias("text")) for spdx, text in texts])
     known = spark.range(1).select(F.inline(rows))
-    return known.select(F.md5(whole_text(normal_lines(F.col("text")))).alias("digest"), "license").distinct()
+    known = known.select(F.md5(whole_text(normal_lines(F.col("text")))).alias("digest"), "license")
+    stored = F.array(*[F.struct(F.lit(digest).alias("digest"), F.lit(spdx).alias("license")) for spdx, digest in DIGESTS])
+    return known.union(spark.range(1).select(F.inline(stored))).distinct()
 
 
 def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
