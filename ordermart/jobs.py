@@ -26,6 +26,9 @@ from ordermart.operators import sketches as S
 from ordermart.plans import ingest as I
 from ordermart.plans import loads as L
 from ordermart.plans import daily as PL
+from ordermart.plans.check_history import CheckHistory
+from ordermart.plans.quarantine import quarantine_load as load_with_quarantine
+from ordermart.plans.refresh import refresh_star as refresh_marts
 from ordermart.plans.warehouse import DIM_DATE, DIM_PRODUCT, FACT, Warehouse
 from ordermart.schemas import RAW_COLUMNS
 from ordermart.session import path_exists, scratch_path
@@ -34,6 +37,7 @@ from ordermart.streaming.deliveries import DeliveryCounts
 from ordermart.streaming.ingest import StreamingIngest
 from ordermart.streaming.running import RunningChecks, RunningProfit
 from ordermart.streaming.sources import stream_table
+from ordermart.streaming.star import StreamingStar
 
 
 class Tables:
@@ -286,6 +290,17 @@ def customer_order_summary(spark, folder):
     return R.customer_order_summary(Tables(spark, folder).order_fact)
 
 
+def customer_retention(spark, folder):
+    """How many customers of each starting month order again in later months, and the profit they bring."""
+    return R.customer_retention(Tables(spark, folder).order_fact)
+
+
+def products_bought_together(spark, folder):
+    """Pairs of products that orders hold together, and how much more often than by chance."""
+    t = Tables(spark, folder)
+    return R.products_bought_together(t.order_fact, t.product_dim)
+
+
 def order_totals(spark, folder):
     """The line-grain fact rolled up to one row per order."""
     return R.order_totals(Tables(spark, folder).order_fact)
@@ -361,6 +376,19 @@ def rebuild_star_date_formats(spark, folder, formats=ORDER_DATE_FORMATS):
     return wh.table(FACT)
 
 
+def refresh_star(spark, folder):
+    """Bring the fact in line with the raw table without a rebuild: late lines come in, unchanged rows keep their keys; returns the fact."""
+    wh = stored_warehouse(spark, folder, "refresh_star")
+    refresh_marts(wh)
+    return wh.table(FACT)
+
+
+def quarantine_load(spark, folder, checks=None, repeats=RAW_COLUMNS):
+    """Load sound orders and set rows that fail a check aside, with their whole order; returns every raw row with its outcome."""
+    wh = stored_warehouse(spark, folder, "quarantine_load")
+    return load_with_quarantine(wh, checks, repeats).rows
+
+
 def publish_profit_view(spark, folder):
     """Create or replace the profit-by-sub-category view over the stored marts and read it."""
     wh = stored_warehouse(spark, folder, "publish_profit_view", raw=False, marts=[DIM_PRODUCT, FACT])
@@ -386,6 +414,27 @@ def ingest_with_overrides(spark, folder):
     return wh.raw_load(result.load.load_id)
 
 
+def ingest_latest_orders(spark, folder):
+    """Rebuild the raw table from all deliveries, an order that was sent again only as it was sent last; returns the table."""
+    t = Tables(spark, folder)
+    wh = stored_warehouse(spark, folder, "ingest_latest_orders", marts=[])
+    I.ingest_latest_orders(wh, t.order_extract, t.detail_extract, t.extract_headers)
+    return wh.raw()
+
+
+def incremental_dq_report(spark, folder):
+    """The six check counts after the stored raw table and after each day's delivery, every row read for one load only."""
+    t = Tables(spark, folder)
+    history = CheckHistory(spark, scratch_path(spark, "check_history"))
+    stored = spark.range(1).selectExpr("0 as load_no", "cast(null as date) as load_day")
+    history.add(stored, t.raw_orders.withColumn("load_no", F.lit(0)))
+    days = PL.delivery_days(t.order_extract, t.detail_extract)
+    loads = spark.createDataFrame(list(enumerate(days, 1)), "load_no int, load_day date")
+    rows = C.conform_extracts(t.order_extract, t.detail_extract, t.extract_headers, pair_by_day=True).rows
+    history.add(loads, rows.join(loads, "load_day"))
+    return history.report()
+
+
 def reingest_overwrite(spark, folder):
     """Replace the raw table with exactly the current delivery; returns the table."""
     t = Tables(spark, folder)
@@ -413,7 +462,7 @@ def gated_load(spark, folder, warn_only=(), checks=Q.dq_report):
 def replay_daily_loads(spark, folder):
     """Load the deliveries day by day: append, check and load the star after each; returns the fact rows each day adds."""
     t = Tables(spark, folder)
-    wh = stored_warehouse(spark, folder, "replay_daily_loads")
+    wh = stored_warehouse(spark, folder, "replay_daily_loads", raw=False)
     added = scratch_path(spark, "replayed_rows")
     PL.run_daily_loads(wh, t.order_extract, t.detail_extract, t.extract_headers, added_path=added)
     if not path_exists(spark, added):
@@ -444,6 +493,13 @@ def stream_dq_counts(spark, folder):
     return checks.report()
 
 
+def stream_load_star(spark, folder):
+    """Keep both dimensions and the fact current over the raw table read as a stream; returns the fact's lines."""
+    star = StreamingStar(spark, scratch_path(spark, "stream_load_star"))
+    _drain(star.start(stream_table(spark, folder, "raw_orders")))
+    return star.lines()
+
+
 def stream_profit_by_subcategory(spark, folder):
     """Profit by sub-category kept current over the fact read as a stream."""
     running = RunningProfit(spark, scratch_path(spark, "stream_profit_by_subcategory"), _one_per_core(spark))

@@ -110,7 +110,7 @@ def side_values(
 
     An extract holds its cells in named columns (``cells``) or in one array column
     named ``cells``. Rows of files whose headers collide are dropped. Output columns carry
-    ``prefix``: the file, its day, its landing time, each target's value and
+    ``prefix``: the file, its day, its landing time, the line number, each target's value and
     whether the file supplies it, and the pairing key (NULL if the file has none).
     """
     if "cells" in extract.columns:
@@ -121,6 +121,7 @@ def side_values(
         F.col("file_name").alias(f"{prefix}file"),
         file_day(F.col("file_name")).alias(f"{prefix}day"),
         F.col("received_at").alias(f"{prefix}ts"),
+        F.col("line_no").alias(f"{prefix}line"),
     ]
     for t in RAW_COLUMNS:
         cols.append(F.try_element_at(arr, F.col(f"pos_{t}")).alias(f"{prefix}{t}"))
@@ -151,6 +152,19 @@ def pair_values() -> list[Column]:
     return typed_raw_row(values)
 
 
+def latest_orders(orders: DataFrame) -> DataFrame:
+    """Orders-side rows (``o_`` values) with only the latest copy of each order id.
+
+    The latest landed last; among files that landed together the one with the greatest name counts, and in it the
+    last line. Rows whose order id is NULL or '' are nobody's copies and all stay.
+    """
+    order = ["o_ts", "o_file", "o_line"]
+    values = [c for c in orders.columns if c not in order]
+    named = F.coalesce(F.col("o_order_id"), F.lit("")) != ""
+    latest = orders.where(named).groupBy(F.col("o_order_id").alias("id")).agg(F.max(F.struct(*order, *values)).alias("latest"))
+    return latest.select("latest.*").unionByName(orders.where(~named))
+
+
 def conform_extracts(
     orders: DataFrame,
     details: DataFrame,
@@ -158,6 +172,7 @@ def conform_extracts(
     overrides: Mapping[str, str | None] | None = None,
     pair_by_day: bool = False,
     landing_gap_days: int | None = None,
+    latest_only: bool = False,
 ) -> ConformedBatch:
     """Rows a delivery of extracts gives, naming cells by each file's own header.
 
@@ -171,10 +186,13 @@ def conform_extracts(
     same day in their names (as when each day's delivery is loaded on its own),
     and the rows get a ``load_day`` column: the day of the orders file. With
     ``landing_gap_days`` they pair only when their files landed at most that
-    many days apart (the batch form of a streaming ingest's allowed lateness).
+    many days apart (the batch form of a streaming ingest's allowed lateness). With
+    ``latest_only`` an order that was sent again counts once, as it was sent last, with the lines of all files.
     """
     mappings = file_mappings(headers, RAW_COLUMNS, overrides)
     o = side_values(orders, mappings, ORDER_CELLS, "o_")
+    if latest_only:
+        o = latest_orders(o)
     d = side_values(details, mappings, DETAIL_CELLS, "d_")
     cond = o["o_key"] == d["d_key"]
     if pair_by_day:

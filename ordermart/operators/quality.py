@@ -281,3 +281,23 @@ SELECT 'profit_ratio_gt', CAST(t AS DOUBLE),
        (SELECT COUNT(*) FROM raw_orders WHERE amount > 0 AND profit > t * amount)
 FROM (VALUES (2), (3), (5), (10)) v(t)
 """
+QUARANTINE_LOAD_SQL = """
+WITH judged AS (
+  SELECT r.*, list_filter([
+      CASE WHEN r.order_id IS NULL THEN 'null_order_id' END,
+      CASE WHEN nullif(trim(r.order_date), '') IS NULL THEN 'null_order_date' END,
+      CASE WHEN r.amount < 0 THEN 'negative_amount' END,
+      CASE WHEN r.profit < -10000 THEN 'negative_profit' END,
+      CASE WHEN r.amount > 0 AND r.profit > 5 * r.amount THEN 'profit_ratio_gt_5' END
+    ], lambda x: x IS NOT NULL) AS failed_checks,
+    row_number() OVER (PARTITION BY order_id, order_date, customer_id, region, amount, profit, quantity, product_id,
+                       category, sub_category) AS copy
+  FROM raw_orders r
+)
+SELECT * EXCLUDE (copy), CASE
+    WHEN len(failed_checks) > 0 THEN 'failed'
+    WHEN order_id IN (SELECT order_id FROM order_fact) THEN 'known'
+    WHEN order_id IN (SELECT order_id FROM judged WHERE len(failed_checks) > 0 AND order_id IS NOT NULL) THEN 'held'
+    WHEN copy > 1 THEN 'repeated' ELSE 'loaded' END AS outcome
+FROM judged
+"""

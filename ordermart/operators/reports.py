@@ -240,6 +240,65 @@ FROM order_fact GROUP BY customer_id
 """
 
 
+def customer_retention(fact: DataFrame) -> DataFrame:
+    """Customers by the month of their first order and the months since, with the size of their group and their profit.
+
+    Customers are exact texts; lines without a customer or a date are left out. Lines are summed up by customer and month
+    first, so a customer with very many orders is a few rows.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    monthly = fact.where("customer_id is not null and order_date is not null").groupBy("customer_id", month).agg(F.sum("profit").alias("profit"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    groups = monthly.withColumn("cohort_month", first).groupBy("cohort_month", since).agg(
+        F.count("*").alias("customers"), F.sum("profit").cast(MONEY_TOTAL).alias("total_profit"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return groups.select("cohort_month", "months_since", "customers", size.alias("cohort_size"), "total_profit")
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH f AS (SELECT *, min(order_date) OVER (PARTITION BY customer_id) AS first FROM order_fact
+           WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+g AS (SELECT date_trunc('month', first)::DATE AS cohort_month, datediff('month', first, order_date)::INTEGER AS months_since,
+             COUNT(DISTINCT customer_id) AS customers, CAST(SUM(profit) AS DECIMAL(28,4)) AS total_profit
+      FROM f GROUP BY ALL),
+s AS (SELECT date_trunc('month', first)::DATE AS cohort_month, COUNT(DISTINCT customer_id) AS cohort_size FROM f GROUP BY ALL)
+SELECT cohort_month, months_since, customers, cohort_size, total_profit FROM g JOIN s USING (cohort_month)
+"""
+
+
+def products_bought_together(fact: DataFrame, product_dim: DataFrame) -> DataFrame:
+    """Pairs of products with the orders that hold both, the orders that hold each, and their lift.
+
+    A lift of 2 means twice as many common orders as chance would give. Lines without an order id or a product are left out, and a product
+    counts once an order. The join that pairs products of an order is a plain one, so that Spark can split a very large order.
+    """
+    baskets = fact.where("order_id <> '' and product_key is not null").select("order_id", "product_key").distinct()
+    orders = baskets.agg(F.count_distinct("order_id")).first()[0]
+    a, b = (baskets.select("order_id", F.col("product_key").alias(f"product_key_{x}")) for x in "ab")
+    together = a.join(b, "order_id").where("product_key_a < product_key_b").groupBy("product_key_a", "product_key_b").agg(
+        F.count("*").alias("orders_together"))
+    counts = baskets.groupBy("product_key").agg(F.count("*").alias("orders")).join(
+        product_dim.select("product_key", "product_id"), "product_key", "left")
+    for x in "ab":
+        together = together.join(counts.select(*[F.col(c).alias(f"{c}_{x}") for c in counts.columns]), f"product_key_{x}")
+    chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return together.select("product_key_a", "product_key_b", "product_id_a", "product_id_b", "orders_together", "orders_a", "orders_b",
+                           (F.col("orders_together").cast("double") * F.lit(orders) / chance).alias("lift"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH l AS (SELECT DISTINCT order_id, product_key FROM order_fact WHERE order_id <> '' AND product_key IS NOT NULL),
+n AS (SELECT product_key, COUNT(*) AS orders FROM l GROUP BY 1),
+t AS (SELECT a.product_key AS ka, b.product_key AS kb, COUNT(*) AS both_in
+      FROM l a JOIN l b ON a.order_id = b.order_id AND a.product_key < b.product_key GROUP BY 1, 2)
+SELECT ka, kb, pa.product_id, pb.product_id, both_in, na.orders, nb.orders,
+       both_in::DOUBLE * (SELECT COUNT(DISTINCT order_id) FROM l) / (na.orders::DOUBLE * nb.orders)
+FROM t JOIN n na ON na.product_key = ka JOIN n nb ON nb.product_key = kb
+LEFT JOIN product_dim pa ON pa.product_key = ka LEFT JOIN product_dim pb ON pb.product_key = kb
+"""
+
+
 def order_totals(fact: DataFrame) -> DataFrame:
     """One row per order id: lines, units, sales, profit, earliest date, distinct customers."""
     return fact.groupBy("order_id").agg(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.dates import YMD_FORMAT, calendar_columns, parse_order_date
 from ordermart.operators.keys import assign_keys_counted
 from ordermart.schemas import DATE_DIM_SCHEMA, FACT_SCHEMA, PRODUCT_DIM_SCHEMA
+from ordermart.session import scratch_path
 
 
 @dataclass
@@ -106,6 +107,18 @@ def fact_lines(
     )
 
 
+def stored_order_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct order ids of ``rows`` that ``stored`` holds too.
+
+    The ids asked for are written first, so that the planner knows their size: a day's few ids are broadcast to
+    the scan of the stored column, which is then not shuffled; very many are joined by a shuffle.
+    """
+    path = scratch_path(rows.sparkSession, "order_ids")
+    rows.where(F.col("order_id").isNotNull()).select("order_id").distinct().write.parquet(path)
+    asked = rows.sparkSession.read.schema("order_id string").parquet(path)
+    return stored.select("order_id").join(asked, "order_id", "left_semi").distinct()
+
+
 def new_fact_rows(
     raw: DataFrame,
     fact: DataFrame,
@@ -117,11 +130,10 @@ def new_fact_rows(
 ) -> KeyedRows:
     """Fact rows for every raw line of an order id the fact does not hold yet.
 
-    The anti-join runs first, so the dimension lookups only see new lines; a
-    day's few new order ids probe the stored fact without shuffling it.
+    Orders that the fact holds go first, so the dimension lookups only see new lines.
     ``order_key`` follows the nine other columns in table order, NULLs first.
     """
-    fresh = raw.where(F.col("order_id").isNotNull()).join(fact.select("order_id"), "order_id", "left_anti")
+    fresh = raw.where(F.col("order_id").isNotNull()).join(stored_order_ids(raw, fact), "order_id", "left_anti")
     lines = fact_lines(fresh, date_dim, product_dim, strict, formats)
     order = [F.col(c).asc_nulls_first() for c in FACT_SCHEMA.names[1:]]
     keyed, n = assign_keys_counted(lines, order, "order_key", _start(fact, "order_key", start_after))
@@ -211,3 +223,28 @@ REBUILD_STAR_DATE_FORMATS_SQL = _REBUILD_SQL.replace("<order date>", """CASE
     WHEN regexp_full_match(order_date, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}') THEN try_strptime(order_date, '%d-%m-%Y')::DATE
     WHEN regexp_full_match(order_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(order_date, '%m/%d/%Y')::DATE
   END""")
+_ORDER_VALUES = "order_id, order_date, date_key, product_key, customer_id, region, amount, profit, quantity"
+_SAME_LINE_SQL = " AND ".join(f"s.{c} IS NOT DISTINCT FROM w.{c}" for c in [*_ORDER_VALUES.split(", "), "copy"])
+REFRESH_STAR_SQL = f"""
+WITH {_NEW_DATES_SQL}, {_NEW_PRODUCTS_SQL},
+lines AS (
+  SELECT r.order_id, d.date AS order_date, d.date_key, p.product_key, r.customer_id, r.region, r.amount, r.profit,
+         COALESCE(r.quantity, 0) AS quantity
+  FROM raw_orders r
+  LEFT JOIN dim_date d ON d.date = {_PARSED_DATE_SQL.format(c='r.order_date')}
+  LEFT JOIN dim_product p ON p.product_id = r.product_id
+  WHERE r.order_id IS NOT NULL
+),
+w AS (SELECT *, row_number() OVER (PARTITION BY {_ORDER_VALUES}) AS copy FROM lines),
+s AS (SELECT *, row_number() OVER (PARTITION BY {_ORDER_VALUES} ORDER BY order_key) AS copy FROM order_fact),
+missing AS (SELECT * EXCLUDE (copy) FROM w WHERE NOT EXISTS (SELECT 1 FROM s WHERE {_SAME_LINE_SQL}))
+SELECT * EXCLUDE (copy) FROM s
+WHERE order_id NOT IN (SELECT order_id FROM raw_orders WHERE order_id IS NOT NULL) OR EXISTS (SELECT 1 FROM w WHERE {_SAME_LINE_SQL})
+UNION ALL
+SELECT (SELECT COALESCE(MAX(order_key), 0) FROM order_fact) + row_number() OVER (ORDER BY {_FACT_ORDER_SQL}), * FROM missing
+"""
+STREAM_LOAD_STAR_SQL = f"""
+SELECT order_id, {_PARSED_DATE_SQL.format(c='order_date')} AS order_date, product_id, customer_id, region, amount, profit,
+       COALESCE(quantity, 0) AS quantity
+FROM raw_orders WHERE order_id IS NOT NULL
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.conform import conform_extracts
-from ordermart.operators.headers import header_collisions
+from ordermart.operators.headers import DEFAULT_OVERRIDES, header_collisions
 from ordermart.plans.warehouse import RawLoad, Warehouse
 from ordermart.sources.csv_files import read_csv_extracts
 
@@ -53,14 +53,15 @@ def ingest_extracts(
     headers: DataFrame,
     overrides: Mapping[str, str | None] | None = None,
     replace: bool = False,
+    latest_only: bool = False,
 ) -> IngestResult:
     """Append (or with ``replace``, overwrite) the raw rows a delivery gives.
 
-    Files left out for colliding headers don't count as loaded.
+    Files left out for colliding headers don't count as loaded. With ``latest_only`` an order that was sent again counts once.
     """
     files = _file_names(orders, details)
     colliding = _colliding(files, headers, overrides)
-    rows = conform_extracts(orders, details, headers, overrides).rows
+    rows = conform_extracts(orders, details, headers, overrides, latest_only=latest_only).rows
     load = wh.append_raw(rows, files=files.join(colliding, "file_name", "left_anti"), replace=replace)
     return IngestResult(load, colliding)
 
@@ -82,6 +83,15 @@ def reingest_overwrite(wh: Warehouse, orders: DataFrame, details: DataFrame, hea
     return ingest_extracts(wh, orders, details, headers, replace=True)
 
 
+def ingest_latest_orders(
+    wh: Warehouse, orders: DataFrame, details: DataFrame, headers: DataFrame,
+    overrides: Mapping[str, str | None] | None = DEFAULT_OVERRIDES,
+) -> IngestResult:
+    """Replace the raw table with all deliveries, each order once as it was sent last; lists files left out for colliding headers."""
+    result = ingest_extracts(wh, orders, details, headers, overrides, replace=True, latest_only=True)
+    return IngestResult(result.load, wh.write_left_out(result.quarantined))
+
+
 def batch_load_id(files: DataFrame) -> str | None:
     """A load id determined by the batch's file set (None for no files).
 

@@ -158,6 +158,21 @@ class Warehouse:
         files.select("file_name").distinct().write.mode("overwrite").parquet(path)
         return self.spark.read.schema("file_name string").parquet(path)
 
+    def write_quarantine(self, rows: DataFrame) -> None:
+        """Write the raw rows that the last load set aside, in place of those of the load before."""
+        rows.write.mode("overwrite").parquet(self.path("_quarantine"))
+
+    def quarantine(self) -> DataFrame:
+        """The raw rows that the last load set aside, with failed_checks and outcome."""
+        return self.spark.read.parquet(self.path("_quarantine"))
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Put ``rows``, which may be read from the table itself, in place of a mart table: written whole, then switched to at once."""
+        path = f"{self.path(name)}-{uuid.uuid4().hex[:12]}"
+        rows.select(*MART_SCHEMAS[name].names).write.parquet(path)
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(self.qualified(name))
+
     def latest_commit(self) -> int | None:
         """Log entry of the newest visible load, or None."""
         return self.committed_loads().agg(F.max("entry")).first()[0]

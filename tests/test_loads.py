@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ordermart import jobs
+from ordermart.operators import quality as Q
 from ordermart.operators import star as ST
 from ordermart.plans import loads
 from ordermart.plans.warehouse import FACT
@@ -14,6 +15,9 @@ CASES = {
     "load_dim_date": (jobs.load_dim_date, ST.LOAD_DIM_DATE_SQL),
     "load_dim_product": (jobs.load_dim_product, ST.LOAD_DIM_PRODUCT_SQL),
     "load_fact_orders": (jobs.load_fact_orders, ST.LOAD_FACT_ORDERS_SQL),
+    "refresh_star": (jobs.refresh_star, ST.REFRESH_STAR_SQL),
+    "quarantine_load": (jobs.quarantine_load, Q.QUARANTINE_LOAD_SQL),
+    "stream_load_star": (jobs.stream_load_star, ST.STREAM_LOAD_STAR_SQL),
     "rebuild_star": (jobs.rebuild_star, ST.REBUILD_STAR_SQL),
     "rebuild_star_date_formats": (jobs.rebuild_star_date_formats, ST.REBUILD_STAR_DATE_FORMATS_SQL),
 }

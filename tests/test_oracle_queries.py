@@ -18,6 +18,8 @@ CASES = {
     "quarterly_subcategory_profit": (jobs.quarterly_subcategory_profit, R.QUARTERLY_SUBCATEGORY_PROFIT_SQL),
     "top_products_by_profit": (jobs.top_products_by_profit, R.TOP_PRODUCTS_BY_PROFIT_SQL),
     "customer_order_summary": (jobs.customer_order_summary, R.CUSTOMER_ORDER_SUMMARY_SQL),
+    "customer_retention": (jobs.customer_retention, R.CUSTOMER_RETENTION_SQL),
+    "products_bought_together": (jobs.products_bought_together, R.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "order_totals": (jobs.order_totals, R.ORDER_TOTALS_SQL),
     "order_lines_wide": (jobs.order_lines_wide, R.ORDER_LINES_WIDE_SQL),
     "calendar_attributes": (jobs.calendar_attributes, R.CALENDAR_ATTRIBUTES_SQL),
