@@ -12,9 +12,6 @@ from ordermart.functions.text import strip_white
 # not numbers.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Wide enough to hold any quantity exactly before truncation to an integer.
-_EXACT = "decimal(38,18)"
-
 
 def number_text(c: Column) -> Column:
     """The trimmed text if it is a number, else NULL."""
@@ -29,7 +26,13 @@ def to_money(c: Column, data_type: str = "decimal(18,4)") -> Column:
 
 def to_quantity(c: Column) -> Column:
     """Text to an integer quantity truncated toward zero; 0 if unparsable, missing or too large."""
-    # A cast rounds what it can't hold, so digits beyond the type's scale are cut first.
-    cut = F.regexp_replace(number_text(c), r"(\.[0-9]{18})[0-9]+", "$1")
-    exact = cut.try_cast(_EXACT)
-    return F.coalesce(F.when(exact < 0, F.ceil(exact)).otherwise(F.floor(exact)).try_cast("int"), F.lit(0))
+    text = number_text(c)
+    before, after, exponent = (
+        F.regexp_extract(text, r"^[+-]?([0-9]*)\.?([0-9]*)[eE]?([+-]?[0-9]*)$", i) for i in (1, 2, 3))
+    # An exponent moves the point; zeros beyond eleven make any other digit too large, so no more are added.
+    digits = F.concat(before, after)
+    point = F.length(before) + exponent.try_cast("bigint")
+    moved = F.when(point > 0, F.rpad(digits, F.least(point, F.length(digits) + 11).cast("int"), F.lit("0")))
+    whole = F.when(exponent == "", before).otherwise(moved)
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    return F.coalesce(F.concat(sign, whole).try_cast("int"), F.lit(0))

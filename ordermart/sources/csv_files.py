@@ -17,10 +17,22 @@ from pyspark.sql import types as T
 
 
 
-def _most_cells(spark: SparkSession, root: str) -> int:
-    """At least as many cells as any line has; commas inside quotes may add some."""
+def _most_commas(lines: DataFrame) -> int:
     commas = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))
-    return (spark.read.text(root).agg(F.max(commas)).first()[0] or 0) + 1
+    return lines.agg(F.max(commas)).first()[0] or 0
+
+
+def _most_cells(spark: SparkSession, root: str, multi_line: bool) -> int:
+    """At least as many cells as any line has; commas inside quotes may add some.
+
+    Where quoted cells may hold line breaks, a line can go on in the next one. Then lines are counted without quoted cells as well,
+    for which one task reads a file as a whole, as it does to parse such a file.
+    """
+    commas = _most_commas(spark.read.text(root))
+    if multi_line:
+        plain = F.regexp_replace("value", r"""(?<=[,\n\r"]|^)"[^"]*\"""", "")
+        commas = max(commas, _most_commas(spark.read.text(root, wholetext=True).select(F.explode(F.split(plain, "\n")).alias("value"))))
+    return commas + 1
 
 
 def read_csv_lines(spark: SparkSession, root: str, multi_line: bool = False) -> DataFrame:
@@ -31,7 +43,7 @@ def read_csv_lines(spark: SparkSession, root: str, multi_line: bool = False) ->
     texts as long as the widest line, NULL where a line has fewer fields. Files are split
     across tasks unless ``multi_line`` allows quoted line breaks.
     """
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(1, _most_cells(spark, root) + 1)])
+    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(1, _most_cells(spark, root, multi_line) + 1)])
     raw = (
         spark.read.schema(schema)
         .option("header", False)

@@ -38,13 +38,27 @@ END_OF_STREAM = dt.datetime(9999, 1, 1)
 MARKER_FILE = "__end_of_stream__"
 
 
+class LateRowsError(RuntimeError):
+    """Rows landed further out of order than the stream allows, and aren't in the raw table.
+
+    Load their files with the incremental file ingest, or start a new stream that allows more disorder.
+    """
+
+
+def check_for_late_rows(query: StreamingQuery) -> None:
+    """Fail if ``query`` had to leave out rows that came behind its watermark."""
+    late = sum(state.numRowsDroppedByWatermark for progress in query.recentProgress for state in progress.stateOperators)
+    if late:
+        raise LateRowsError(f"{late} rows landed further out of order than the stream allows")
+
+
 @dataclass
 class StreamingIngest:
     """Stream extracts into the raw table of ``warehouse``.
 
     ``lateness_days`` bounds how far apart an orders row and its lines may land, and so
     how long rows wait in state. ``disorder_days`` is how far out of landing order files may be read; rows
-    behind that are dropped. Each micro-batch is committed as one raw
+    behind that can't be paired any more, so the query fails as soon as it has met some (see LateRowsError). Each micro-batch is committed as one raw
     load whose id is derived from the query and batch, so a replayed batch
     overwrites its own partition instead of appending twice.
     """
@@ -118,17 +132,22 @@ class StreamingIngest:
             raise ValueError(f"The stream in {self.root} has ended: start a new one for further files")
         wh, name = self.warehouse, self.name
 
+        running = []
+
         def commit(batch: DataFrame, batch_id: int) -> None:
+            for query in running:
+                check_for_late_rows(query)
             wh.append_raw(batch, load_id=f"stream-{name}-{batch_id:09d}")
 
         rows = self.rows(orders, details, headers, overrides)
         with state_partitions(self.spark, self.partitions):
-            return (
+            running.append(
                 rows.writeStream.outputMode("append")
                 .option("checkpointLocation", f"{self.root}/_checkpoints/ingest")
                 .foreachBatch(commit)
                 .start()
             )
+        return running[0]
 
     def end_streams(self, orders: DataFrame, details: DataFrame) -> None:
         """Land the end markers: one far-future row on each input stream.
@@ -154,4 +173,5 @@ class StreamingIngest:
         """
         query.processAllAvailable()
         query.stop()
+        check_for_late_rows(query)
         self.spark.range(1).write.mode("ignore").parquet(self.closed)

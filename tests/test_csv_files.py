@@ -79,3 +79,9 @@ def test_wide_files_keep_all_columns(spark, tmp_path):
     (tmp_path / "wide.csv").write_text(",".join(f"h{i}" for i in range(70)) + "\n" + ",".join(map(str, range(70))) + "\n")
     cells = {r["position"]: r["cell"] for r in read_csv_cells(spark, str(tmp_path)).collect()}
     assert cells == {i + 1: str(i) for i in range(70)}
+
+
+def test_line_breaks_in_headers_and_cells(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('"Order\nID","Order, \nDate","a ""b""\n"\n"1\n2","3\n4","5\n,6"\n7,,8\n')
+    cells = {(r["line_no"], r["position"]): r["cell"] for r in read_csv_cells(spark, str(tmp_path), multi_line=True).collect()}
+    assert cells == {(1, 1): "1\n2", (1, 2): "3\n4", (1, 3): "5\n,6", (2, 1): "7", (2, 2): "", (2, 3): "8"}

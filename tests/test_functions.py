@@ -109,3 +109,9 @@ def test_order_dates_in_several_formats(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
     parsed = rows.select("t", parse_order_date(F.col("t"), formats=ORDER_DATE_FORMATS).cast("string"))
     assert dict(map(tuple, parsed.collect())) == texts
+
+
+def test_quantity_with_exponents_and_long_fractions(spark):
+    texts = {"0.0000000000000000000123e22": 123, "-12345e-2": -123, "1.99999999999999999999999999": 1, "0e999999999999": 0, "5e-999999999999": 0,
+             ".5": 0, "-.5e1": -5, "00012.": 12, "2147483647": 2147483647, "2147483648": 0, "-2147483648.9": -2147483648, "+7e0": 7, "1e9": 10**9, "0.00e50": 0}
+    assert one_column(spark, list(texts), to_quantity) == list(texts.values())

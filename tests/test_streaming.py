@@ -13,7 +13,7 @@ from ordermart.operators.reports import profit_by_subcategory
 from ordermart.session import scratch_path
 from ordermart.sources.tables import read_table
 from ordermart.streaming.deliveries import DAILY_DELIVERY_COUNTS_SQL
-from ordermart.streaming.ingest import StreamingIngest
+from ordermart.streaming.ingest import LateRowsError, StreamingIngest
 from ordermart.streaming.running import RunningChecks
 from ordermart.streaming.sources import stream_table
 from tests.conftest import assert_same, duck, folder, rows_of, sql_rows
@@ -111,3 +111,18 @@ def test_ingest_waits_for_late_headers_and_refuses_a_closed_stream(spark):
     assert_same(rows_of(wh.raw()), expected)
     with pytest.raises(ValueError, match="has ended"):
         start()
+
+
+def test_ingest_fails_on_rows_that_land_too_late(spark):
+    path = folder("sf0.001")
+    orders, details, headers = (read_table(spark, path, t) for t in ("order_extract", "detail_extract", "extract_headers"))
+    landing = scratch_path(spark, "landing")
+    ingest = StreamingIngest(jobs.new_warehouse(spark, "late_rows"), scratch_path(spark, "late_rows"), partitions=2)
+    details.write.parquet(f"{landing}/detail_extract.parquet")
+    last = orders.agg(F.max("received_at")).first()[0]
+    orders.where(F.col("received_at") == last).write.parquet(f"{landing}/order_extract.parquet")
+    query = ingest.start(*[stream_table(spark, landing, n) for n in ("order_extract", "detail_extract")], headers)
+    query.processAllAvailable()
+    orders.where(F.col("received_at") < last).write.mode("append").parquet(f"{landing}/order_extract.parquet")
+    with pytest.raises((LateRowsError, StreamingQueryException), match="further out of order"):
+        ingest.finish(query)
