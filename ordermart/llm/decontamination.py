@@ -15,8 +15,8 @@ from ordermart.sources.tables import read_table
 
 #: A passage is a copy of an item if at most this share of the item's characters has to be edited.
 EDITS = 0.2
-#: Items with fewer words are no evidence: they stand in many texts by chance.
-LEAST_WORDS = 5
+#: Items with fewer words, and fewer bytes, stand in many texts by chance. Only a text that is nothing else is a copy of one.
+LEAST_WORDS, LEAST_BYTES = 5, 24
 #: At least this share of the copies with random edits, up to EDITS, is to be found.
 RECALL = 0.99
 #: Characters in the runs that a copy and its item are matched by. Items of fewer than SHORT characters have too few runs
@@ -52,6 +52,19 @@ def runs_of(text: bytes, size: int) -> np.ndarray:
     return runs.view(np.int64)
 
 
+def too_different(item: bytes, text: bytes, edits: int) -> bool:
+    """Whether ``text`` has too few of an item's runs of characters to hold it with ``edits`` edits.
+
+    An edit changes one run for each of its characters at most, so the others stand in any copy. This never rules out a copy,
+    and costs a fraction of an edit distance.
+    """
+    for size in (3, 2):
+        have, need = (np.bincount(runs_of(x, size) & 4095, minlength=4096) for x in (text, item))
+        if np.minimum(have, need).sum() < len(item) - size + 1 - size * edits:
+            return True
+    return False
+
+
 def least_edits(item: bytes, text: bytes) -> int:
     """The edit distance between ``item`` and the substring of ``text`` closest to it."""
     if item in text:
@@ -145,7 +158,12 @@ class _Index:
     def __init__(self, items: tuple[tuple[int, str], ...]):
         self.parts = []
         texts = [(item_id, words_of(text)) for item_id, text in items]
-        texts = [(item_id, b" ".join(words)) for item_id, words in texts if len(words) >= LEAST_WORDS]
+        texts = [(item_id, b" ".join(words), len(words) < LEAST_WORDS) for item_id, words in texts]
+        self.short: dict[bytes, list[int]] = {}
+        for item_id, text, few in texts:
+            if few and 0 < len(text) < LEAST_BYTES:
+                self.short.setdefault(text, []).append(item_id)
+        texts = [(item_id, text) for item_id, text, few in texts if not few or len(text) >= LEAST_BYTES]
         for size, some in ((RUN, [t for t in texts if len(t[1]) >= SHORT]), (SHORT_RUN, [t for t in texts if len(t[1]) < SHORT])):
             part = np.cumsum([len(text) for _, text in some]) // PART_BYTES
             for n in np.unique(part):
@@ -154,8 +172,8 @@ class _Index:
 
     def search(self, texts: list[str | None]) -> list[dict[int, int]]:
         """For each text the items copied in it, with the number of edits."""
-        copied: list[dict[int, int]] = [{} for _ in texts]
         plain = [b" ".join(words_of(text)) for text in texts]
+        copied = [dict.fromkeys(self.short.get(text, ()), 0) for text in plain]
         ends = np.cumsum([len(text) + 1 for text in plain])
         joined = b"\0".join(plain)
         for ids, items, part in self.parts:
@@ -165,7 +183,10 @@ class _Index:
                     if row == len(texts) or copied[row].get(ids[n]) == 0:
                         continue
                     base = int(ends[row]) - len(plain[row]) - 1
-                    edits = least_edits(item, plain[row][max(0, start - base):max(0, end - base)])
+                    part_of_text = plain[row][max(0, start - base):max(0, end - base)]
+                    if too_different(item, part_of_text, most):
+                        continue
+                    edits = least_edits(item, part_of_text)
                     if edits <= most:
                         copied[row][ids[n]] = min(edits, copied[row].get(ids[n], edits))
         return copied
@@ -215,7 +236,7 @@ def find_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Of copies with random edits, RECALL is found at least. Nothing is shuffled: tasks hold the benchmark in blocks of a bounded size.
 
     Returns doc_id, item_id and edits, one row for each item in a document. NULL and empty texts hold none,
-    and items with fewer than LEAST_WORDS words aren't looked for. Repeated documents are reported each; other columns are ignored.
+    and short items are only found as whole texts. Repeated documents are reported each; other columns are ignored.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, item_id long, edits int"

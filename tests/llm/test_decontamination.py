@@ -7,7 +7,7 @@ from ordermart.llm.decontamination import EDITS, RECALL, drop_copies, find_copie
 BENCHMARK = [
     (1, "Which of these metals conducts electricity better than copper at room temperature?"),
     (2, "A farmer has seventeen sheep and all but nine of them run away before breakfast."),
-    (3, "too short"), (4, None), (None, "an item without any number is never reported here"), (5, ""),
+    (3, "too short"), (6, "\u6c34\u5728\u591a\u5c11\u5ea6\u65f6\u4f1a\u7ed3\u6210\u51b0\u5462"), (4, None), (None, "an item without any number is never reported here"), (5, ""),
 ]
 
 
@@ -35,15 +35,15 @@ def test_copies_are_found_and_others_left(spark, documents):
     rows = [
         (1, first), (2, filler + first.upper().replace(" ", ", ") + filler), (3, filler + second.replace("farmer", "farner").replace("nine", "nin")),
         (4, first + " " + second), (5, filler), (6, None), (7, ""), (8, "Which of these metals is the cheapest?"), (9, "too short"), (10, filler * 100 + second),
-        (1, first),
+        (1, first), (11, "it is too short"), (12, "\u95ee\u9898 " + BENCHMARK[3][1].replace("\u591a", "\u51e0") + " \u8c22\u8c22"),
     ]
     docs = documents(rows).withColumnRenamed("source", "edits")
     found = sorted(map(tuple, find_copies(docs, benchmark).collect()))
-    assert [r[:2] for r in found] == [(1, 1), (1, 1), (2, 1), (3, 2), (4, 1), (4, 2), (10, 2)]
+    assert [r[:2] for r in found] == [(1, 1), (1, 1), (2, 1), (3, 2), (4, 1), (4, 2), (9, 3), (10, 2), (12, 6)]
     assert [edits for doc, _, edits in found if doc in (1, 2, 4, 10)] == [0] * 6
     kept = drop_copies(docs, benchmark)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [5, 6, 7, 8, 9]
+    assert sorted(r.doc_id for r in kept.collect()) == [5, 6, 7, 8, 11]
 
 
 def edited(text, edits, rng):
