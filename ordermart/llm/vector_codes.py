@@ -42,8 +42,9 @@ def _whole(components: np.ndarray, parts: int) -> np.ndarray:
 
 
 def _below(bounds: np.ndarray) -> np.ndarray:
-    """Bounds in 32 bits, rounded down."""
-    return np.nextafter(bounds.astype(np.float32), np.float32(-np.inf))
+    """Bounds in 16 bits, rounded down."""
+    with np.errstate(over="ignore"):
+        return np.nextafter(bounds.astype(np.float16), np.float16(-np.inf))
 
 
 def _ranked(squares: np.ndarray, entries: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,8 +106,8 @@ def _numbers(column: pa.Array, kind: type, *shape: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), *shape)
 
 
-def _assign(books: np.ndarray, moved: np.ndarray | None, b: int, keep: Sequence[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that assigns every part to its nearest entry, from scratch or from the lists that the last assignment kept."""
+def _assign(books: np.ndarray, moved: np.ndarray | None, b: int, keep: Sequence[str], last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that assigns every part to its nearest entry, from scratch or from the lists that the one before kept; the last one keeps none."""
     parts = len(books)
 
     def first(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,7 +117,7 @@ def _assign(books: np.ndarray, moved: np.ndarray | None, b: int, keep: Sequence[
 
     def again(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         vectors = _numbers(batch.column("vector"), np.int32, parts, books.shape[2]).astype(np.float64)
-        near, bounds = _numbers(batch.column("near"), np.uint8, parts, -1), _numbers(batch.column("bounds"), np.float32, parts, -1)
+        near, bounds = _numbers(batch.column("near"), np.uint8, parts, -1), _numbers(batch.column("bounds"), np.float16, parts, -1)
         found = [scan_doubtful(vectors[:, p], books[p], moved[p], near[:, p], bounds[:, p]) for p in range(parts)]
         near, bounds, looked = (np.stack(x, axis=1) for x in zip(*found, strict=True))
         # As long as nearly all parts of these rows needed.
@@ -131,10 +132,11 @@ def _assign(books: np.ndarray, moved: np.ndarray | None, b: int, keep: Sequence[
                 vectors, near, bounds = first(batch) if moved is None else again(batch)
                 own = np.stack([books[p][near[:, p, 0].astype(int)] for p in range(parts)], axis=1)
                 error = ((vectors - own) ** 2).sum(axis=(1, 2)).astype(np.int64)
-                columns = [_binaries(vectors.astype(np.int32)), _binaries(near.astype(np.uint8)), _binaries(_below(bounds)),
-                           _binaries(near[:, :, 0].astype(np.uint8)), pa.array(error)]
-                yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("vec_id", *keep)], *columns],
-                                                 ["vec_id", *keep, "vector", "near", "bounds", "codes", "error"])
+                columns = {c: batch.column(c) for c in ("vec_id", *keep)}
+                columns |= {"codes": _binaries(near[:, :, 0].astype(np.uint8)), "error": pa.array(error)}
+                if not last:
+                    columns |= {"vector": _binaries(vectors.astype(np.int32)), "near": _binaries(near.astype(np.uint8)), "bounds": _binaries(_below(bounds))}
+                yield pa.RecordBatch.from_pydict(columns)
 
     return task
 
@@ -190,17 +192,18 @@ def compress(vectors: DataFrame, parts: int = 16, entries: int = 64, rounds: int
     begin = np.array([r.embedding for r in start.limit(entries).collect()]).reshape(-1, length)
     books, moved, b = _whole(begin, parts).transpose(1, 0, 2), None, max(2, entries // 8)
     kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.select("vec_id", *keep).schema)
-    schema = f"{kept}vector binary, near binary, bounds binary, codes binary, error long"
+    result = f"{kept}codes binary, error long"
     if not len(begin):
-        return CodedVectors(spark.createDataFrame([], schema).drop("vector", "near", "bounds"), books)
+        return CodedVectors(spark.createDataFrame([], result), books)
     for step in range(rounds + 1):
         path = scratch_path(spark, "vector_codes")
-        rows.mapInArrow(_assign(books, moved, min(b, len(begin)), keep), schema).write.parquet(path)
+        schema = result + ", vector binary, near binary, bounds binary" * (step < rounds)
+        rows.mapInArrow(_assign(books, moved, min(b, len(begin)), keep, step == rounds), schema).write.parquet(path)
         rows = spark.read.parquet(path)
         if step < rounds:
             before, books = books, _moved_books(rows, books)
             moved = np.sqrt(((books - before) ** 2).sum(axis=2))
-    return CodedVectors(rows.drop("vector", "near", "bounds"), books.astype(np.int64))
+    return CodedVectors(rows, books.astype(np.int64))
 
 
 def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
