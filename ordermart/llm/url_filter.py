@@ -10,6 +10,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.session import scratch_path
 from ordermart.sources.tables import read_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -76,7 +77,11 @@ def train(labelled: DataFrame) -> LogisticRegressionModel:
     rows = labelled.select("host", "path", "verdict").distinct()
     rows = rows.orderBy(F.xxhash64("host", "path"), "host", "path").limit(TRAINING_URLS)
     rows = rows.withColumn("blocked", (F.col("verdict") == BLOCK).cast("double"))
-    return LogisticRegression(labelCol="blocked", regParam=0.01, maxIter=30, aggregationDepth=2).fit(_features(rows))
+    model = LogisticRegression(labelCol="blocked", regParam=0.01, maxIter=30, aggregationDepth=2).fit(_features(rows))
+    # Read back, the model is its weights alone; a fitted one also holds on to its training data, which tasks needn't get.
+    path = scratch_path(labelled.sparkSession, "url_model")
+    model.save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def judge(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
