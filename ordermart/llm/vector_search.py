@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ordermart.sources.tables import read_table
 
-#: Candidates that one task holds, candidates and queries of one matrix product, pairs computed at once.
-GROUP, TILE, QUERIES, PAIRS = 16_384, 4096, 256, 1 << 16
+#: Candidates and queries that meet in one task, candidates and queries of one matrix product, pairs computed at once.
+GROUP, ASKED, TILE, QUERIES, PAIRS = 16_384, 65_536, 4096, 256, 1 << 16
 
 
 def usable(vector: Column) -> Column:
@@ -66,20 +66,24 @@ def _best(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, groups: lis
 def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product for each row of ``queries``.
 
-    Both have vec_id and embedding. Each group of candidates meets all queries: tiles of
+    Both have vec_id and embedding. Each group of candidates meets each block of queries in a task of its own: tiles of
     8-bit products give every inner product up to a known error, and only pairs that may still be among the
     best are computed in double precision. So the result is exact.
 
     Returns query_id, rank (from 1), vec_id and score, nearest first, ties to the smaller vec_id. A row isn't
     its own neighbour. Vectors that are NULL, zero or hold NULL or non-finite components take
     no part, nor do rows without an id; only vectors of equal length are compared. With fewer than ``k``
-    candidates all are returned. Other columns are ignored.
+    candidates all are returned. Repeated rows count once, as a query and as a neighbour. Other columns are ignored.
     """
     columns = ["vec_id", F.col("embedding").cast("array<double>").alias("embedding")]
-    parts = max(1, -(-vectors.count() // GROUP))
+    parts, blocks = max(1, -(-vectors.count() // GROUP)), max(1, -(-queries.count() // ASKED))
     good = usable(F.col("embedding")) & F.col("vec_id").isNotNull()
-    candidates = vectors.where(good).select(*columns).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
-    asked = queries.where(good).select(*columns).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    group = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int") * blocks
+    block = F.pmod(F.xxhash64("vec_id", F.lit("query")), F.lit(blocks)).cast("int")
+    candidates = vectors.where(good).select(*columns).withColumn("meets", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    candidates = candidates.withColumn("part", group + F.col("meets"))
+    asked = queries.where(good).select(*columns).distinct().withColumn("meets", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    asked = asked.withColumn("part", block + F.col("meets") * blocks)
     both = candidates.withColumn("asks", F.lit(False)).union(asked.withColumn("asks", F.lit(True)))
     both = both.withColumn("size", F.size("embedding"))
 
@@ -103,6 +107,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                         continue
                     if held:
                         every, stacked = (np.concatenate(x) for x in zip(*held, strict=True))
+                        if len(np.unique(every)) < len(every):
+                            first = {(i, row.tobytes()): at for at, (i, row) in enumerate(zip(every.tolist(), stacked, strict=True))}
+                            every, stacked = every[list(first.values())], stacked[list(first.values())]
                         held = []
                         groups = [_Quantised(stacked[i:i + TILE]) for i in range(0, len(every), TILE)]
                         tiles = [every[i:i + TILE] for i in range(0, len(every), TILE)]

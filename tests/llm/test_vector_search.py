@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from ordermart.llm import vector_search
 from ordermart.llm.vector_search import nearest
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
@@ -29,3 +30,13 @@ def test_few_and_no_candidates(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0], ""), (1, [0.5, 0.5], ""), (2, [-1.0, 0.0], ""), (3, [1.0], "")], SCHEMA)
     assert [tuple(r) for r in nearest(rows, rows.where("vec_id = 0"), 20).orderBy("rank").collect()] == [(0, 1, 1, 0.5), (0, 2, 2, -1.0)]
     assert nearest(rows.limit(0), rows.limit(0), 20).collect() == []
+
+
+def test_repeated_rows_count_once(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "ASKED", 2)  # several blocks of queries
+    monkeypatch.setattr(vector_search, "GROUP", 7)
+    rng = np.random.default_rng(2)
+    rows = spark.createDataFrame([(i, v.tolist(), "") for i, v in enumerate(rng.normal(size=(40, 4)))], SCHEMA)
+    order = lambda rows: list(map(tuple, nearest(rows, rows.where("vec_id % 5 = 0"), 6).orderBy("query_id", "rank").collect()))
+    once = order(rows)
+    assert len(once) == 8 * 6 and order(rows.union(rows).union(rows.where("vec_id < 10"))) == once
