@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.ranks import rank_rows
-from ordermart.llm.tokens import load_encoding
+from ordermart.llm.tokens import token_ids
 from ordermart.session import scratch_path
 from ordermart.sources.tables import read_table
 
@@ -31,13 +31,12 @@ def tokenize(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -
     the document), length and ids (unsigned 32-bit, little-endian).
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizer)
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
                 row, piece, start, length, ids = [], [], [], [], []
                 for i, text in enumerate(batch.column(1)):
-                    found = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                    found = token_ids(tokenizer, text.as_py() or "")
                     found = np.append(found, END_OF_DOCUMENT).astype("<u4")
                     first = len(found) % capacity or capacity
                     edges = [0, *range(first, len(found) + 1, capacity)]

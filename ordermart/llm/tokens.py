@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
+import tokenizers
 
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -27,3 +29,19 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     byte = _bytes_of_letters()
     ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+@lru_cache(maxsize=2)
+def _patient_encoding(path: str) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_file(path)
+
+
+def token_ids(path: str, text: str) -> np.ndarray:
+    """The ids of a text by the ``tokenizer.json`` file at ``path``.
+
+    The fast encoder gives up on very long runs of white space; such a text takes a slower one, with the same ids.
+    """
+    try:
+        return load_encoding(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_patient_encoding(path).encode(text, add_special_tokens=False).ids, np.uint32)

@@ -8,7 +8,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from ordermart.llm.packing import fullest, pack_documents, plan_sequences, tokenizer_file
-from ordermart.llm.tokens import load_encoding
+from ordermart.llm.tokens import load_encoding, token_ids
 from tests.llm.conftest import DATA_DIR
 
 
@@ -20,6 +20,12 @@ def test_ids_match_the_tokenizer():
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_long_white_space_has_the_same_ids():
+    whole = Tokenizer.from_file(tokenizer_file())
+    for text in (" " * 2_000_000 + "x", "a \n\t" + "\n" * 1_000_000):
+        assert token_ids(tokenizer_file(), text).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_fullest_combination_matches_trying_all():
     rng = random.Random(1)
     for _ in range(200):
