@@ -76,20 +76,27 @@ def train(labelled: DataFrame) -> Classifier:
     chosen = labelled.where("lang is not null and text is not null").select("lang", "doc_id")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = chosen.withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= TRAINING_TEXTS)
-    texts = labelled.where("lang is not null").join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
+    # At most TRAINING_TEXTS ids a language: sent to all tasks, so that the texts needn't be shuffled to choose a few.
+    texts = labelled.where("lang is not null").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
     rows = sorted(map(tuple, texts.select("lang", "text").mapInArrow(_spectra, "lang string, bits binary").collect()))
     languages = sorted({lang for lang, _ in rows})
     if not rows:
         return Classifier([], *np.zeros((2, PLACES, 0), np.float32))
-    x = _unit(np.unpackbits(np.array([np.frombuffer(bits, np.uint8) for _, bits in rows]), axis=1).astype(np.float64))
-    marks = x[np.random.default_rng(0).permutation(len(x))[:LANDMARKS]]
+    packed = np.array([np.frombuffer(bits, np.uint8) for _, bits in rows])
+    own = np.searchsorted(languages, [lang for lang, _ in rows])
+
+    def texts_at(places: np.ndarray) -> np.ndarray:
+        return _unit(np.unpackbits(packed[places], axis=1).astype(np.float64))
+
+    marks = texts_at(np.random.default_rng(0).permutation(len(rows))[:LANDMARKS])
     values, vectors = np.linalg.eigh(marks @ marks.T)
     good = values > 1e-8 * values[-1]
     basis = marks.T @ (vectors[:, good] / np.sqrt(values[good]))
-    features = x @ basis
-    target = np.where(np.array([lang for lang, _ in rows])[:, None] == np.array(languages), 1.0, -1.0)
+    # Texts are unpacked a few at a time: memory grows with a few hundred numbers a text, not with PLACES.
+    features = np.concatenate([texts_at(np.arange(i, min(i + 128, len(rows)))) @ basis for i in range(0, len(rows), 128)])
+    target = np.where(own[:, None] == np.arange(len(languages)), 1.0, -1.0)
     solved = np.linalg.solve(features.T @ features + RIDGE * np.eye(features.shape[1]), features.T @ target)
-    runs = np.stack([(x[target[:, i] > 0] > 0).mean(axis=0) > COMMON for i in range(len(languages))], axis=1)
+    runs = np.stack([np.unpackbits(packed[own == i], axis=1).mean(axis=0) > COMMON for i in range(len(languages))], axis=1)
     return Classifier(languages, (basis @ solved).astype(np.float32), runs.astype(np.float32))
 
 
