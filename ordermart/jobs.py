@@ -19,17 +19,19 @@ from pyspark.sql import functions as F
 from ordermart.functions.dates import ORDER_DATE_FORMATS
 from ordermart.operators import conform as C
 from ordermart.operators import headers as H
+from ordermart.operators import products as PR
 from ordermart.operators import profiling as P
 from ordermart.operators import quality as Q
 from ordermart.operators import reports as R
 from ordermart.operators import sketches as S
+from ordermart.operators import tracing as TR
 from ordermart.plans import ingest as I
 from ordermart.plans import loads as L
 from ordermart.plans import daily as PL
 from ordermart.plans.check_history import CheckHistory
 from ordermart.plans.quarantine import quarantine_load as load_with_quarantine
 from ordermart.plans.refresh import refresh_star as refresh_marts
-from ordermart.plans.warehouse import DIM_DATE, DIM_PRODUCT, FACT, Warehouse
+from ordermart.plans.warehouse import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT, Warehouse
 from ordermart.schemas import RAW_COLUMNS
 from ordermart.session import path_exists, scratch_path
 from ordermart.sources.tables import read_table
@@ -141,6 +143,19 @@ def resent_orders(spark, folder):
     return P.resent_orders(Tables(spark, folder).order_extract)
 
 
+def trace_delivered_lines(spark, folder):
+    """Whether each delivered line reaches the raw table, how often, and if not, why."""
+    t = Tables(spark, folder)
+    return TR.trace_delivered_lines(t.order_extract, t.detail_extract, t.extract_headers)
+
+
+def product_history(spark, folder):
+    """Write every version of each product's category and sub-category with the days it held; returns the table."""
+    path = scratch_path(spark, "product_history")
+    PR.product_history(Tables(spark, folder).detail_extract).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def dq_report_by_file(spark, folder):
     """The value checks per order-lines file, to find the delivery that brought bad rows."""
     t = Tables(spark, folder)
@@ -301,6 +316,11 @@ def products_bought_together(spark, folder):
     return R.products_bought_together(t.order_fact, t.product_dim)
 
 
+def forecast_product_units(spark, folder):
+    """Units each product will sell in the next three months, and what would have been forecast for the last three."""
+    return PR.forecast_product_units(Tables(spark, folder).order_fact)
+
+
 def order_totals(spark, folder):
     """The line-grain fact rolled up to one row per order."""
     return R.order_totals(Tables(spark, folder).order_fact)
@@ -347,6 +367,13 @@ def load_dim_product(spark, folder):
     return wh.table(DIM_PRODUCT)
 
 
+def load_dim_customer(spark, folder):
+    """Write the customer dimension: one row per customer however the name is typed, with state and city; returns it."""
+    wh = stored_warehouse(spark, folder, "load_dim_customer", marts=[])
+    L.load_dim_customer(wh, Tables(spark, folder).order_extract)
+    return wh.table(DIM_CUSTOMER)
+
+
 def load_fact_orders(spark, folder):
     """Extend both dimensions, then append raw lines of orders not yet loaded; returns the fact."""
     wh = stored_warehouse(spark, folder, "load_fact_orders")

@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ordermart.functions.dates import YMD_FORMAT
+from ordermart.operators.customers import customer_rows
 from ordermart.operators.star import KeyedRows, new_date_rows, new_fact_rows, new_product_rows
-from ordermart.plans.warehouse import DIM_DATE, DIM_PRODUCT, FACT, PROFIT_VIEW, Warehouse
+from ordermart.plans.warehouse import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT, PROFIT_VIEW, Warehouse
 
 
 def pending_raw(wh: Warehouse) -> DataFrame:
@@ -48,6 +49,13 @@ def load_dim_product(wh: Warehouse, raw: DataFrame | None = None) -> int:
     return _append_keyed(wh, DIM_PRODUCT, start, new_product_rows(raw, wh.table(DIM_PRODUCT), start))
 
 
+def load_dim_customer(wh: Warehouse, orders: DataFrame) -> int:
+    """Bring the customer dimension up to date with the raw table and delivered ``orders``; known customers keep their keys. Returns how many are new."""
+    rows = customer_rows(wh.raw(), orders, wh.table(DIM_CUSTOMER))
+    wh.replace(DIM_CUSTOMER, rows.rows)
+    return rows.count
+
+
 def load_fact_orders(
     wh: Warehouse, strict: bool = False, raw: DataFrame | None = None,
     formats: Sequence[str] = (YMD_FORMAT,),

@@ -1,6 +1,6 @@
-"""The warehouse: an append-only raw table and three mart tables with a view.
+"""The warehouse: an append-only raw table and the mart tables with a view.
 
-Marts (``dim_date``, ``dim_product``, ``fct_orders``) are Parquet tables in a
+Marts (``dim_date``, ``dim_product``, ``dim_customer``, ``fct_orders``) are Parquet tables in a
 catalog database, so views can refer to them and Spark refreshes them after each
 write. The raw table is a folder of load partitions (``load_id=...``) plus an
 append-only load log: a load becomes visible only when its log entry is written,
@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.session import path_exists
-from ordermart.schemas import DATE_DIM_SCHEMA, FACT_SCHEMA, PRODUCT_DIM_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from ordermart.schemas import CUSTOMER_DIM_SCHEMA, DATE_DIM_SCHEMA, FACT_SCHEMA, PRODUCT_DIM_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 
 DIM_DATE = "dim_date"
 DIM_PRODUCT = "dim_product"
 FACT = "fct_orders"
+DIM_CUSTOMER = "dim_customer"
 PROFIT_VIEW = "v_profit_by_subcategory"
-MART_SCHEMAS = {DIM_DATE: DATE_DIM_SCHEMA, DIM_PRODUCT: PRODUCT_DIM_SCHEMA, FACT: FACT_SCHEMA}
-MART_KEYS = {DIM_DATE: "date_key", DIM_PRODUCT: "product_key", FACT: "order_key"}
+MART_SCHEMAS = {DIM_DATE: DATE_DIM_SCHEMA, DIM_PRODUCT: PRODUCT_DIM_SCHEMA, FACT: FACT_SCHEMA, DIM_CUSTOMER: CUSTOMER_DIM_SCHEMA}
+MART_KEYS = {DIM_DATE: "date_key", DIM_PRODUCT: "product_key", FACT: "order_key", DIM_CUSTOMER: "customer_key"}
 
 #: Small append-only logs and their columns; ``entry`` numbers the entries of each in the order they were written.
 LOGS = {

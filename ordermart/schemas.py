@@ -47,6 +47,16 @@ PRODUCT_DIM_SCHEMA = T.StructType(
     ]
 )
 
+CUSTOMER_DIM_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_key", T.LongType()),
+        T.StructField("customer_name", T.StringType()),
+        T.StructField("spellings", T.ArrayType(T.StringType())),
+        T.StructField("state", T.StringType()),
+        T.StructField("city", T.StringType()),
+    ]
+)
+
 FACT_SCHEMA = T.StructType(
     [
         T.StructField("order_key", T.LongType()),
