@@ -85,6 +85,14 @@ def turns_of(record: dict) -> list[tuple[str, str]] | None:
     return [(ROLES.get(role, role), text) for role, text in turns]
 
 
+def parsed(record: str | None) -> object:
+    """The value of a JSON text; None if it is NULL or no JSON."""
+    try:
+        return json.loads(record or "null")
+    except (ValueError, RecursionError):
+        return None
+
+
 def escape(text: str) -> str:
     """A text without ``<`` and ``>``, so that it can't hold a mark of the template."""
     return text.replace("\\", "\\\\").replace("<", "\\l").replace(">", "\\g")
@@ -121,7 +129,7 @@ def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, masks = [], []
         for record in batch.column("record"):
-            value = json.loads(record.as_py() or "null")
+            value = parsed(record.as_py())
             turns = turns_of(value) if isinstance(value, dict) else None
             text, mask = (None, None) if turns is None else format_turns(turns)
             texts.append(text)
@@ -134,8 +142,8 @@ def format_records(records: DataFrame) -> DataFrame:
     """Format ``records`` (conv_id, record), each a JSON object in one of LAYOUTS.
 
     The fields that a record has select its layout; fields that no layout knows make no difference. Returns conv_id,
-    formatted and mask, the (start, end) spans of the assistant's texts in code points. Both are NULL for a record that is NULL
-    or fits no layout. One row per row; other columns are ignored.
+    formatted and mask, the (start, end) spans of the assistant's texts in code points. Both are NULL for a record that is NULL,
+    is no JSON or fits no layout. One row per row; other columns are ignored.
     """
     kind = records.schema["conv_id"].dataType.simpleString()
     schema = f"conv_id {kind}, formatted string, mask array<struct<start:long,end:long>>"

@@ -49,3 +49,11 @@ def test_digests_of_what_is_read_back(spark):
     assert (found[7].loss_chars, found[7].loss_sha256) == (len(trick), hashlib.sha256(trick.encode()).hexdigest())
     assert (found[8].loss_chars, found[9].loss_chars) == (0, 400_000)
     assert formatted_digests(table.limit(0)).collect() == []
+
+
+def test_records_that_are_no_json(spark):
+    good = '{"messages": [{"role": "user", "content": "hi"}]}'  # made up, like the broken ones
+    broken = ["", "{", "no json", good[:-1], "[" * 100_000, "NaN", "[1]", None]
+    rows = spark.createDataFrame([(i, r) for i, r in enumerate([good, *broken])], "conv_id long, record string")
+    found = {r.conv_id: r.formatted for r in format_records(rows).collect()}
+    assert len(found) == 9 and found.pop(0) and set(found.values()) == {None}
