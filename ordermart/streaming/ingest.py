@@ -41,7 +41,8 @@ MARKER_FILE = "__end_of_stream__"
 class LateRowsError(RuntimeError):
     """Rows landed further out of order than the stream allows, and aren't in the raw table.
 
-    Load their files with the incremental file ingest, or start a new stream that allows more disorder.
+    They were left out before this is raised, which happens with the next batch or when the stream is finished. Ingest those files
+    alone, as the stream doesn't record which files it has loaded, or start a new stream that allows more disorder.
     """
 
 
@@ -58,7 +59,7 @@ class StreamingIngest:
 
     ``lateness_days`` bounds how far apart an orders row and its lines may land, and so
     how long rows wait in state. ``disorder_days`` is how far out of landing order files may be read; rows
-    behind that can't be paired any more, so the query fails as soon as it has met some (see LateRowsError). Each micro-batch is committed as one raw
+    behind that can't be paired any more, so they are left out and the query fails with its next batch (see LateRowsError). Each micro-batch is committed as one raw
     load whose id is derived from the query and batch, so a replayed batch
     overwrites its own partition instead of appending twice.
     """
