@@ -92,6 +92,13 @@ def _similar(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["a", "b"])
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` from a table of their own, so that the planner knows their size: few are broadcast to a scan of the texts, which then stay put."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (doc, head) whose full shingle sets are similar enough, as links (a, b).
 
@@ -102,7 +109,7 @@ def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     heads = tasks.select(F.col("head").alias("doc"), "head", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"))
     texts = docs.select(F.col("doc_id").alias("doc"), "text")
     return (
-        texts.join(members.union(heads).hint("shuffle_hash"), "doc")
+        texts.join(_written(members.union(heads), "compared"), "doc")
         .repartition("head", "task")
         .sortWithinPartitions("head", "task", F.col("doc") != F.col("head"))
         .select("head", "doc", "text")
@@ -111,12 +118,39 @@ def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
 
 def _undecided(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows (band, doc) of bands whose documents ``links`` don't connect, with ``of``, the component, and the band's new head."""
+    """The rows (band, doc) of bands whose documents ``links`` don't connect, with ``of``, the component."""
     groups = connected_components(links).withColumnRenamed("id", "doc")
     rows = shared.select("band", "doc").join(groups, "doc", "left")
     rows = rows.select("band", "doc", F.coalesce("component_id", "doc").alias("of"))
-    bands = rows.groupBy("band").agg(F.min("of").alias("x"), F.max("of").alias("y"), F.min("doc").alias("head"))
-    return rows.join(bands.where("x <> y").select("band", "head"), "band").checkpoint()
+    bands = rows.groupBy("band").agg(F.min("of").alias("x"), F.max("of").alias("y"))
+    return rows.join(bands.where("x <> y").select("band"), "band").checkpoint()
+
+
+def _band_sizes(rows: DataFrame) -> DataFrame:
+    """Documents of each band, ``n``, and those outside its largest component, ``rest``."""
+    return rows.groupBy("band", "of").agg(F.count("*").alias("n")).groupBy("band").agg(
+        F.sum("n").alias("n"), F.max_by("of", F.struct("n", "of")).alias("largest"), (F.sum("n") - F.max("n")).alias("rest"))
+
+
+def _link_large_bands(shared: DataFrame, links: DataFrame, docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``links`` with those that further heads of large bands give, and the rows of bands that are still undecided.
+
+    Each round compares the documents of a large band with one more of them, unless they are connected already. Among near-copies that
+    leaves a fraction, so rounds go on as long as each at least halves what is left.
+    """
+    before = None
+    while True:
+        rows = _undecided(shared, links)
+        large = _band_sizes(rows).where(F.col("rest") > GROUP).checkpoint()
+        left = large.agg(F.sum("rest")).first()[0]
+        if not left or before and 2 * left > before:
+            return links, rows
+        # One order of all documents, new in each round, so that bands with common documents tend to choose the same one.
+        chosen = F.min_by(F.struct("doc", "of"), F.xxhash64("doc", F.lit(left))).alias("head")
+        waiting = rows.join(large.select("band"), "band")
+        pairs = waiting.join(waiting.groupBy("band").agg(chosen), "band").where("of <> head.of").select("doc", F.col("head.doc").alias("head"))
+        links = links.union(_confirm(pairs.distinct(), docs, percent)).checkpoint()
+        before = left
 
 
 def _links_within(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,26 +202,23 @@ def connect(docs: list[int], sets: list[np.ndarray], percent: int) -> list[tuple
     return links
 
 
-def _compare_rest(shared: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Links between documents of undecided bands that are in different components so far.
+def _compare_rest(rows: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links between documents (band, doc, of) of undecided bands that are in different components so far.
 
-    Bands that share documents are taken together. In each such set, the documents outside its largest component
-    are compared with all others, part by part: a task gets one part of the former and one of the latter.
+    In each band, the documents outside its largest component are compared with all others, part by part: a task
+    gets one part of the former and one of the latter. Of bands with the same documents one is enough.
     """
-    sets = connected_components(shared.where("doc <> head").select(F.col("doc").alias("a"), F.col("head").alias("b")))
-    rows = sets.select(F.col("id").alias("doc"), F.col("component_id").alias("set"))
-    rows = rows.join(shared.select("doc", "of").distinct(), "doc")
-    sizes = rows.groupBy("set", "of").agg(F.count("*").alias("n")).groupBy("set").agg(
-        F.sum("n").alias("n"), F.max_by("of", F.struct("n", "of")).alias("largest"), F.max("n").alias("most"))
-    parts = sizes.select("set", "largest", F.ceil(F.col("n") / GROUP).alias("parts"),
-                         F.ceil((F.col("n") - F.col("most")) / GROUP).alias("others"))
-    rows = rows.join(parts, "set")
+    same = rows.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc")).alias("x"), F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("y"))
+    rows = rows.join(same.groupBy("n", "x", "y").agg(F.min("band").alias("band")).select("band"), "band")
+    parts = _band_sizes(rows).select(
+        "band", "largest", F.ceil(F.col("n") / GROUP).alias("parts"), F.ceil(F.col("rest") / GROUP).alias("others"))
+    rows = rows.join(parts, "band")
     part = F.pmod(F.xxhash64("doc"), "parts")
-    one = rows.select("doc", "set", part.alias("x"), F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("y"))
+    one = rows.select("doc", "band", part.alias("x"), F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("y"))
     other = rows.where("of <> largest").select(
-        "doc", "set", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("x"), F.pmod(F.xxhash64("doc", F.lit(1)), "others").alias("y"))
-    tasks = one.union(other).distinct().select("doc", F.concat_ws(" ", "set", "x", "y").alias("task"))
-    texts = docs.select(F.col("doc_id").alias("doc"), "text").join(tasks.hint("shuffle_hash"), "doc")
+        "doc", "band", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("x"), F.pmod(F.xxhash64("doc", F.lit(1)), "others").alias("y"))
+    tasks = one.union(other).distinct().select("doc", F.concat_ws(" ", "band", "x", "y").alias("task"))
+    texts = docs.select(F.col("doc_id").alias("doc"), "text").join(_written(tasks, "compared"), "doc")
     return texts.repartition("task").sortWithinPartitions("task", "doc").select("task", "doc", "text").mapInArrow(
         partial(_links_within, percent), "a long, b long")
 
@@ -198,10 +229,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
     A pair is similar if its shingle sets are at least ``percent`` percent alike.
     Documents with equal shingle sets form a class, and one of each class goes on.
     Those that share a band are candidates. In each band all others are compared with
-    the first one. In bands that this doesn't connect, the documents outside the largest
-    group are compared with all others in blocks. So no two documents of a band go
-    uncompared unless already connected, no pairs are listed, and a band full of
-    copies costs a comparison for each copy.
+    the first one, and in large bands that this doesn't connect with further ones. In bands that
+    are still not connected, the documents outside the largest group are compared with
+    all others in blocks. So no two documents of a band go uncompared unless already
+    connected, no pairs are listed, and a band full of copies costs a few comparisons for each copy.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id of the group)
     and kept (whether doc_id is that one), one row per row of ``docs``. NULL and empty texts are linked with
@@ -223,7 +254,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
     heads = bands.groupBy("band").agg(F.min("doc").alias("head"), F.max("doc").alias("top")).where("head < top").drop("top")
     shared = bands.join(heads, "band").where("doc <> head").select("band", "doc", "head").checkpoint()
     links = _confirm(shared.select("doc", "head").distinct(), docs, percent).checkpoint()
-    links = links.union(_compare_rest(_undecided(shared, links), docs, percent)).checkpoint()
+    links, undecided = _link_large_bands(shared, links, docs, percent)
+    links = links.union(_compare_rest(undecided, docs, percent)).checkpoint()
     groups = connected_components(links).select(F.col("id").alias("first"), "component_id")
     grouped = classes.join(groups, "first", "left").select(*equal, F.coalesce("component_id", "first").alias("component_id"))
     found = signed.select("doc_id", *equal).join(grouped, equal, "left")
@@ -235,8 +267,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
 
 def drop_near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``docs``, with all its columns, with one document of each group: the one with the smallest doc_id."""
-    dropped = near_duplicate_groups(docs, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    dropped = _written(near_duplicate_groups(docs, percent).where("not kept").select("doc_id").distinct(), "dropped")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

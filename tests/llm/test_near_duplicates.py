@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from ordermart.llm import near_duplicates
 from ordermart.llm.components import connected_components
 from ordermart.llm.near_duplicates import BANDS, drop_near_duplicates, min_max_signature, near_duplicate_groups
 from ordermart.llm.words import WordHashes, shingle_set
@@ -69,6 +70,24 @@ def test_chains_and_large_groups_match_all_pairs(documents):
     assert told(near_duplicate_groups(documents(rows))) == brute(rows)
 
 
+def test_large_bands_without_one_head_match_all_pairs(documents, monkeypatch):
+    # Copies of a text that none of them equals, beside copies of another that shares half of it: no head is similar to all.
+    monkeypatch.setattr(near_duplicates, "GROUP", 16)
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(3000)]
+    first = [rng.choice(words) for _ in range(200)]
+    second = first[:150] + [rng.choice(words) for _ in range(50)]
+    rows = []
+    for base in [first] * 150 + [second] * 90:
+        text = list(base)
+        for _ in range(rng.randrange(1, 5)):
+            text[rng.randrange(200)] = rng.choice(words)
+        rows.append(" ".join(text))
+    rng.shuffle(rows)
+    rows = list(enumerate(rows))
+    assert told(near_duplicate_groups(documents(rows))) == brute(rows)
+
+
 def test_odd_rows(documents):
     long = " ".join(f"x{i}" for i in range(60_000))
     rows = [(1, None), (2, ""), (3, " \n"), (4, "One two"), (5, "one\ttwo"), (6, "one two three"), (7, long), (8, long), (None, "one two")]
