@@ -92,13 +92,6 @@ def _similar(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["a", "b"])
 
 
-def _written(rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` from a table of their own, so that the planner knows their size: few are broadcast to a scan of the texts, which then stay put."""
-    path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (doc, head) whose full shingle sets are similar enough, as links (a, b).
 
@@ -109,7 +102,7 @@ def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     heads = tasks.select(F.col("head").alias("doc"), "head", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"))
     texts = docs.select(F.col("doc_id").alias("doc"), "text")
     return (
-        texts.join(_written(members.union(heads), "compared"), "doc")
+        texts.join(members.union(heads).hint("shuffle_hash"), "doc")
         .repartition("head", "task")
         .sortWithinPartitions("head", "task", F.col("doc") != F.col("head"))
         .select("head", "doc", "text")
@@ -117,39 +110,39 @@ def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _undecided(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows (band, doc) of bands whose documents ``links`` don't connect, with ``of``, the component."""
+def _undecided(shared: DataFrame, links: DataFrame, turn: int) -> DataFrame:
+    """The rows (band, doc) of bands whose documents ``links`` don't connect, with ``of``, the component, and what is known of the band.
+
+    That is n, its documents, rest, those outside its ``largest`` component, x and y, a digest of its documents, and a new head. Heads come first
+    in one order of all documents, another one each turn, so that bands with common documents tend to have the same head.
+    """
     groups = connected_components(links).withColumnRenamed("id", "doc")
     rows = shared.select("band", "doc").join(groups, "doc", "left")
     rows = rows.select("band", "doc", F.coalesce("component_id", "doc").alias("of"))
-    bands = rows.groupBy("band").agg(F.min("of").alias("x"), F.max("of").alias("y"))
-    return rows.join(bands.where("x <> y").select("band"), "band").checkpoint()
-
-
-def _band_sizes(rows: DataFrame) -> DataFrame:
-    """Documents of each band, ``n``, and those outside its largest component, ``rest``."""
-    return rows.groupBy("band", "of").agg(F.count("*").alias("n")).groupBy("band").agg(
-        F.sum("n").alias("n"), F.max_by("of", F.struct("n", "of")).alias("largest"), (F.sum("n") - F.max("n")).alias("rest"))
+    parts = rows.groupBy("band", "of").agg(
+        F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc", F.lit(turn)).alias("place"), "doc", "of")).alias("head"),
+        F.bit_xor(F.xxhash64("doc")).alias("x"), F.bit_xor(F.xxhash64("doc", F.lit("y"))).alias("y"))
+    bands = parts.groupBy("band").agg(
+        F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("rest"), F.max_by("of", F.struct("n", "of")).alias("largest"),
+        F.min("head").alias("head"), F.bit_xor("x").alias("x"), F.bit_xor("y").alias("y"))
+    return rows.join(bands.where("rest > 0"), "band").checkpoint()
 
 
 def _link_large_bands(shared: DataFrame, links: DataFrame, docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """``links`` with those that further heads of large bands give, and the rows of bands that are still undecided.
 
-    Each round compares the documents of a large band with one more of them, unless they are connected already. Among near-copies that
-    leaves a fraction, so rounds go on as long as each at least halves what is left.
+    Each turn compares the documents of a large band with one more of them, unless they are connected already. Among near-copies that
+    leaves a fraction, so turns go on as long as each at least halves what is left.
     """
     before = None
-    while True:
-        rows = _undecided(shared, links)
-        large = _band_sizes(rows).where(F.col("rest") > GROUP).checkpoint()
-        left = large.agg(F.sum("rest")).first()[0]
+    for turn in itertools.count():
+        rows = _undecided(shared, links, turn)
+        large = rows.where(F.col("rest") > GROUP)
+        left = large.where("of <> largest").count()
         if not left or before and 2 * left > before:
             return links, rows
-        # One order of all documents, new in each round, so that bands with common documents tend to choose the same one.
-        chosen = F.min_by(F.struct("doc", "of"), F.xxhash64("doc", F.lit(left))).alias("head")
-        waiting = rows.join(large.select("band"), "band")
-        pairs = waiting.join(waiting.groupBy("band").agg(chosen), "band").where("of <> head.of").select("doc", F.col("head.doc").alias("head"))
-        links = links.union(_confirm(pairs.distinct(), docs, percent)).checkpoint()
+        pairs = large.where("of <> head.of").select("doc", F.col("head.doc").alias("head")).distinct()
+        links = links.union(_confirm(pairs, docs, percent)).checkpoint()
         before = left
 
 
@@ -203,22 +196,20 @@ def connect(docs: list[int], sets: list[np.ndarray], percent: int) -> list[tuple
 
 
 def _compare_rest(rows: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Links between documents (band, doc, of) of undecided bands that are in different components so far.
+    """Links between documents of undecided bands that are in different components so far.
 
     In each band, the documents outside its largest component are compared with all others, part by part: a task
     gets one part of the former and one of the latter. Of bands with the same documents one is enough.
     """
-    same = rows.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc")).alias("x"), F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("y"))
-    rows = rows.join(same.groupBy("n", "x", "y").agg(F.min("band").alias("band")).select("band"), "band")
-    parts = _band_sizes(rows).select(
-        "band", "largest", F.ceil(F.col("n") / GROUP).alias("parts"), F.ceil(F.col("rest") / GROUP).alias("others"))
-    rows = rows.join(parts, "band")
+    one_each = rows.groupBy("n", "x", "y").agg(F.min("band").alias("band")).select("band")
+    rows = rows.join(one_each, "band", "left_semi").select(
+        "band", "doc", "of", "largest", F.ceil(F.col("n") / GROUP).alias("parts"), F.ceil(F.col("rest") / GROUP).alias("others"))
     part = F.pmod(F.xxhash64("doc"), "parts")
     one = rows.select("doc", "band", part.alias("x"), F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("y"))
     other = rows.where("of <> largest").select(
         "doc", "band", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("x"), F.pmod(F.xxhash64("doc", F.lit(1)), "others").alias("y"))
     tasks = one.union(other).distinct().select("doc", F.concat_ws(" ", "band", "x", "y").alias("task"))
-    texts = docs.select(F.col("doc_id").alias("doc"), "text").join(_written(tasks, "compared"), "doc")
+    texts = docs.select(F.col("doc_id").alias("doc"), "text").join(tasks.hint("shuffle_hash"), "doc")
     return texts.repartition("task").sortWithinPartitions("task", "doc").select("task", "doc", "text").mapInArrow(
         partial(_links_within, percent), "a long, b long")
 
@@ -267,8 +258,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
 
 def drop_near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``docs``, with all its columns, with one document of each group: the one with the smallest doc_id."""
-    dropped = _written(near_duplicate_groups(docs, percent).where("not kept").select("doc_id").distinct(), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = near_duplicate_groups(docs, percent).where("not kept").select("doc_id").distinct()
+    return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
