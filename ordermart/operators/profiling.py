@@ -199,12 +199,12 @@ FROM v GROUP BY product_id HAVING COUNT(*) >= 2
 
 
 def pending_fact_rows(raw: DataFrame, fact: DataFrame) -> DataFrame:
-    """Raw rows (repeats included) of non-NULL order ids the stored fact does not hold."""
+    """Raw rows (repeats included) of non-NULL order ids the stored fact does not hold; further columns of ``raw`` stay."""
     loaded = fact.select(F.col("order_id").alias("_loaded_id")).distinct()
     return (
         raw.where(F.col("order_id").isNotNull())
         .join(loaded, F.col("order_id") == F.col("_loaded_id"), "left_anti")
-        .select(*RAW_COLUMNS)
+        .select(*RAW_COLUMNS, *[c for c in raw.columns if c not in RAW_COLUMNS])
     )
 
 

@@ -13,7 +13,7 @@ from decimal import Decimal
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.schemas import RAW_COLUMNS
@@ -110,7 +110,19 @@ class GateResult:
 
 def evaluate_gate(report: DataFrame, warn_only: Iterable[str] = ()) -> GateResult:
     """Collect the report (a row per check), log it, and decide whether the load may go on."""
-    rows = [(r["check_name"], int(r["failing_count"] or 0)) for r in report.collect()]
+    return _gate(report.collect(), warn_only)
+
+
+def evaluate_gates(report: DataFrame, warn_only: Iterable[str] = ()) -> dict[int, GateResult]:
+    """The gate after each load, by ``load_no``, from a report with a row per load and check."""
+    loads: dict[int, list[Row]] = {}
+    for row in report.orderBy("load_no").collect():
+        loads.setdefault(row["load_no"], []).append(row)
+    return {load_no: _gate(rows, warn_only) for load_no, rows in loads.items()}
+
+
+def _gate(report: Iterable[Row], warn_only: Iterable[str]) -> GateResult:
+    rows = [(r["check_name"], int(r["failing_count"] or 0)) for r in report]
     for name, count in rows:
         _LOG.info("check %s: %d failing", name, count)
     return GateResult(report=rows, warn_only=frozenset(warn_only))

@@ -4,6 +4,9 @@ Stored rows are never changed: each function returns only the rows to append,
 with surrogate keys above the stored maximum. Dimensions are insert-if-absent on
 their natural key; the fact is incremental by order id, so every raw line of an
 order not yet loaded goes in and late lines of a loaded order do not.
+
+Raw rows may carry a ``load_no``. Then the new rows and their keys are those that one
+star load after each raw load, in the order of these numbers, would have given.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import YMD_FORMAT, calendar_columns, parse_order_date
@@ -34,17 +37,30 @@ def max_key(table: DataFrame, key: str) -> int:
     return int(value) if value is not None else 0
 
 
+def _first_load(raw: DataFrame) -> list[Column]:
+    """The number of the first load in a group of raw rows, if loads are numbered."""
+    return [F.min("load_no").alias("load_no")] if "load_no" in raw.columns else []
+
+
+def _by_load(rows: DataFrame) -> list[Column]:
+    return [F.col("load_no")] if "load_no" in rows.columns else []
+
+
+def first_load_lines(raw: DataFrame) -> DataFrame:
+    """Raw rows with an order id that came with the first load of their order; what later loads bring of it is late."""
+    raw = raw.where(F.col("order_id").isNotNull())
+    return raw.join(raw.groupBy("order_id").agg(*_first_load(raw)), ["order_id", "load_no"], "left_semi")
+
+
 def observed_dates(raw: DataFrame, strict: bool = False, formats: Sequence[str] = (YMD_FORMAT,)) -> DataFrame:
-    """Distinct parsed order dates of raw rows.
+    """Distinct parsed order dates of raw rows, with the first load of each if loads are numbered.
 
     Distinct texts are taken before parsing, so each spelling is parsed once.
     """
-    texts = raw.select("order_date").distinct()
-    return (
-        texts.select(parse_order_date(F.col("order_date"), strict, formats).alias("date"))
-        .where(F.col("date").isNotNull())
-        .distinct()
-    )
+    first = _first_load(raw)
+    texts = raw.groupBy("order_date").agg(*first) if first else raw.select("order_date").distinct()
+    dates = texts.withColumn("date", parse_order_date(F.col("order_date"), strict, formats)).drop("order_date").where("date is not null")
+    return dates.groupBy("date").agg(*first) if first else dates.distinct()
 
 
 def _start(table: DataFrame, key: str, start_after: int | None) -> int:
@@ -61,7 +77,8 @@ def new_date_rows(
     """
     stored = date_dim.select("date")
     fresh = observed_dates(raw, strict, formats).join(stored, "date", "left_anti")
-    keyed, n = assign_keys_counted(fresh, [F.col("date")], "date_key", _start(date_dim, "date_key", start_after))
+    keyed, n = assign_keys_counted(
+        fresh, [*_by_load(fresh), F.col("date")], "date_key", _start(date_dim, "date_key", start_after))
     attrs = calendar_columns(F.col("date"))
     rows = keyed.select("date_key", "date", *[attrs[c].alias(c) for c in DATE_DIM_SCHEMA.names[2:]])
     return KeyedRows(rows, n)
@@ -72,12 +89,13 @@ def product_candidates(raw: DataFrame) -> DataFrame:
 
     ``min`` over the pair as a struct compares category first, NULL before text,
     so the pair is one that occurs; two separate minimums could invent one.
+    If loads are numbered, only rows of a product's first load count, and its number is given too.
     """
     return (
         raw.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
-        .agg(F.min(F.struct("category", "sub_category")).alias("_pair"))
-        .select("product_id", "_pair.category", "_pair.sub_category")
+        .agg(F.min(F.struct(*_by_load(raw), "category", "sub_category")).alias("_pair"))
+        .select("product_id", "_pair.*")
     )
 
 
@@ -85,7 +103,7 @@ def new_product_rows(raw: DataFrame, product_dim: DataFrame, start_after: int |
     """Dimension rows for product ids not yet stored, keyed in product-id order."""
     fresh = product_candidates(raw).join(product_dim.select("product_id"), "product_id", "left_anti")
     start = _start(product_dim, "product_key", start_after)
-    keyed, n = assign_keys_counted(fresh, [F.col("product_id")], "product_key", start)
+    keyed, n = assign_keys_counted(fresh, [*_by_load(fresh), F.col("product_id")], "product_key", start)
     return KeyedRows(keyed.select(*PRODUCT_DIM_SCHEMA.names), n)
 
 
@@ -102,7 +120,7 @@ def fact_lines(
         .join(products, "product_id", "left")
         .select(
             "order_id", "order_date", "date_key", "product_key", "customer_id", "region",
-            "amount", "profit", F.coalesce(F.col("quantity"), F.lit(0)).alias("quantity"),
+            "amount", "profit", F.coalesce(F.col("quantity"), F.lit(0)).alias("quantity"), *_by_load(raw),
         )
     )
 
@@ -134,8 +152,10 @@ def new_fact_rows(
     ``order_key`` follows the nine other columns in table order, NULLs first.
     """
     fresh = raw.where(F.col("order_id").isNotNull()).join(stored_order_ids(raw, fact), "order_id", "left_anti")
+    if "load_no" in raw.columns:
+        fresh = first_load_lines(fresh)
     lines = fact_lines(fresh, date_dim, product_dim, strict, formats)
-    order = [F.col(c).asc_nulls_first() for c in FACT_SCHEMA.names[1:]]
+    order = [*_by_load(lines), *[F.col(c).asc_nulls_first() for c in FACT_SCHEMA.names[1:]]]
     keyed, n = assign_keys_counted(lines, order, "order_key", _start(fact, "order_key", start_after))
     return KeyedRows(keyed.select(*FACT_SCHEMA.names), n)
 

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.conform import conform_extracts
 from ordermart.operators.profiling import pending_fact_rows
-from ordermart.operators.quality import CHECK_NAMES, CheckSuite, dq_report, evaluate_gate
-from ordermart.plans.ingest import ingest_extracts
-from ordermart.plans.loads import load_star, publish_profit_view
+from ordermart.operators.quality import CHECK_NAMES, CheckSuite, dq_report, evaluate_gate, evaluate_gates
+from ordermart.operators.star import first_load_lines
+from ordermart.plans.check_history import CheckHistory
+from ordermart.plans.ingest import ingest_days, ingest_extracts
+from ordermart.plans.loads import load_star, pending_raw, publish_profit_view
 from ordermart.plans.warehouse import FACT, Warehouse
+from ordermart.session import scratch_path
 from ordermart.sources.tables import file_day
 
 STAGES = ("ingest", "dq", "dim_date", "dim_product", "fct_orders", "publish")
@@ -101,33 +104,48 @@ def run_daily_loads(
     """Replay deliveries day by day as the daily schedule would.
 
     Each day ingests only that day's files (so orders and lines of different
-    days never pair), appends them to the raw table, runs the checks (every
+    days never pair), appends them to the raw table as a load of its own, runs the checks (every
     check warn-only unless ``warn_only`` says otherwise) and the star load.
 
+    Each step runs for all days at once and tells them apart by number, so the number of Spark jobs doesn't grow
+    with the days. Raw loads, check counts, marts and keys are those of separate runs. At a day that the checks block, its raw rows
+    are kept, the marts hold the days before, and DataQualityGateError is raised.
+
     When ``added_path`` is given, each day's raw rows that the fact load is
     about to add are written there first, partitioned by ``load_day``.
     """
     warn = CHECK_NAMES if warn_only is None else tuple(warn_only)
-    out = []
-    o_day = orders.withColumn("_day", file_day(F.col("file_name")))
-    d_day = details.withColumn("_day", file_day(F.col("file_name")))
-    h_day = headers.withColumn("_day", file_day(F.col("file_name")))
-    for day in delivery_days(orders, details):
-        pick = F.col("_day") == F.lit(day)
-        ingest = ingest_extracts(
-            wh,
-            o_day.where(pick).drop("_day"),
-            d_day.where(pick).drop("_day"),
-            h_day.where(pick).drop("_day"),
-        )
-        gate = evaluate_gate(dq_report(wh.raw()), warn)
-        gate.raise_if_blocked()
-        if added_path is not None and ingest.load is not None:
-            added = pending_fact_rows(wh.raw_load(ingest.load.load_id), wh.table(FACT))
-            added.withColumn("load_day", F.lit(day)).write.mode("append").partitionBy("load_day").parquet(added_path)
-        loads = load_star(wh)
-        out.append(DayLoad(day, ingest.rows, gate.failing, loads[-1].rows_added))
-    return out
+    days = delivery_days(orders, details)
+    if not days:
+        return []
+    checked, waiting = wh.raw(), pending_raw(wh)
+    loads, rows = ingest_days(wh, days, orders, details, headers)
+
+    history = CheckHistory(wh.spark, scratch_path(wh.spark, "daily_checks"))
+    numbers = wh.spark.createDataFrame([(0, None), *enumerate(days, 1)], "load_no int, load_day date")
+    history.add(numbers, checked.withColumn("load_no", F.lit(0)).unionByName(rows.drop("load_day")))
+    gates = evaluate_gates(history.report(), warn)
+    blocked = next((n for n in range(1, len(days) + 1) if not gates[n].passed), None)
+
+    passed = len(days) if blocked is None else blocked - 1
+    added = {}
+    if passed:
+        wh.commit_raw_loads(loads[:passed])
+        # Raw rows that no star load has seen yet go in with the first day.
+        waiting = waiting.withColumns({"load_no": F.lit(1), "load_day": F.lit(None).cast("date")})
+        raw = rows.where(F.col("load_no") <= passed).unionByName(waiting)
+        path = scratch_path(wh.spark, "added_rows")
+        pending_fact_rows(first_load_lines(raw), wh.table(FACT)).write.parquet(path)
+        new = wh.spark.read.schema(raw.schema).parquet(path)
+        added = {r["load_no"]: r["count"] for r in new.groupBy("load_no").count().collect()}
+        if added_path is not None:
+            new = new.where("load_day is not null").drop("load_no").hint("rebalance", "load_day")
+            new.write.mode("append").partitionBy("load_day").parquet(added_path)
+        load_star(wh, raw=raw)
+    if blocked is not None:
+        wh.commit_raw_loads([loads[blocked - 1]])
+        gates[blocked].raise_if_blocked()
+    return [DayLoad(day, loads[n - 1].rows, gates[n].failing, added.get(n, 0)) for n, day in enumerate(days, 1)]
 
 
 REPLAY_COLUMNS = (

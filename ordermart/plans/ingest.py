@@ -9,8 +9,10 @@ file exactly once.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from ordermart.operators.conform import conform_extracts
 from ordermart.operators.headers import DEFAULT_OVERRIDES, header_collisions
 from ordermart.plans.warehouse import RawLoad, Warehouse
 from ordermart.sources.csv_files import read_csv_extracts
+from ordermart.sources.tables import file_day
 
 
 @dataclass
@@ -66,6 +69,27 @@ def ingest_extracts(
     return IngestResult(load, colliding)
 
 
+def ingest_days(
+    wh: Warehouse, days: Sequence[date], orders: DataFrame, details: DataFrame, headers: DataFrame,
+    overrides: Mapping[str, str | None] | None = None,
+) -> tuple[list[RawLoad], DataFrame]:
+    """Write the raw rows of each day's files as a load of its own, without committing the loads.
+
+    Orders and lines of different days never pair. Returns a load for each of ``days``, and all their rows with load_no (from 1) and load_day.
+    """
+    run = uuid.uuid4().hex
+    ids = [f"{run}-{day:%Y%m%d}" for day in days]
+    numbers = F.broadcast(wh.spark.createDataFrame(
+        [(i, n, day) for n, (i, day) in enumerate(zip(ids, days), 1)], "load_id string, load_no int, load_day date"))
+    rows = conform_extracts(orders, details, headers, overrides, pair_by_day=True).rows.join(numbers, "load_day")
+    files = _file_names(orders, details)
+    files = files.join(_colliding(files, headers, overrides), "file_name", "left_anti")
+    files = files.withColumn("load_day", file_day(F.col("file_name"))).join(numbers, "load_day")
+    written = wh.write_raw_loads(rows, files).where(F.col("load_id").startswith(run))
+    counts = {r["load_id"]: r["count"] for r in written.groupBy("load_id").count().collect()}
+    return [RawLoad(i, counts.get(i, 0)) for i in ids], written.join(numbers, "load_id").drop("load_id")
+
+
 def ingest_csv_folder(
     wh: Warehouse, root: str, overrides: Mapping[str, str | None] | None = None
 ) -> IngestResult:

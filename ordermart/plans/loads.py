@@ -78,20 +78,23 @@ class TableLoad:
         return self.rows_before + self.rows_added
 
 
-def load_star(wh: Warehouse, strict: bool = False, formats: Sequence[str] = (YMD_FORMAT,)) -> list[TableLoad]:
+def load_star(
+    wh: Warehouse, strict: bool = False, formats: Sequence[str] = (YMD_FORMAT,), raw: DataFrame | None = None,
+) -> list[TableLoad]:
     """Load the date dimension, the product dimension, then the fact, in that order.
 
     The fact load sees both extended dimensions. Only raw loads committed
     since the last complete star load are read (all of them the first time);
     the mark advances once all three tables are written. A second run on the
     same raw table adds nothing, and a run that failed after a dimension write
-    is completed by running again.
+    is completed by running again. ``raw`` may give these loads' rows with a ``load_no``: then all three tables
+    grow as if each load had been followed by a star load of its own.
     """
     through = wh.latest_commit()
     mark = wh.star_mark()
     if mark is not None and (through is None or through <= mark):
         return [TableLoad(name, wh.count(name), 0) for name in (DIM_DATE, DIM_PRODUCT, FACT)]
-    raw = wh.raw(committed_after=mark)
+    raw = wh.raw(committed_after=mark) if raw is None else raw
     out = []
     for name, step in (
         (DIM_DATE, lambda: load_dim_date(wh, strict, raw, formats)),

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -132,9 +133,13 @@ class Warehouse:
 
     def _add_entry(self, name: str, *values: object) -> None:
         """Append an entry to a log under the next number, so that order never depends on a clock."""
+        self._add_entries(name, [values])
+
+    def _add_entries(self, name: str, entries: Iterable[Sequence[object]]) -> None:
+        """Append several entries in one write, so that readers see all of them or none."""
         last = self._log(name).agg(F.max("entry")).first()[0] or 0
-        entry = self.spark.createDataFrame([(*values, last + 1)], LOGS[name])
-        entry.coalesce(1).write.mode("append").parquet(self.path(name))
+        rows = [(*values, last + n) for n, values in enumerate(entries, 1)]
+        self.spark.createDataFrame(rows, LOGS[name]).coalesce(1).write.mode("append").parquet(self.path(name))
 
     # ---- raw table ----------------------------------------------------------------
 
@@ -183,7 +188,7 @@ class Warehouse:
 
         With ``committed_after`` only loads behind that log entry.
         """
-        loads = self.committed_loads()
+        loads = self.committed_loads().where("rows > 0")
         if committed_after is not None:
             loads = loads.where(F.col("entry") > committed_after)
         entries = {(r["load_id"], r["source"]) for r in loads.select("load_id", "source").distinct().collect()}
@@ -233,6 +238,22 @@ class Warehouse:
         self._add_entry("_raw_loads", load_id, "overwrite" if replace else "append", n, None)
         return RawLoad(load_id, n)
 
+    def write_raw_loads(self, rows: DataFrame, files: DataFrame) -> DataFrame:
+        """Write the raw rows and file lists of several loads at once, each under its ``load_id``; returns the rows read back.
+
+        Nothing is visible before :meth:`commit_raw_loads`. A load without rows has no folder.
+        """
+        path = self.path("raw_orders")
+        rows = rows.select(*RAW_COLUMNS, "load_id").hint("rebalance", "load_id")
+        rows.write.mode("append").partitionBy("load_id").parquet(path)
+        files.select("file_name", "load_id").distinct().hint("rebalance", "load_id").write.mode("append").partitionBy("load_id").parquet(
+            self.path("_load_files"))
+        return self.spark.read.schema(T.StructType([*RAW_SCHEMA.fields, T.StructField("load_id", T.StringType())])).parquet(path)
+
+    def commit_raw_loads(self, loads: Sequence[RawLoad]) -> None:
+        """Make written loads visible, in the given order."""
+        self._add_entries("_raw_loads", [(load.load_id, "append", load.rows, None) for load in loads])
+
     def write_load_files(self, load_id: str, files: DataFrame) -> DataFrame:
         """Write the delivered files a load covers (before its commit); returns them read back."""
         path = f"{self.path('_load_files')}/load_id={load_id}"
