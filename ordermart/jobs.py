@@ -173,7 +173,7 @@ def dq_report_on_extracts(spark, folder):
 def profit_by_subcategory_from_extracts(spark, folder):
     """Profit by sub-category end to end from extracts, building the star in memory."""
     t = Tables(spark, folder)
-    return R.profit_by_subcategory_from_rows(C.conform_orders(t.order_extract, t.detail_extract))
+    return R.profit_by_subcategory_from_rows(C.conform_orders(t.order_extract, t.detail_extract, R.PROFIT_COLUMNS))
 
 
 def approx_heavy_products(spark, folder):

@@ -7,7 +7,7 @@ an order are dropped. Cells are assigned to raw columns by each file's header.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -72,27 +72,27 @@ def merge_order_details(orders: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def paired_standard_rows(orders: DataFrame, details: DataFrame) -> DataFrame:
+def paired_standard_rows(orders: DataFrame, details: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """Orders left-joined to lines under the standard headers, with the detail file kept.
 
-    Columns: the ten text values named by their raw target, plus ``detail_file``
-    (NULL for an orders row without lines).
+    Columns: the order id and the wanted ones of the ten text values, named by their raw target, plus ``detail_file``
+    (NULL for an orders row without lines). Values not wanted don't take part in any shuffle.
     """
-    o = dedupe_lines(orders, *STANDARD_ORDER_COLUMNS.values()).select(
-        *[F.col(src).alias(dst) for dst, src in STANDARD_ORDER_COLUMNS.items()]
-    )
-    d = dedupe_lines(details, "order_id", *STANDARD_DETAIL_COLUMNS.values()).select(
+    order_cells = {dst: src for dst, src in STANDARD_ORDER_COLUMNS.items() if dst == "order_id" or dst in columns}
+    detail_cells = {dst: src for dst, src in STANDARD_DETAIL_COLUMNS.items() if dst in columns}
+    o = dedupe_lines(orders, *order_cells.values()).select(*[F.col(src).alias(dst) for dst, src in order_cells.items()])
+    d = dedupe_lines(details, "order_id", *detail_cells.values()).select(
         F.col("order_id").alias("_d_order_id"),
         F.col("file_name").alias("detail_file"),
-        *[F.col(src).alias(dst) for dst, src in STANDARD_DETAIL_COLUMNS.items()],
+        *[F.col(src).alias(dst) for dst, src in detail_cells.items()],
     )
     return o.join(d, o["order_id"] == d["_d_order_id"], "left").drop("_d_order_id")
 
 
-def conform_orders(orders: DataFrame, details: DataFrame) -> DataFrame:
-    """Canonical typed raw rows from extracts that carry the standard headers."""
-    p = paired_standard_rows(orders, details)
-    return p.select(*typed_raw_row({c: F.col(c) for c in RAW_COLUMNS}))
+def conform_orders(orders: DataFrame, details: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    """Canonical typed raw rows, or only some ``columns`` of them, from extracts that carry the standard headers."""
+    p = paired_standard_rows(orders, details, columns)
+    return p.select(*typed_raw_row({c: F.col(c) for c in columns})).select(*columns)
 
 
 @dataclass

@@ -359,19 +359,22 @@ FROM order_fact WHERE order_date IS NOT NULL
 """
 
 
+#: The raw columns that the profit of a star built in memory needs.
+PROFIT_COLUMNS = ("order_id", "profit", "product_id", "category", "sub_category")
+
+
 def profit_by_subcategory_from_rows(raw: DataFrame) -> DataFrame:
     """Profit by sub-category of a star built in memory from raw rows, against empty marts.
 
     Facts are the rows with a non-NULL order id; each product id takes its
-    smallest (category, sub_category) pair over all rows. One aggregation by
-    product id yields both the product's pair and its facts' profit.
+    smallest (category, sub_category) pair over all rows. Profits are summed per
+    product and pair first: sums are hashed, whereas a minimum of texts would have all rows sorted.
     """
     is_fact = F.col("order_id").isNotNull()
-    per_product = raw.groupBy("product_id").agg(
-        F.min(F.struct("category", "sub_category")).alias("_pair"),
-        F.sum(F.when(is_fact, F.col("profit"))).alias("_profit"),
-        F.count_if(is_fact).alias("_facts"),
-    )
+    per_pair = raw.groupBy("product_id", "category", "sub_category").agg(
+        F.sum(F.when(is_fact, F.col("profit"))).alias("_profit"), F.count_if(is_fact).alias("_facts"))
+    per_product = per_pair.groupBy("product_id").agg(
+        F.min(F.struct("category", "sub_category")).alias("_pair"), F.sum("_profit").alias("_profit"), F.sum("_facts").alias("_facts"))
     sub = F.when(F.col("product_id").isNotNull(), F.col("_pair.sub_category"))
     return (
         per_product.where(F.col("_facts") > 0)

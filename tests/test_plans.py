@@ -32,3 +32,10 @@ def test_flagship_reads_only_two_fact_columns_and_aggregates_before_joining(spar
     assert "ReadSchema: struct<product_key:bigint,profit:decimal(18,4)>" in plan
     text = df._jdf.queryExecution().optimizedPlan().toString()
     assert text.index("Join") < text.rindex("Aggregate [product_key")
+
+
+def test_profit_from_extracts_sorts_no_joined_rows_and_carries_no_other_columns(spark):
+    plan = physical(jobs.profit_by_subcategory_from_extracts(spark, folder("sf0.001")))
+    above_join = plan[:plan.index("Join ")]
+    assert above_join.rindex("HashAggregate(") > above_join.rfind("SortAggregate(")
+    assert "customer_name" not in plan and "amount" not in plan
