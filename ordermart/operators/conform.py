@@ -109,7 +109,7 @@ def side_values(
     """Attach each file's mapping and pick, per target, the cell at its position.
 
     An extract holds its cells in named columns (``cells``) or in one array column
-    named ``cells``. Rows of files whose headers collide are dropped. Output columns carry
+    named ``cells``. Without a ``line_no`` its lines can't be told from copies: each is there once, and all are kept. Rows of files whose headers collide are dropped. Output columns carry
     ``prefix``: the file, its day, its landing time, the line number, each target's value and
     whether the file supplies it, and the pairing key (NULL if the file has none).
     """
@@ -117,17 +117,18 @@ def side_values(
         cells, arr = ("cells",), F.col("cells")
     else:
         arr = F.array(*[F.col(c) for c in cells])
+    numbered = "line_no" in extract.columns
     cols = [
         F.col("file_name").alias(f"{prefix}file"),
         file_day(F.col("file_name")).alias(f"{prefix}day"),
         F.col("received_at").alias(f"{prefix}ts"),
-        F.col("line_no").alias(f"{prefix}line"),
+        (F.col("line_no") if numbered else F.lit(None).cast("int")).alias(f"{prefix}line"),
     ]
     for t in RAW_COLUMNS:
         cols.append(F.try_element_at(arr, F.col(f"pos_{t}")).alias(f"{prefix}{t}"))
         cols.append(F.col(f"pos_{t}").isNotNull().alias(f"{prefix}has_{t}"))
     cols.append(F.when(F.col("key_pos").isNotNull(), F.try_element_at(arr, F.col("key_pos"))).alias(f"{prefix}key"))
-    rows = dedupe_lines(extract, "received_at", *cells) if dedupe else extract
+    rows = dedupe_lines(extract, "received_at", *cells) if dedupe and numbered else extract
     return (
         rows.join(mappings, "file_name", "left")
         .where(~F.coalesce(F.col("collides"), F.lit(False)))

@@ -57,12 +57,14 @@ def ingest_extracts(
     overrides: Mapping[str, str | None] | None = None,
     replace: bool = False,
     latest_only: bool = False,
+    files: DataFrame | None = None,
 ) -> IngestResult:
     """Append (or with ``replace``, overwrite) the raw rows a delivery gives.
 
     Files left out for colliding headers don't count as loaded. With ``latest_only`` an order that was sent again counts once.
+    ``files`` are the names of the delivered files, if they are known without reading all lines.
     """
-    files = _file_names(orders, details)
+    files = _file_names(orders, details) if files is None else files
     colliding = _colliding(files, headers, overrides)
     rows = conform_extracts(orders, details, headers, overrides, latest_only=latest_only).rows
     load = wh.append_raw(rows, files=files.join(colliding, "file_name", "left_anti"), replace=replace)
@@ -97,9 +99,10 @@ def ingest_csv_folder(
 
     Files named ``orders_...`` hold orders, files named ``details_...`` order lines.
     """
-    headers, lines = read_csv_extracts(wh.spark, root)
-    orders, details = (lines.where(F.col("file_name").startswith(kind)) for kind in ("orders_", "details_"))
-    return ingest_extracts(wh, orders, details, headers, overrides)
+    headers, lines, files = read_csv_extracts(wh.spark, root)
+    is_orders, is_details = (F.col("file_name").startswith(kind) for kind in ("orders_", "details_"))
+    return ingest_extracts(
+        wh, lines.where(is_orders), lines.where(is_details), headers, overrides, files=files.where(is_orders | is_details))
 
 
 def reingest_overwrite(wh: Warehouse, orders: DataFrame, details: DataFrame, headers: DataFrame) -> IngestResult:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints.
 
@@ -31,6 +34,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def listing_tasks(spark: SparkSession, per_core: int = 4) -> Iterator[None]:
+    """List the folders of reads started inside this block with a few tasks per core.
+
+    Spark starts up to 10,000 listing tasks by default, one per folder. Where each file has its own folder, starting them takes
+    longer than listing. The session setting is restored afterwards.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(per_core * max(1, spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the Hadoop file system of ``path``."""
     jvm = spark._jvm

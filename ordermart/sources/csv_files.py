@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermart.session import listing_tasks, scratch_path
 
 
 def _most_commas(lines: DataFrame) -> int:
@@ -103,19 +104,55 @@ def read_csv_cells(spark: SparkSession, root: str, multi_line: bool = False) ->
     )
 
 
-def read_csv_extracts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """The headers (file_name, position, header) and the data lines of the CSV files under ``root``.
+def _read_records(spark: SparkSession, root: str, schema: T.StructType, **options: object) -> DataFrame:
+    """The records of the CSV files under ``root``, whose quoted cells may hold line breaks, with file_name and _path."""
+    with listing_tasks(spark):
+        raw = spark.read.schema(schema).options(escape='"', multiLine=True, mode="PERMISSIVE", **options).csv(root)
+    name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_name")
+    return raw.select(name.alias("file_name"), F.col("_metadata.file_path").alias("_path"), *schema.names)
+
+
+def _first_records(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored file its first record and its number of records, written once as they are few.
+
+    Read with a single column, a record of several cells also comes as the text it was; of a record with one cell, that cell does.
+    """
+    schema = T.StructType([T.StructField("cell", T.StringType()), T.StructField("record", T.StringType())])
+    records = _read_records(spark, root, schema, header=False, columnNameOfCorruptRecord="record")
+    path = scratch_path(spark, "csv_first_records")
+    (
+        records.withColumn("_rid", F.monotonically_increasing_id())
+        .groupBy("file_name", "_path")
+        .agg(F.min_by(F.struct("cell", "record"), "_rid").alias("first"), F.count("*").alias("records"))
+        .select("file_name", "_path", "first.*", "records", F.min("_path").over(Window.partitionBy("file_name")).alias("_header_path"))
+        .write.parquet(path)
+    )
+    return spark.read.parquet(path)
 
-    Data lines have file_name, line_no, received_at (NULL: a file doesn't tell) and
-    ``cells``, an array of texts in which empty and omitted cells are ''. Quoted cells may hold line breaks.
+
+def read_csv_extracts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The headers (file_name, position, header), the data lines and the names of the files with data lines under ``root``.
+
+    Data lines have file_name, received_at (NULL: a file doesn't tell) and ``cells``, an array of texts at least as
+    long as the widest header, in which empty and omitted cells are ''. They aren't numbered. Quoted cells may hold line breaks.
+
+    The files are parsed twice: for the first record of each, and for all the others. Where a delivered file is stored as several
+    part files, the first record of the later ones is a data line.
     """
-    lines = read_csv_lines(spark, root, multi_line=True)
-    texts = F.transform("cells", lambda c: F.coalesce(c, F.lit("")))
-    headers = lines.where("line_index = 0").select("file_name", F.posexplode("cells").alias("_pos", "header"))
+    firsts = _first_records(spark, root)
+    width = _most_commas(firsts.select(F.col("record").alias("value"))) + 1
+    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(1, width + 1)])
+    parsed = F.from_csv("record", ", ".join(f"{c} string" for c in schema.names), {"escape": '"'})
+    firsts = firsts.withColumn("_parsed", parsed).withColumn(
+        "cells", F.array(F.coalesce("_parsed.c1", "cell"), *[F.col(f"_parsed.{c}") for c in schema.names[1:]]))
+    is_header = F.col("_path") == F.col("_header_path")
+    headers = firsts.where(is_header).select("file_name", F.posexplode("cells").alias("_pos", "header"))
     headers = headers.where("header is not null").select("file_name", (F.col("_pos") + 1).alias("position"), "header")
-    data = lines.where("line_index > 0").select(
-        "file_name", F.col("line_index").alias("line_no"), F.lit(None).cast("timestamp").alias("received_at"), texts.alias("cells"))
-    return headers, data
+    others = _read_records(spark, root, schema, header=True).select("file_name", F.array(*schema.names).alias("cells"))
+    data = others.unionByName(firsts.where(~is_header).select("file_name", "cells")).select(
+        "file_name", F.lit(None).cast("timestamp").alias("received_at"), F.transform("cells", lambda c: F.coalesce(c, F.lit(""))).alias("cells"))
+    files = firsts.groupBy("file_name").agg(F.sum("records").alias("n")).where("n > 1").select("file_name")
+    return headers, data, files
 
 
 def csv_field(c) -> F.Column:
@@ -131,12 +168,6 @@ def csv_line(cells: list) -> F.Column:
     A line of only NULL cells is written as one empty quoted field, so that the
     line is not blank and keeps its place in the file.
     """
-    arr = F.array(*cells)
-    n = len(cells)
-    last = F.aggregate(
-        F.sequence(F.lit(1), F.lit(n)),
-        F.lit(0),
-        lambda acc, i: F.when(F.element_at(arr, i).isNotNull(), i).otherwise(acc),
-    )
-    fields = F.transform(arr, csv_field)
-    return F.when(last == 0, F.lit('""')).otherwise(F.array_join(F.slice(fields, 1, last), ","))
+    # A field that isn't NULL ends in a quote, so commas at the end follow NULL cells only.
+    line = F.rtrim(F.concat_ws(",", *[csv_field(c) for c in cells]), F.lit(","))
+    return F.when(line == "", F.lit('""')).otherwise(line)

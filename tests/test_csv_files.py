@@ -7,7 +7,7 @@ import os
 import pytest
 
 from ordermart.session import scratch_path
-from ordermart.sources.csv_files import csv_line, read_csv_cells
+from ordermart.sources.csv_files import csv_line, read_csv_cells, read_csv_extracts
 
 # Made-up delivered files for the test: quoting, commas, Unicode, NA and null text,
 # a ragged line, an all-empty line.
@@ -85,3 +85,31 @@ def test_line_breaks_in_headers_and_cells(spark, tmp_path):
     (tmp_path / "a.csv").write_text('"Order\nID","Order, \nDate","a ""b""\n"\n"1\n2","3\n4","5\n,6"\n7,,8\n')
     cells = {(r["line_no"], r["position"]): r["cell"] for r in read_csv_cells(spark, str(tmp_path), multi_line=True).collect()}
     assert cells == {(1, 1): "1\n2", (1, 2): "3\n4", (1, 3): "5\n,6", (2, 1): "7", (2, 2): "", (2, 3): "8"}
+
+
+def test_extracts_take_headers_from_the_first_part_and_keep_equal_lines(spark, tmp_path):
+    # Made-up deliveries: a file in two parts, line breaks in a header and in a cell, equal lines, a file without lines.
+    parts = {
+        "orders_20250101_000_0.csv": ['"Order\nID","Order, Date"\n"1","a\nb"\n"1","a\nb"\n', '"2",""\n"3","c",d\n'],
+        "details_20250101_000_0.csv": ['"Order ID"\n"1"\n', '"2"\n'],
+        "details_20250102_000_0.csv": ['"Order ID"\n'],
+    }
+    for name, texts in parts.items():
+        folder = tmp_path / f"file_name={name}"
+        folder.mkdir()
+        for i, text in enumerate(texts):
+            (folder / f"part-{i:05d}.txt").write_text(text)
+    headers, lines, files = read_csv_extracts(spark, str(tmp_path))
+    orders, details, empty = parts
+    assert {tuple(r) for r in headers.collect()} == {
+        (orders, 1, "Order\nID"), (orders, 2, "Order, Date"), (details, 1, "Order ID"), (empty, 1, "Order ID")}
+    got = sorted((r["file_name"], *r["cells"][:2]) for r in lines.collect())
+    assert got == [(details, "1", ""), (details, "2", ""), (orders, "1", "a\nb"), (orders, "1", "a\nb"), (orders, "2", ""), (orders, "3", "c")]
+    assert {r["file_name"] for r in files.collect()} == {orders, details}
+
+
+def test_orders_are_read_in_one_pass_over_their_own_files(spark, csv_root):
+    lines = read_csv_extracts(spark, csv_root)[1]
+    plan = lines.where(lines["file_name"].startswith("orders_20250102"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan csv") == 1
+    assert "StartsWith(file_name" in plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
