@@ -34,5 +34,6 @@ def event_time(df: DataFrame, column: str = "received_at") -> DataFrame:
     c = F.col(column)
     if dict(df.dtypes).get(column) == "timestamp_ntz":
         session_zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
-        c = F.convert_timezone(F.lit("UTC"), F.lit(session_zone), c)
+        if session_zone != "UTC":
+            c = F.convert_timezone(F.lit("UTC"), F.lit(session_zone), c)
     return df.withColumn(column, c.cast("timestamp"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from ordermart import jobs
 from ordermart.operators.conform import conform_extracts
 from ordermart.operators.quality import dq_report
 from ordermart.operators.reports import profit_by_subcategory
+from ordermart.schemas import DETAIL_CELLS, ORDER_CELLS
 from ordermart.session import scratch_path
 from ordermart.sources.tables import read_table
 from ordermart.streaming.deliveries import DAILY_DELIVERY_COUNTS_SQL
@@ -126,3 +129,46 @@ def test_ingest_fails_on_rows_that_land_too_late(spark):
     orders.where(F.col("received_at") < last).write.mode("append").parquet(f"{landing}/order_extract.parquet")
     with pytest.raises((LateRowsError, StreamingQueryException), match="further out of order"):
         ingest.finish(query)
+
+
+def test_ingest_keeps_waiting_rows_on_disk_and_pairs_them_across_batches(spark):
+    # Made-up deliveries that land one after another; each step is a batch of its own.
+    root, landing = scratch_path(spark, "waiting"), scratch_path(spark, "landing")
+    names = {"order_extract": ORDER_CELLS, "detail_extract": DETAIL_CELLS}
+    headers = spark.createDataFrame(
+        [(f"{kind}_{n}", 1, "order_id") for kind in ("o", "d") for n in range(6)], "file_name string, position int, header string")
+    wh = jobs.new_warehouse(spark, "waiting")
+
+    def land(name, file, day, ids):
+        cells = names[name]
+        rows = [(file, i, dt.datetime(2025, 1, 1) + dt.timedelta(days=day), key, *[None] * (len(cells) - 1)) for i, key in enumerate(ids)]
+        schema = "file_name string, line_no int, received_at timestamp_ntz, " + ", ".join(f"{c} string" for c in cells)
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{landing}/{name}.parquet")
+
+    def step(*files):
+        for file in files:
+            land(*file)
+        ingest = StreamingIngest(wh, root, lateness_days=10, partitions=2)
+        streams = [stream_table(spark, landing, n) for n in names]
+        query = ingest.start(*streams, headers)
+        query.processAllAvailable()
+        assert not any(p.stateOperators for p in query.recentProgress)
+        return ingest, streams, query
+
+    def written():
+        return sorted(r["order_id"] or "" for r in wh.raw().collect())
+
+    orders, lines = "order_extract", "detail_extract"
+    step((orders, "o_0", 0, ["a", "b", "c", None]), (lines, "d_0", 0, ["a", "a", "x"]))[2].stop()
+    assert written() == ["a", "a"]
+    # A copy of the first lines, a line for a waiting order, and an order for a waiting line.
+    step((lines, "d_0", 0, ["a", "a", "x"]), (lines, "d_1", 1, ["b"]), (orders, "o_1", 1, ["x"]))[2].stop()
+    assert written() == ["a", "a", "b", "x"]
+    # The windows of the first orders close; c and the order without an id have found no line.
+    step((orders, "o_2", 12, ["y"]), (lines, "d_2", 12, ["c", "a"]))[2].stop()
+    assert written() == ["", "a", "a", "b", "c", "x"]
+    ingest, streams, query = step((lines, "d_3", 22, ["y"]), (orders, "o_3", 22, ["z"]))
+    assert written() == ["", "a", "a", "b", "c", "x", "y"]
+    ingest.end_streams(*streams)
+    ingest.finish(query)
+    assert written() == ["", "a", "a", "b", "c", "x", "y", "z"]
