refresh_star: compare the fact with the raw table in one grouping

Symptom: refresh_star shuffled the fact and the raw lines several times to find a few numbers of differing rows; 68 MB written and 80 MB read for 4 MB of tables.
Evidence: Stored rows and wanted lines were grouped apart, shuffled again for a join on NULL-safe keys, and all of that ran once for surplus rows, once for missing ones and in part once more for a count.
Fix: Both sides are counted in one grouping, and only groups whose counts differ are written and looked at further. A single surplus row is found by its highest key, without another pass over the fact.
Effect: at 1 GB of input CPU 1221 -> 780 s, shuffle 7.58 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 3.06 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 612 -> 503 MB; at 6 GB of input CPU 5455 -> 3201 s, shuffle 54.87 -> 19.03 GB, spill 0.02 -> 0.11 GB, read 13.98 -> 19.06 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 1040 -> 1275 MB; with hot keys, at 1 GB of input CPU 1301 -> 795 s, shuffle 7.82 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 3.41 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 612 -> 570 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ordermart.operators.keys import assign_keys_counted
@@ -12,6 +12,7 @@ from ordermart.operators.star import fact_lines, stored_order_ids
 from ordermart.plans.loads import load_dim_date, load_dim_product
 from ordermart.plans.warehouse import DIM_DATE, DIM_PRODUCT, FACT, Warehouse
 from ordermart.schemas import FACT_SCHEMA
+from ordermart.session import remove_folder, scratch_path
 
 VALUES = FACT_SCHEMA.names[1:]
 
@@ -32,22 +33,39 @@ def _same_values(left: str, right: str):
     return same
 
 
-def fact_changes(fact: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Stored rows that are too many, and wanted lines that are missing, each as often as they are.
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written to ``path`` and read back: they are computed once, and the planner knows their size."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    ``fact`` and ``wanted`` hold the same orders. Rows are compared by all columns but the key, NULLs equal; of surplus equal
-    rows those with the highest keys are too many. Lines are counted before they meet, so repeats never multiply.
+
+def fact_changes(fact: DataFrame, wanted: DataFrame, raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, int]:
+    """Keys of stored rows that are too many, wanted lines that are missing, each as often as they are, and how many stored rows match a line.
+
+    ``wanted`` holds the lines of all orders in ``raw``; stored rows of other orders are never too many. Rows are compared by all columns but
+    the key, NULLs equal; of surplus equal rows those with the highest keys are too many. One grouping counts both sides, so repeats
+    never multiply, and only groups whose counts differ are looked at further. The results are read from the new ``folder``.
     """
-    counted = wanted.groupBy(*VALUES).agg(F.count("*").alias("wanted"))
-    stored = fact.groupBy(*VALUES).agg(F.count("*").alias("stored"))
-    both = stored.alias("s").join(counted.alias("w"), _same_values("s", "w"), "full")
-    number = {n: F.coalesce(F.col(n), F.lit(0)) for n in ("wanted", "stored")}
-    missing = both.where(number["wanted"] > number["stored"]).select(
-        *[F.col(f"w.{c}") for c in VALUES], F.explode(F.sequence(F.lit(1).cast("bigint"), number["wanted"] - number["stored"])).alias("copy"))
-    surplus = both.where(number["stored"] > number["wanted"]).select(*[F.col(f"s.{c}") for c in VALUES], number["wanted"].alias("wanted"))
+    stored_rows = fact.select("order_key", *VALUES, F.lit(1).alias("stored"), F.lit(0).alias("wanted"))
+    lines = wanted.select(F.lit(None).cast("bigint").alias("order_key"), *VALUES, F.lit(0).alias("stored"), F.lit(1).alias("wanted"))
+    groups = stored_rows.unionByName(lines).groupBy(*VALUES).agg(
+        F.max("order_key").alias("order_key"), F.sum("stored").alias("stored"), F.sum("wanted").alias("wanted"))
+    matched = Observation()
+    groups = groups.observe(matched, F.sum(F.least("stored", "wanted")).alias("rows"))
+    changes = _written(groups.where("stored != wanted"), f"{folder}/changes")
+
+    copies = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("wanted") - F.col("stored")))
+    missing = changes.where("wanted > stored").select(*VALUES, copies.alias("copy")).drop("copy")
+
+    # A single row too many is the one with the highest key; where there are more, their keys are looked up in the fact.
+    surplus = changes.where("stored > wanted")
+    single = surplus.where("stored = wanted + 1").select("order_id", "order_key")
+    several = _written(surplus.where("stored > wanted + 1").select(*VALUES, "wanted"), f"{folder}/repeats")
     place = F.row_number().over(Window.partitionBy(*VALUES).orderBy("order_key"))
-    doubtful = fact.alias("f").join(surplus.alias("s"), _same_values("f", "s")).select("f.*", "s.wanted")
-    return doubtful.withColumn("place", place).where("place > wanted").select(*FACT_SCHEMA.names), missing.drop("copy")
+    repeats = fact.alias("f").join(several.alias("s"), _same_values("f", "s")).select("f.*", "s.wanted").withColumn("place", place)
+    keys = single.unionByName(repeats.where("place > wanted").select("order_id", "order_key"))
+    keys = keys.join(stored_order_ids(surplus, raw), "order_id", "left_semi").select("order_key")
+    return _written(keys, f"{folder}/surplus_keys"), missing, int(matched.get["rows"] or 0)
 
 
 def refresh_star(wh: Warehouse) -> FactRefresh:
@@ -62,15 +80,16 @@ def refresh_star(wh: Warehouse) -> FactRefresh:
     raw = wh.raw().where("order_id is not null")
     fact = wh.table(FACT)
     wanted = fact_lines(raw, wh.table(DIM_DATE), wh.table(DIM_PRODUCT)).select(*VALUES)
-    stored = fact.join(stored_order_ids(raw, fact), "order_id", "left_semi").select(*FACT_SCHEMA.names)
-    surplus, missing = fact_changes(stored, wanted)
-    surplus, start = surplus.select("order_key").checkpoint(), wh.key_high(FACT)
+    changes = scratch_path(wh.spark, "fact_changes")
+    surplus, missing, kept = fact_changes(fact, wanted, raw, changes)
+    start = wh.key_high(FACT)
     new, added = assign_keys_counted(missing, [F.col(c).asc_nulls_first() for c in VALUES], "order_key", start)
-    removed, before = surplus.count(), stored.count()
+    removed = surplus.count()
     wh.reserve_keys(FACT, start, added)
     if removed:
         rest = fact.join(surplus, "order_key", "left_anti").select(*FACT_SCHEMA.names)
         wh.replace(FACT, rest.unionByName(new.select(*FACT_SCHEMA.names)))
     elif added:
         wh.append(FACT, new)
-    return FactRefresh(before - removed, added, removed)
+    remove_folder(wh.spark, changes)
+    return FactRefresh(kept, added, removed)

@@ -17,9 +17,9 @@ from ordermart.operators.star import stored_order_ids
 from ordermart.plans import daily, loads
 from ordermart.plans.check_history import CheckHistory
 from ordermart.plans.quarantine import quarantine_load, row_outcomes
-from ordermart.plans.refresh import refresh_star
+from ordermart.plans.refresh import fact_changes, refresh_star
 from ordermart.plans.warehouse import FACT
-from ordermart.schemas import RAW_SCHEMA
+from ordermart.schemas import FACT_SCHEMA, RAW_SCHEMA
 from ordermart.session import scratch_path
 from ordermart.sources.tables import file_day, read_table
 from ordermart.streaming.sources import stream_table
@@ -154,6 +154,26 @@ def test_refresh_adds_late_lines_and_removes_withdrawn_ones(spark):
     assert [t.rows_added for t in loads.load_star(wh)] == [0, 0, 0]
 
 
+def test_changes_of_repeated_rows_and_rows_with_nulls(spark):
+    fact = [(1, "a"), (2, "a"), (3, "a"), (4, "a"), (5, "b"), (6, "b"), (7, "c"), (8, "gone"), (9, "gone"), (10, None), (11, "d")]
+    wanted = ["a", "b", "c", "c", "c", "e"]
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields[2:]]
+    stored = spark.createDataFrame(fact, "order_key bigint, order_id string").select("*", *nulls)
+    lines = spark.createDataFrame([(i,) for i in wanted], "order_id string").select("*", *nulls)
+    raw = spark.createDataFrame([(i,) for i in [*wanted, "d"]], "order_id string")
+    surplus, missing, matched = fact_changes(stored, lines, raw, scratch_path(spark, "changes"))
+    assert sorted(r.order_key for r in surplus.collect()) == [2, 3, 4, 6, 11]
+    assert sorted(r.order_id for r in missing.collect()) == ["c", "c", "e"]
+    assert matched == 3
+    for changes in (surplus, missing):
+        assert "Exchange" not in changes._jdf.queryExecution().executedPlan().toString()
+
+
+def test_refresh_of_an_empty_warehouse(spark):
+    result = refresh_star(jobs.new_warehouse(spark, "refresh-empty"))
+    assert (result.kept, result.added, result.removed) == (0, 0, 0)
+
+
 # ---- re-sent orders -------------------------------------------------------------------------
 
 
