incremental_dq_report: compute the rows of new loads once

Symptom: incremental_dq_report wrote and read 51 MB of shuffle for 5 MB of tables.
Evidence: The check history used a load's rows three times: for the ids to look up, for the new ids and for the row checks. Each time the delivered extracts were freed of copies and joined again.
Fix: Load number, order id and the outcome of the five row checks are written once to a folder that is removed after the load is counted, and every count reads from there.
Effect: at 1 GB of input CPU 1272 -> 762 s, shuffle 6.07 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.81 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5610 -> 2881 s, shuffle 38.14 -> 15.41 GB, spill 6.44 -> 2.23 GB, read 7.04 -> 5.01 GB, longest task 35 -> 31 s, peak JVM execution memory of a task 906 -> 885 MB; with hot keys, at 1 GB of input CPU 1254 -> 696 s, shuffle 5.93 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.79 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from ordermart.operators.quality import CHECK_NAMES, row_checks
 from ordermart.operators.star import stored_order_ids
+from ordermart.session import remove_folder, scratch_path
 from ordermart.streaming.sinks import BatchFolderSink
 
 COUNTS = T.StructType([T.StructField("load_no", T.IntegerType()), T.StructField("load_day", T.DateType()),
@@ -46,16 +47,20 @@ class CheckHistory:
         first = loads.agg(F.min("load_no")).first()[0]
         if first is None:
             return
+        # The rows may take joins to compute. What the counts need of them is written once and read for each count.
+        path = scratch_path(self.spark, "checked_rows")
+        rows.select("load_no", "order_id", *[failing.alias(name) for name, failing in row_checks().items()]).write.parquet(path)
+        rows = self.spark.read.parquet(path)
         known = self.seen.rows(self.spark, SEEN).where(F.col("batch_id") < first)
         ids = rows.where("order_id is not null").groupBy("order_id").agg(F.min("load_no").alias("load_no"))
         self.seen(ids.join(stored_order_ids(ids, known), "order_id", "left_anti"), first)
         added = self.seen.rows(self.spark, SEEN).where(F.col("batch_id") == first)
         new_ids = added.groupBy("load_no").agg(F.count("*").alias("new_ids"))
-        found = rows.groupBy("load_no").agg(
-            *[F.count_if(failing).alias(name) for name, failing in row_checks().items()], F.count("order_id").alias("ids"))
+        found = rows.groupBy("load_no").agg(*[F.count_if(F.col(name)).alias(name) for name in row_checks()], F.count("order_id").alias("ids"))
         found = found.join(new_ids, "load_no", "left").withColumn("duplicate_order_id", F.col("ids") - F.coalesce("new_ids", F.lit(0)))
         counts = loads.join(found, "load_no", "left").fillna(0, list(CHECK_NAMES))
         self.counts(counts.select(*COUNTS.names), first)
+        remove_folder(self.spark, path)
 
     def report(self) -> DataFrame:
         """load_no, load_day, check_name and failing_count over all raw rows up to that load; six rows a load."""

@@ -101,6 +101,21 @@ def test_history_takes_loads_again_and_empty_ones(spark):
     assert [counts[k, "null_order_id"] for k in (1, 2, 3)] == [1, 1, 1]
 
 
+def test_history_computes_the_rows_of_a_load_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(order_id):
+        computed.add(1)
+        return order_id
+
+    ids = ["a", "a", "b", "", None]
+    rows = spark.createDataFrame([(*raw_row(i), 1) for i in ids], StructType([*RAW_SCHEMA.fields, StructField("load_no", IntegerType())]))
+    history = CheckHistory(spark, scratch_path(spark, "checks"))
+    history.add(spark.createDataFrame([(1, None)], "load_no int, load_day date"), rows.withColumn("order_id", F.udf(counted)("order_id")))
+    assert computed.value == len(ids)
+    assert {r.check_name: r.failing_count for r in history.report().collect() if r.failing_count} == {"null_order_id": 1, "duplicate_order_id": 1}
+
+
 # ---- quarantine -----------------------------------------------------------------------------
 
 
